@@ -224,14 +224,24 @@ def layout_positions(names: DataFrame, layout: list[str]) -> DataFrame:
     )
 
 
-def project_layout(rows: DataFrame, positions: DataFrame, layout: list[str], how="left") -> DataFrame:
-    """Wide rows: each layout column read from its file's position (null when absent)."""
-    joined = join_per_file(rows, positions, how=how)
+def project_layout(
+    rows: DataFrame,
+    per_file: DataFrame,
+    layout: list[str],
+    how: str = "left",
+    keep: list[str] | None = None,
+) -> DataFrame:
+    """Wide rows: each layout column read from its file's position (null when absent).
+
+    ``per_file`` holds ``file_id, positions`` (see :func:`layout_positions`) and any
+    per-file columns listed in ``keep``, which are carried onto every row.
+    """
+    joined = join_per_file(rows, per_file, how=how)
     cols = [
         F.get(F.col("cells"), F.try_element_at(F.col("positions"), F.lit(c)).cast("int")).alias(c)
         for c in layout
     ]
-    return joined.select("file_id", "row_no", *cols)
+    return joined.select("file_id", "row_no", *(keep or []), *cols)
 
 
 def missing_columns(names: DataFrame, files: DataFrame, required: list[str]) -> DataFrame:

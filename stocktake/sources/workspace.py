@@ -76,22 +76,30 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)))
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Delete a path this library created itself (never a caller's input)."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
+# A table root holds complete snapshots and a folder of numbered pointer files; the
+# highest pointer names the current snapshot. Nothing is ever overwritten or deleted:
+# switching adds a pointer, so a failed run leaves the previous snapshot current.
+POINTERS = "_versions"
 
 
-CURRENT_POINTER = "_CURRENT"
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(n) for n in list_names(spark, f"{root}/{POINTERS}") if n.isdigit())
 
 
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
     """Path of the snapshot a table root currently points to, or None for a new table."""
-    pointer = f"{root}/{CURRENT_POINTER}"
-    if not path_exists(spark, pointer):
+    versions = _versions(spark, root)
+    if not versions:
         return None
-    name = read_text_file(spark, pointer).strip()
-    return f"{root}/{name}" if name else None
+    name = read_text_file(spark, f"{root}/{POINTERS}/{versions[-1]:010d}").strip()
+    return f"{root}/{name}"
 
 
 def new_snapshot_path(spark: SparkSession, root: str) -> str:
@@ -101,14 +109,15 @@ def new_snapshot_path(spark: SparkSession, root: str) -> str:
 def switch_snapshot(spark: SparkSession, root: str, snapshot_path: str) -> None:
     """Make a completely written snapshot current.
 
-    The pointer is written to a new file and renamed over the old one, so readers see
-    either the previous snapshot whole or the new one whole, never a partial table.
+    The pointer is written under a hidden name and renamed to the next version number;
+    a rename never replaces an existing file, so two concurrent switches cannot both win.
     """
     name = snapshot_path.rstrip("/").rsplit("/", 1)[-1]
-    tmp = f"{root}/.{CURRENT_POINTER}-{uuid.uuid4().hex[:8]}"
+    if not path_exists(spark, f"{root}/{name}/_SUCCESS"):
+        raise OSError(f"snapshot {name} is not completely written")
+    versions = _versions(spark, root)
+    nxt = (versions[-1] + 1) if versions else 1
+    tmp = f"{root}/{POINTERS}/.pending-{uuid.uuid4().hex[:8]}"
     write_text_file(spark, tmp, name + "\n")
-    fs, pointer = _fs(spark, f"{root}/{CURRENT_POINTER}")
-    if fs.exists(pointer):
-        fs.delete(pointer, False)
-    if not rename(spark, tmp, f"{root}/{CURRENT_POINTER}"):
-        raise OSError(f"could not switch {root} to {name}")
+    if path_exists(spark, f"{root}/{POINTERS}/{nxt:010d}") or not rename(spark, tmp, f"{root}/{POINTERS}/{nxt:010d}"):
+        raise OSError(f"could not switch {root} to {name}: another run switched first")
