@@ -52,6 +52,24 @@ def slugify_text(text: str | None) -> str | None:
     return _NON_SLUG.sub("_", s).strip("_")
 
 
+def ascii_fold_text(text: str | None) -> str | None:
+    """Stripped, lower-cased, NFKD-decomposed text with non-ASCII characters dropped."""
+    if text is None:
+        return None
+    s = text.strip().lower()
+    return unicodedata.normalize("NFKD", s).encode("ascii", "ignore").decode("ascii")
+
+
+@F.pandas_udf(T.StringType())
+def _ascii_fold_batch(texts: pd.Series) -> pd.Series:
+    return texts.map(ascii_fold_text, na_action="ignore")
+
+
+def ascii_fold(c: Column | str) -> Column:
+    """Column form of :func:`ascii_fold_text` (an Arrow-batched UDF, for header cells)."""
+    return _ascii_fold_batch(_col(c))
+
+
 @F.pandas_udf(T.StringType())
 def _slugify_batch(texts: pd.Series) -> pd.Series:
     return texts.map(slugify_text, na_action="ignore")

@@ -379,3 +379,62 @@ def file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         non_blank.cast("bigint").alias("non_blank_rows"),
         F.when(F.col("accepted"), non_blank).otherwise(F.lit(0)).cast("bigint").alias("transformed_rows"),
     )
+
+
+# ---------------------------------------------------------------------------------------
+# The older upsert job: pattern aliases, zero-defaulted quantities, inconsistency flag
+
+
+def reconcile_batch(files: DataFrame, cells: DataFrame, as_of: dt.date, run_ts: dt.datetime) -> DataFrame:
+    """Batch lines of the older job; sheets whose name has an impossible ISO date are left out."""
+    sheets = read_erp_sheets(files, cells, by_pattern=True)
+    text = canonical_text_rows(sheets).filter(~filename_iso_error(F.col("file_name")))
+    erp_q = parse_number_or_zero("qtd_erp")
+    wms_q = parse_number_or_zero("qtd_wms")
+    computed = wms_q - erp_q
+    reported = decimal_literal(strip_text("qtd_dif"))
+    return text.select(
+        filename_date_iso(F.col("file_name"), as_of).alias("dt_inventario"),
+        "id",
+        "item_id",
+        "descricao",
+        "status",
+        erp_q.alias("qtd_erp"),
+        wms_q.alias("qtd_wms"),
+        computed.alias("qtd_dif"),
+        decimal_literal(strip_text("valor_dif")).alias("valor_dif"),
+        "motivo",
+        filename_store(F.col("file_name"), any_case=False).alias("loja"),
+        F.lit(run_ts).cast("timestamp_ntz").alias("ingestion_ts"),
+        differs_at_cents(reported, computed).alias("flag_inconsistencia"),
+        "modified_at",
+        "source_file",
+        "source_row",
+    )
+
+
+def bad_date_sheets(files: DataFrame) -> DataFrame:
+    """ERP sheets the older job sets aside: the name holds an impossible ISO date."""
+    return erp_sheets(files).filter(filename_iso_error(F.col("file_name"))).select(
+        "file_id", F.lit("failed").alias("status"), F.lit("invalid_file_date").alias("error")
+    )
+
+
+def reconcile_frames(
+    files: DataFrame, cells: DataFrame, previous: DataFrame, as_of: dt.date, run_ts: dt.datetime
+) -> DataFrame:
+    """Upsert by key (old keys survive), then the clock window and the accuracy metrics."""
+    batch = reconcile_batch(files, cells, as_of, run_ts)
+    cols = HISTORY_COLUMNS + ["flag_inconsistencia"] + TIE_BREAK_COLUMNS
+    old = history.with_tie_break_columns(
+        previous.select(*HISTORY_COLUMNS).withColumn("flag_inconsistencia", F.lit(None).cast("boolean"))
+    )
+    union = old.select(*cols).unionByName(batch.select(*cols))
+    deduped = history.dedupe_keep_latest(union, HISTORY_KEY, "ingestion_ts", TIE_BREAK_COLUMNS)
+    windowed = cleaning.last_months_by_clock(deduped, as_of)
+    return accuracy_metrics(windowed).select(*HISTORY_COLUMNS, "flag_inconsistencia", *METRIC_COLUMNS)
+
+
+def reconcile_upsert(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DAY, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    files, cells = _inputs(spark, data_dir)
+    return reconcile_frames(files, cells, _history(spark, data_dir), as_of, run_ts)
