@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from stocktake.functions.text import _col, strip_text
 
-# Day-first count times: d/M/yyyy with an optional H:m or H:m:s.
-DAYFIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?)?$"
-# ISO count times: yyyy-MM-dd with an optional H:m or H:m:s.
-ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?)?$"
+# Count times: day-first d/M/yyyy or ISO yyyy-MM-dd, each with an optional H:m or H:m:s.
+COUNT_TIME_FORMS = (
+    r"^(?:[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2})"
+    r"(?: [0-9]{1,2}:[0-9]{1,2}(?::[0-9]{1,2})?)?$"
+)
 
 
 def _int(c: Column) -> Column:
-    return c.cast("int")
+    return c.try_cast("int")
 
 
 def parse_timestamp_dayfirst(c: Column | str) -> Column:
@@ -27,18 +28,18 @@ def parse_timestamp_dayfirst(c: Column | str) -> Column:
     ``try_make_timestamp_ntz``, which neither throws under ANSI mode nor applies a zone.
     """
     s = strip_text(c)
-    is_dmy = s.rlike(DAYFIRST)
-    is_iso = s.rlike(ISO)
-    parts = F.split(s, "[/ :-]")
-    year = _int(F.when(is_dmy, F.get(parts, 2)).otherwise(F.get(parts, 0)))
+    # One separator, so the split takes Java's single-character fast path (no regex).
+    parts = F.split(F.translate(s, "/:-", "   "), " ")
+    is_iso = F.substring(s, 5, 1) == "-"
+    year = _int(F.when(is_iso, F.get(parts, 0)).otherwise(F.get(parts, 2)))
     month = _int(F.get(parts, 1))
-    day = _int(F.when(is_dmy, F.get(parts, 0)).otherwise(F.get(parts, 2)))
+    day = _int(F.when(is_iso, F.get(parts, 2)).otherwise(F.get(parts, 0)))
     hour = F.coalesce(_int(F.get(parts, 3)), F.lit(0))
     minute = F.coalesce(_int(F.get(parts, 4)), F.lit(0))
     second = F.coalesce(_int(F.get(parts, 5)), F.lit(0))
     in_range = (hour < 24) & (minute < 60) & (second < 60)
     return F.when(
-        (is_dmy | is_iso) & in_range,
+        s.rlike(COUNT_TIME_FORMS) & in_range,
         F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
     )
 

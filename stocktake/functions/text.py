@@ -12,9 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Leading/trailing white space as Python's str.strip() sees it: Unicode white space
-# (no-break space included) plus the ASCII information separators.
-_OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# The characters Python's str.strip() removes: ASCII white space and separators, the
+# next-line and no-break spaces, and the Unicode space and line separators.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Accented letters folded for header matching, and their plain replacements.
 FOLD_FROM = "çãáàâéêíóôú"
@@ -31,8 +35,16 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_text(c: Column | str) -> Column:
-    """Remove outer white space, including tabs and no-break spaces (unlike ``trim``)."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    """Remove outer white space, including tabs and no-break spaces (unlike ``trim``).
+
+    ``btrim`` with an explicit character set is a plain string scan, no regex.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE))
+
+
+def is_blank(c: Column | str) -> Column:
+    """Null, or nothing but white space."""
+    return F.coalesce(strip_text(c) == "", F.lit(True))
 
 
 def fold_text(c: Column | str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stocktake.functions.dates import month_cutoff, month_cutoff_ts, parse_timestamp_dayfirst
 from stocktake.functions.numbers import parse_number_ptbr
+from stocktake.functions.text import strip_text
 
 COUNT_QUANTITIES = ["qtd_wms", "qtd_fisico", "qtd_dif"]
 COUNT_TIME = "data_contagem"
@@ -105,7 +106,7 @@ def audit_funnel(raw: DataFrame, ts_col: str = COUNT_TIME, months: int = RETENTI
 def quarantine_bad_dates(df: DataFrame, key: list[str], ts_col: str = COUNT_TIME) -> DataFrame:
     """Rows whose count time does not parse, with the raw text and 'missing' or 'invalid'."""
     raw = F.col(ts_col)
-    reason = F.when(raw.isNull() | (F.regexp_replace(raw, r"(?U)[\s\x1c-\x1f]", "") == ""), "missing")
+    reason = F.when(raw.isNull() | (strip_text(raw) == ""), "missing")
     return df.filter(parse_timestamp_dayfirst(ts_col).isNull()).select(
         *key,
         raw.alias(f"{ts_col}_raw"),

@@ -1,9 +1,13 @@
 """Joining small per-file tables to per-row data without skew.
 
 Per-file tables (headers, column positions, file-name lineage) hold one row per file,
-so their size is bounded by the number of files, not rows. They are broadcast only after
-their row count is checked; beyond the bound the join shuffles on the file id and AQE's
-skew-join handling splits a hot file (one file may hold a third of all rows) across tasks.
+so their size is bounded by the number of files, not rows. Before a join they are
+materialised once with a reliable ``checkpoint`` into the shared checkpoint folder: the
+upstream work (header search, slug UDF) runs once, lineage is cut, an executor loss
+re-reads the files instead of recomputing, and the exact row count is known. They are
+broadcast only when that count is within the bound; beyond it the join shuffles on the
+file id and AQE's skew-join handling splits a hot file (one file may hold a third of all
+rows) across tasks.
 """
 
 from __future__ import annotations
@@ -11,9 +15,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.sources.workspace import shared_dir
+
 # Per-file rows (a header array and a few small fields each) that may be broadcast.
 MAX_BROADCAST_FILES = 200_000
 
+_ROWS_ATTR = "_stocktake_rows"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a small derived table once and remember its exact row count."""
+    if getattr(df, _ROWS_ATTR, None) is not None:
+        return df
+    shared_dir(df.sparkSession)
+    done = df.checkpoint(eager=True)
+    setattr(done, _ROWS_ATTR, done.count())
+    return done
+
+
+def row_count(df: DataFrame) -> int:
+    return getattr(materialize(df), _ROWS_ATTR)
+
 
 def join_per_file(
     rows: DataFrame,
@@ -23,5 +45,6 @@ def join_per_file(
     max_broadcast_rows: int = MAX_BROADCAST_FILES,
 ) -> DataFrame:
     """Join a per-file table to row data, broadcasting it only when its size is proven small."""
-    small = per_file.count() <= max_broadcast_rows
-    return rows.join(F.broadcast(per_file) if small else per_file, on, how)
+    small = materialize(per_file)
+    side = F.broadcast(small) if getattr(small, _ROWS_ATTR) <= max_broadcast_rows else small
+    return rows.join(side, on, how)

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.functions.dates import month_cutoff
+from stocktake.functions.dates import format_timestamp, month_cutoff
 from stocktake.functions.dates import parse_timestamp_dayfirst as parse_timestamp_dayfirst_col
 from stocktake.functions.numbers import parse_number_ptbr as parse_number_ptbr_col
-from stocktake.functions.text import fold_text, slugify
+from stocktake.functions.text import fold_text, slugify, strip_text
 from stocktake.operators import cleaning, grid
-from stocktake.operators.joins import join_per_file
+from stocktake.operators.joins import join_per_file, materialize
 from stocktake.operators.reconcile import differs_at_cents
 from stocktake.sources import manifest
 from stocktake.sources.tables import (
@@ -70,12 +70,12 @@ def grid_count_rows(grid_rows: DataFrame) -> DataFrame:
     names the leftmost remaining column is read; rows with no non-null cell are dropped.
     Files without a header give no rows (see :func:`header_failures`).
     """
-    headers = grid.detect_header(grid_rows)
+    headers = materialize(grid.detect_header(grid_rows))
     rows = grid.data_rows(grid_rows, headers)
     names = grid.header_names(headers)
     filled = grid.column_fill(rows).filter(F.col("non_null") > 0)
     names = names.join(filled, ["file_id", "col_pos"], "left_semi")
-    positions = grid.layout_positions(names, grid.COUNT_LAYOUT)
+    positions = materialize(grid.layout_positions(names, grid.COUNT_LAYOUT))
     wide = grid.project_layout(rows.filter(grid.non_blank_row("cells")), positions, grid.COUNT_LAYOUT)
     return wide.withColumnsRenamed({"file_id": "source_file", "row_no": "source_row"})
 
@@ -108,7 +108,7 @@ def usable_count_files(files: DataFrame, lines: DataFrame, cells: DataFrame) ->
         .withColumn("kind", F.lit("gsheet"))
     )
     wb = workbook_grid(files, cells)
-    rows = grid.data_rows(wb, grid.detect_header(wb)).filter(grid.non_blank_row("cells"))
+    rows = grid.data_rows(wb, materialize(grid.detect_header(wb))).filter(grid.non_blank_row("cells"))
     books = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("kind", F.lit("xlsx"))
     return native.unionByName(books).select("file_id", "kind", "n_rows")
 
@@ -194,7 +194,7 @@ def unparsed_number_report(spark: SparkSession, data_dir: str) -> DataFrame:
     v = F.col("raw_value")
     bad = long.filter(
         v.isNotNull()
-        & (F.regexp_replace(v, r"(?U)[\s\x1c-\x1f]", "") != "")
+        & (strip_text(v) != "")
         & parse_number_ptbr_col(v).isNull()
     )
     return bad.groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
@@ -322,3 +322,9 @@ def consolidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skip_unusable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_count_files(*_landing(spark, data_dir))
+
+
+def format_timestamp_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export text of every distinct history load time (null included)."""
+    times = read_table(spark, data_dir, INVENTORY_HISTORY).select("ingestion_ts").distinct()
+    return times.select("ingestion_ts", format_timestamp("ingestion_ts").alias("text"))

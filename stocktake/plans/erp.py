@@ -26,7 +26,7 @@ from stocktake.functions.numbers import decimal_literal, parse_number_comma, par
 from stocktake.functions.text import strip_text
 from stocktake.operators import cleaning, grid, history
 from stocktake.operators.history import HISTORY_COLUMNS, HISTORY_KEY, METRIC_COLUMNS, TIE_BREAK_COLUMNS
-from stocktake.operators.joins import join_per_file
+from stocktake.operators.joins import join_per_file, materialize
 from stocktake.operators.reconcile import accuracy_metrics, differs_at_cents, imputed
 from stocktake.plans.params import RUN_DAY, RUN_TS
 from stocktake.sources import manifest
@@ -67,7 +67,7 @@ class ErpSheets:
 def read_erp_sheets(files: DataFrame, cells: DataFrame, by_pattern: bool = False) -> ErpSheets:
     sheets = erp_sheets(files)
     g = erp_grid(files, cells)
-    headers = grid.erp_headers(g)
+    headers = materialize(grid.erp_headers(g))
     names = erp_names(headers, by_pattern)
     positions = grid.layout_positions(names, grid.ERP_LAYOUT)
     required = F.array(*[F.lit(c) for c in grid.ERP_REQUIRED])
@@ -88,6 +88,7 @@ def read_erp_sheets(files: DataFrame, cells: DataFrame, by_pattern: bool = False
         )
         .withColumn("accepted", F.col("has_header") & (F.size("missing") == 0))
     )
+    per_file = materialize(per_file)
     rows = g.filter(F.col("row_no") > grid.ERP_HEADER_ROW).filter(grid.non_blank_row("cells"))
     return ErpSheets(per_file, rows)
 
