@@ -54,11 +54,14 @@ def dedupe_keep_latest(
 
     Implemented as ``groupBy(keys).agg(max_by(row, order))`` rather than a window: the
     aggregate combines map-side, so a hot key sends one candidate per task to the shuffle
-    instead of all its rows. A hash of the whole row is the last tie-break, so the choice
-    between distinct tied rows is deterministic; equal rows collapse to one.
+    instead of all its rows. The row's own values (greatest first, null lowest) are the
+    last tie-break, so the choice between distinct tied rows is deterministic and does
+    not depend on partitioning; equal rows collapse to one.
     """
     cols = df.columns
-    order = F.struct(*latest_order(ts_col, tie_cols), F.xxhash64(*[F.col(c) for c in cols]))
+    used = {ts_col, *(tie_cols or [])}
+    rest = [F.col(c) for c in cols if c not in used]
+    order = F.struct(*latest_order(ts_col, tie_cols), *rest)
     best = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_best"))
     return best.select(*[F.col(f"_best.{c}").alias(c) for c in cols])
 
