@@ -33,6 +33,8 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 HISTORY_CSV_OPTIONS = {
+    "nullValue": "\u0000",
+    "emptyValue": "",
     "header": "true",
     "encoding": "UTF-8",
     "quote": '"',
