@@ -20,28 +20,42 @@ def _int(c: Column) -> Column:
     return c.try_cast("int")
 
 
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``body`` on ``value`` computed once per row.
+
+    A one-element ``transform`` binds the value to a lambda variable, so an expression
+    that uses it many times carries no copies. Spark removes repeated subexpressions in
+    projections but not in filter conditions, where a parse would otherwise run once
+    per reference.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def parse_timestamp_dayfirst(c: Column | str) -> Column:
     """Parse 'd/M/yyyy[ H:m[:s]]' or 'yyyy-MM-dd[ H:m[:s]]' into a zone-less timestamp.
 
     Impossible dates ('31/02/2025'), times outside 00:00:00-23:59:59, junk and blanks give
-    null. The fields are split out with one regex split and assembled with
+    null. The fields come from one split on a single separator and are assembled with
     ``try_make_timestamp_ntz``, which neither throws under ANSI mode nor applies a zone.
     """
-    s = strip_text(c)
-    # One separator, so the split takes Java's single-character fast path (no regex).
-    parts = F.split(F.translate(s, "/:-", "   "), " ")
-    is_iso = F.substring(s, 5, 1) == "-"
-    year = _int(F.when(is_iso, F.get(parts, 0)).otherwise(F.get(parts, 2)))
-    month = _int(F.get(parts, 1))
-    day = _int(F.when(is_iso, F.get(parts, 2)).otherwise(F.get(parts, 0)))
-    hour = F.coalesce(_int(F.get(parts, 3)), F.lit(0))
-    minute = F.coalesce(_int(F.get(parts, 4)), F.lit(0))
-    second = F.coalesce(_int(F.get(parts, 5)), F.lit(0))
-    in_range = (hour < 24) & (minute < 60) & (second < 60)
-    return F.when(
-        s.rlike(COUNT_TIME_FORMS) & in_range,
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
-    )
+
+    def from_text(text: Column) -> Column:
+        def from_parts(parts: Column) -> Column:
+            def field(k: int) -> Column:
+                return _int(F.get(parts, k))
+
+            iso = F.substring(text, 5, 1) == "-"
+            year = F.when(iso, field(0)).otherwise(field(2))
+            day = F.when(iso, field(2)).otherwise(field(0))
+            hour, minute, second = (F.coalesce(field(k), F.lit(0)) for k in (3, 4, 5))
+            in_range = (hour < 24) & (minute < 60) & (second < 60)
+            return F.when(in_range, F.try_make_timestamp_ntz(year, field(1), day, hour, minute, second))
+
+        # One separator, so the split takes Java's single-character fast path (no regex).
+        parts = F.split(F.translate(text, "/:-", "   "), " ")
+        return F.when(text.rlike(COUNT_TIME_FORMS), _bind(parts, from_parts))
+
+    return _bind(strip_text(c), from_text)
 
 
 def month_cutoff(day: Column | str | dt.date, months: int = 12) -> Column:
