@@ -207,6 +207,25 @@ def column_fill(rows: DataFrame) -> DataFrame:
     )
 
 
+def filled_duplicates(names: DataFrame, rows: DataFrame, layout: list[str]) -> DataFrame:
+    """Names kept after dropping columns empty throughout their file, checking only where it matters.
+
+    A column that is empty throughout a file reads as null whether it is kept or not,
+    except when another column of the file has the same name: then the leftmost
+    *non-empty* one must be read. So cells are probed only at positions whose name is
+    repeated within a file, and only in those files' rows.
+    """
+    cand = names.filter(F.col("name").isin(layout))
+    repeated = cand.groupBy("file_id", "name").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    probe_pos = cand.join(repeated, ["file_id", "name"], "left_semi")
+    probe = probe_pos.groupBy("file_id").agg(F.collect_list("col_pos").alias("probe"))
+    seen = join_per_file(rows, probe).select(
+        "file_id", F.explode(F.filter("probe", lambda p: F.get(F.col("cells"), p.cast("int")).isNotNull())).alias("col_pos")
+    ).distinct()
+    unique = cand.join(repeated, ["file_id", "name"], "left_anti")
+    return unique.unionByName(probe_pos.join(seen, ["file_id", "col_pos"], "left_semi"))
+
+
 def leftmost_names(names: DataFrame) -> DataFrame:
     """Among equal non-empty names of a file keep the leftmost: ``file_id, name, col_pos, dropped``."""
     return (

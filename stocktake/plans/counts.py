@@ -72,9 +72,7 @@ def grid_count_rows(grid_rows: DataFrame) -> DataFrame:
     """
     headers = materialize(grid.detect_header(grid_rows))
     rows = grid.data_rows(grid_rows, headers)
-    names = grid.header_names(headers)
-    filled = grid.column_fill(rows).filter(F.col("non_null") > 0)
-    names = names.join(filled, ["file_id", "col_pos"], "left_semi")
+    names = grid.filled_duplicates(grid.header_names(headers), rows, grid.COUNT_LAYOUT)
     positions = materialize(grid.layout_positions(names, grid.COUNT_LAYOUT))
     wide = grid.project_layout(rows.filter(grid.non_blank_row("cells")), positions, grid.COUNT_LAYOUT)
     return wide.withColumnsRenamed({"file_id": "source_file", "row_no": "source_row"})

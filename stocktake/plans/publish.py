@@ -48,7 +48,7 @@ def run_refresh(
     audit = erp.merge_audit_frame(r)
     if r.sheets.per_file.filter(F.col("accepted")).isEmpty():
         return RefreshRun(None, summary, audit)
-    snap = sinks.write_table(r.result, history_root, partition_by=["dt_inventario"])
+    snap = sinks.write_table(r.result, history_root, partition_by=["dt_inventario"], cluster_by=["loja", "item_id"])
     if publish_root:
         sinks.publish_table(read_history(files.sparkSession, history_root), publish_root, run_ts)
     return RefreshRun(snap, summary, audit)
