@@ -449,3 +449,16 @@ SELECT * FROM refreshed
 ORDER BY ingestion_ts ASC NULLS LAST, dt_inventario ASC NULLS LAST, loja ASC NULLS LAST, id ASC NULLS LAST, item_id ASC NULLS LAST
 LIMIT 100
 """
+
+STALE_HISTORY_METRICS_SQL = """
+WITH m AS (
+  SELECT dt_inventario, id, loja, item_id, dif_abs AS stored_dif_abs, abs(qtd_dif) AS fresh_dif_abs,
+    acuracia AS stored_acuracia,
+    CASE WHEN qtd_wms IS NULL OR qtd_wms = 0 THEN NULL ELSE greatest(0.0, least(1.0, 1 - abs(qtd_dif) / qtd_wms)) END AS fresh_acuracia
+  FROM inventory_history
+)
+SELECT dt_inventario, id, loja, item_id, stored_dif_abs, fresh_dif_abs AS dif_abs, stored_acuracia, fresh_acuracia AS acuracia
+FROM m
+WHERE coalesce(abs(stored_dif_abs - fresh_dif_abs) > 1e-9, (stored_dif_abs IS NULL) <> (fresh_dif_abs IS NULL))
+   OR coalesce(abs(stored_acuracia - fresh_acuracia) > 1e-9, (stored_acuracia IS NULL) <> (fresh_acuracia IS NULL))
+"""

@@ -33,3 +33,43 @@ def accuracy_by_store_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_divergent_items(spark: SparkSession, data_dir: str, k: int = TOP_ITEMS) -> DataFrame:
     return reports.top_divergent_items(erp.refresh_history_frame(spark, data_dir).result, k)
+
+
+def count_divergence_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per warehouse and count day of the dashboard count table: lines counted, lines whose
+    reported difference is not zero, and the summed absolute difference.
+
+    Partial aggregation combines per task, so a busy warehouse day costs one row per task
+    in the shuffle.
+    """
+    from stocktake.plans import counts
+
+    table = counts.consolidate_counts(spark, data_dir)
+    return table.groupBy("almox", F.to_date("data_contagem").alias("dia_contagem")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("qtd_dif") != 0).alias("divergent_lines"),
+        F.sum(F.abs("qtd_dif")).alias("sum_abs_dif"),
+    )
+
+
+def stale_history_metrics(spark: SparkSession, data_dir: str, tolerance: float = 1e-9) -> DataFrame:
+    """History lines whose stored ``dif_abs`` or ``acuracia`` disagree with the values
+    recomputed from their quantities (an earlier run's stale metrics)."""
+    from stocktake.operators.reconcile import accuracy
+
+    hist = read_table(spark, data_dir, INVENTORY_HISTORY)
+    dif_abs, acc = accuracy(F.col("qtd_wms"), F.col("qtd_dif"))
+
+    def differs(stored, fresh):
+        return F.coalesce(F.abs(stored - fresh) > tolerance, stored.isNull() != fresh.isNull())
+
+    return hist.select(
+        "dt_inventario",
+        "id",
+        "loja",
+        "item_id",
+        F.col("dif_abs").alias("stored_dif_abs"),
+        dif_abs.alias("dif_abs"),
+        F.col("acuracia").alias("stored_acuracia"),
+        acc.alias("acuracia"),
+    ).filter(differs(F.col("stored_dif_abs"), F.col("dif_abs")) | differs(F.col("stored_acuracia"), F.col("acuracia")))

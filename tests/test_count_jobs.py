@@ -101,3 +101,21 @@ def test_legacy_backfill_rows_come_from_grid(spark, mid_dir):
     keys = back.select("source_file", "source_row")
     assert keys.join(grid, (keys.source_file == grid.file_id) & (keys.source_row == grid.row_no), "left_anti").count() == 0
     assert back.count() > 0
+
+
+def test_count_divergence_by_warehouse(spark, small_dir):
+    from collections import defaultdict
+
+    from stocktake.plans import reports
+
+    want = defaultdict(lambda: [0, 0, 0.0])
+    for r in counts.consolidate_counts(spark, small_dir).collect():
+        k = (r.almox, r.data_contagem.date())
+        want[k][0] += 1
+        want[k][1] += int(r.qtd_dif is not None and r.qtd_dif != 0)
+        want[k][2] += abs(r.qtd_dif) if r.qtd_dif is not None else 0.0
+    got = {(r.almox, r.dia_contagem): r for r in reports.count_divergence_by_warehouse(spark, small_dir).collect()}
+    assert set(got) == set(want)
+    for k, (lines, div, total) in want.items():
+        assert got[k].lines == lines and got[k].divergent_lines == div
+        assert abs((got[k].sum_abs_dif or 0.0) - total) < 1e-6
