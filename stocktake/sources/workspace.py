@@ -18,13 +18,12 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; set a local one only when it is unset."""
-    configured = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = sc.getCheckpointDir() or spark.conf.get(_CHECKPOINT_KEY, None)
     if not configured:
         configured = tempfile.mkdtemp(prefix="stocktake-")
-        spark.conf.set(_CHECKPOINT_KEY, configured)
-        spark.sparkContext.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
     return str(configured).rstrip("/")
 
 
