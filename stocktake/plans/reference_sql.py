@@ -462,3 +462,44 @@ FROM m
 WHERE coalesce(abs(stored_dif_abs - fresh_dif_abs) > 1e-9, (stored_dif_abs IS NULL) <> (fresh_dif_abs IS NULL))
    OR coalesce(abs(stored_acuracia - fresh_acuracia) > 1e-9, (stored_acuracia IS NULL) <> (fresh_acuracia IS NULL))
 """
+
+# The older job names columns by ordered patterns matched against whole slugs.
+_PATTERN_NAME = (
+    "CASE WHEN regexp_full_match(slug, 'qtd._erp?') THEN 'qtd_erp' "
+    "WHEN regexp_full_match(slug, 'qtd._wms?') THEN 'qtd_wms' "
+    "WHEN regexp_full_match(slug, 'qtd._dif.?') THEN 'qtd_dif' "
+    "WHEN regexp_full_match(slug, 'valor_dif.?') THEN 'valor_dif' "
+    "WHEN slug = 'status' THEN 'status' WHEN slug = 'id' THEN 'id' WHEN slug = 'item' THEN 'item_id' "
+    "WHEN regexp_full_match(slug, 'descrição|descricao') THEN 'descricao' WHEN slug = 'motivo' THEN 'motivo' "
+    "ELSE slug END"
+)
+_ERP_SHEETS_BY_PATTERN = _ERP_SHEETS.replace("CASE WHEN slug = 'item' THEN 'item_id' ELSE slug END", _PATTERN_NAME)
+_V1_COMPUTED = f"({_or_zero('qtd_wms')} - {_or_zero('qtd_erp')})"
+
+RECONCILE_UPSERT_SQL = f"""
+WITH {_ERP_SHEETS_BY_PATTERN},
+v1_batch AS (
+  SELECT {_iso('file_name')} AS dt_inventario, id, item_id, descricao, status,
+    {_or_zero('qtd_erp')} AS qtd_erp, {_or_zero('qtd_wms')} AS qtd_wms, {_V1_COMPUTED} AS qtd_dif,
+    {_decimal(_strip('valor_dif'))} AS valor_dif, motivo, {_store('file_name', False)} AS loja, {_TS} AS ingestion_ts,
+    {_cents_differ(_decimal(_strip('qtd_dif')), _V1_COMPUTED)} AS flag_inconsistencia,
+    modified_at, source_file, source_row
+  FROM erp_text WHERE NOT ({_iso_text('file_name')} <> '' AND {_iso('file_name')} IS NULL)
+), merged AS (
+  SELECT {_HIST_COLS}, NULL::BOOLEAN AS flag_inconsistencia, NULL::TIMESTAMP AS modified_at,
+    NULL::VARCHAR AS source_file, NULL::BIGINT AS source_row
+  FROM inventory_history
+  UNION ALL SELECT {_HIST_COLS}, flag_inconsistencia, modified_at, source_file, source_row FROM v1_batch
+), latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY dt_inventario, id, loja, item_id
+      ORDER BY ingestion_ts IS NULL DESC, ingestion_ts DESC, modified_at DESC NULLS LAST,
+        source_file DESC NULLS LAST, source_row DESC NULLS LAST, {_VALUE_ORDER},
+        flag_inconsistencia DESC NULLS LAST) AS rn
+    FROM merged) WHERE rn = 1
+)
+SELECT {_HIST_COLS}, flag_inconsistencia, abs(qtd_dif) AS dif_abs,
+  CASE WHEN qtd_wms IS NULL OR qtd_wms = 0 THEN NULL ELSE greatest(0.0, least(1.0, 1 - abs(qtd_dif) / qtd_wms)) END AS acuracia
+FROM latest WHERE dt_inventario >= {_cutoff(_DAY)}
+"""

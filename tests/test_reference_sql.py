@@ -49,6 +49,7 @@ CASES = {
     "accuracy_by_store_date": (reports.accuracy_by_store_date, R.ACCURACY_BY_STORE_DATE_SQL),
     "top_divergent_items": (reports.top_divergent_items, R.TOP_DIVERGENT_ITEMS_SQL),
     "preview": (reports.preview, R.PREVIEW_SQL),
+    "reconcile_upsert": (erp.reconcile_upsert, R.RECONCILE_UPSERT_SQL),
     "stale_history_metrics": (reports.stale_history_metrics, R.STALE_HISTORY_METRICS_SQL),
 }
 ORDERED = {"order_by_ingestion"}

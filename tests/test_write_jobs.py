@@ -179,3 +179,22 @@ def test_spreadsheetml_grid_matches_elementtree(spark, mid_dir):
     assert got == want
     status = {r.file_id: r.status for r in spreadsheetml_status(docs).collect()}
     assert status["a"] == "converted" and status["b"] == "failed"
+
+
+def test_legacy_backfill_matches_brute_force(spark, mid_dir):
+    from tests import brute
+
+    files = {r.file_id: r for r in spark.read.parquet(f"{mid_dir}/landing_files.parquet").collect()}
+    raw = []
+    for r in spark.read.parquet(f"{mid_dir}/legacy_exports.parquet").collect():
+        f = files.get(r.file_id)
+        if f is None or f.folder != "legado":
+            continue
+        if not (f.file_name.lower().endswith(".xls") or f.mime_type == "application/vnd.ms-excel"):
+            continue
+        grid = _grid_by_elementtree(r.content)
+        if grid is None:
+            continue
+        raw += [(r.file_id, i, v) for i, v in brute.workbook_rows(dict(enumerate(grid)))]
+    want = [tuple(x) for x in brute.clean(raw)]
+    assert_same_rows(rows_of_spark(legacy.legacy_counts_backfill(spark, mid_dir)), want)
