@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,15 +42,52 @@ def run_refresh(
     The result is written as a new snapshot partitioned by ``dt_inventario`` and then
     switched in; it is published too when ``publish_root`` is given. When no sheet is
     valid, or the result would be empty, nothing is written.
+
+    The batch and history counts of the merge audit are observed while the snapshot is
+    written (``observe`` on the union, before any shuffle); the deduplicated count takes
+    one more aggregate. Observations after the keep-latest shuffle would be counted again
+    by the sampling job of the range-partitioned write, so none is placed there. The run
+    summary reads the written snapshot and the per-sheet table.
     """
+    spark = files.sparkSession
     r = erp.refresh_frames(files, cells, previous, as_of, run_ts)
-    summary = erp.run_summary_frame(r)
-    audit = erp.merge_audit_frame(r)
     if r.sheets.per_file.filter(F.col("accepted")).isEmpty():
-        return RefreshRun(None, summary, audit)
-    snap = sinks.write_table(r.result, history_root, partition_by=["dt_inventario"], cluster_by=["loja", "item_id"])
+        return RefreshRun(None, erp.run_summary_frame(r), erp.merge_audit_frame(r))
+    history_obs = Observation("history")
+    union_obs = Observation("union")
+    observed = erp.refresh_frames(
+        files,
+        cells,
+        previous.observe(history_obs, F.count(F.lit(1)).alias("rows")),
+        as_of,
+        run_ts,
+        observe_union=lambda df: df.observe(
+            union_obs,
+            F.count_if(F.col("source_file").isNotNull()).alias("batch_rows"),
+            F.count_if(F.col("source_file").isNull()).alias("history_kept"),
+            F.count(F.lit(1)).alias("rows"),
+        ),
+        sheets=r.sheets,
+    )
+    snap = sinks.write_table(observed.result, history_root, partition_by=["dt_inventario"], cluster_by=["loja", "item_id"])
+    written = read_history(spark, history_root)
+    final = written.count()
+    u = union_obs.get
+    deduped = observed.deduped.count()
+    audit = spark.createDataFrame(
+        [(u["batch_rows"], history_obs.get["rows"], u["history_kept"], u["rows"] - deduped, deduped - final, final)],
+        "batch_rows bigint, history_rows bigint, history_kept bigint, removed_dedup bigint, removed_window bigint, final_rows bigint",
+    )
+    per_file = r.sheets.per_file
+    summary = spark.range(1).select(
+        per_file.select(F.count(F.lit(1))).scalar().alias("arquivos_encontrados"),
+        per_file.select(F.count_if(F.col("accepted"))).scalar().alias("arquivos_processados"),
+        F.lit(final).cast("bigint").alias("linhas_finais"),
+        written.select(F.min("dt_inventario")).scalar().alias("data_min"),
+        written.select(F.max("dt_inventario")).scalar().alias("data_max"),
+    )
     if publish_root:
-        sinks.publish_table(read_history(files.sparkSession, history_root), publish_root, run_ts)
+        sinks.publish_table(written, publish_root, run_ts)
     return RefreshRun(snap, summary, audit)
 
 

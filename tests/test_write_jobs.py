@@ -198,3 +198,15 @@ def test_legacy_backfill_matches_brute_force(spark, mid_dir):
         raw += [(r.file_id, i, v) for i, v in brute.workbook_rows(dict(enumerate(grid)))]
     want = [tuple(x) for x in brute.clean(raw)]
     assert_same_rows(rows_of_spark(legacy.legacy_counts_backfill(spark, mid_dir)), want)
+
+
+def test_observed_audit_equals_stage_counts(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="hist-root-")
+    files = spark.read.parquet(f"{small_dir}/landing_files.parquet")
+    cells = spark.read.parquet(f"{small_dir}/sheet_cells.parquet")
+    prev = spark.read.parquet(f"{small_dir}/inventory_history.parquet")
+    run = publish.run_refresh(files, cells, prev, root, RUN_DAY, RUN_TS)
+    lazy = erp.merge_audit_frame(erp.refresh_frames(files, cells, prev, RUN_DAY, RUN_TS))
+    assert run.audit.first().asDict() == lazy.first().asDict()
+    s = run.summary.first()
+    assert s.linhas_finais == read_history(spark, root).count() and s.arquivos_processados > 0
