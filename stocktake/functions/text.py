@@ -42,9 +42,6 @@ def strip_text(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
-def is_blank(c: Column | str) -> Column:
-    """Null, or nothing but white space."""
-    return F.coalesce(strip_text(c) == "", F.lit(True))
 
 
 def fold_text(c: Column | str) -> Column:

@@ -262,13 +262,3 @@ def project_layout(
     ]
     return joined.select("file_id", "row_no", *(keep or []), *cols)
 
-
-def missing_columns(names: DataFrame, files: DataFrame, required: list[str]) -> DataFrame:
-    """Per file, the required names absent from its header, in the listed order."""
-    present = names.groupBy("file_id").agg(F.collect_set("name").alias("present"))
-    req = F.array(*[F.lit(c) for c in required])
-    joined = files.select("file_id").join(present, "file_id", "left")
-    missing = F.filter(
-        req, lambda c: ~F.coalesce(F.array_contains(F.col("present"), c), F.lit(False))
-    )
-    return joined.select("file_id", missing.alias("missing"))

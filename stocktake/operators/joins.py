@@ -33,8 +33,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return done
 
 
-def row_count(df: DataFrame) -> int:
-    return getattr(materialize(df), _ROWS_ATTR)
 
 
 def join_per_file(

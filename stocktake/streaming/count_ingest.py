@@ -10,7 +10,6 @@ on arrival: a late file can never evict rows that were already dropped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stocktake.operators import cleaning

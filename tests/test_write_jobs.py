@@ -1,6 +1,5 @@
 """Writing jobs: round trips, snapshot switching, refusal to write nothing, restarts."""
 
-import datetime as dt
 import glob
 import os
 import tempfile
@@ -210,3 +209,21 @@ def test_observed_audit_equals_stage_counts(spark, small_dir):
     assert run.audit.first().asDict() == lazy.first().asDict()
     s = run.summary.first()
     assert s.linhas_finais == read_history(spark, root).count() and s.arquivos_processados > 0
+
+
+def test_read_folder_manifest_lists_one_folder(spark):
+    from stocktake.sources.manifest import classify_files, read_folder_manifest
+
+    folder = tempfile.mkdtemp(prefix="landing-")
+    # made-up file names and contents for the test
+    for name, data in [("Contagem031125.xlsx", b"PK"), ("a b+c.XLSX", b"PK"), ("notes.pdf", b"%PDF"), ("empty.xls", b"")]:
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(data)
+    os.makedirs(os.path.join(folder, "sub"))
+    with open(os.path.join(folder, "sub", "inner.xlsx"), "wb") as fh:
+        fh.write(b"PK")
+    listed = read_folder_manifest(spark, folder)
+    names = {r.file_name: r.size_bytes for r in listed.collect()}
+    assert names == {"Contagem031125.xlsx": 2, "a b+c.XLSX": 2, "notes.pdf": 4}
+    kinds = {r.file_id.rsplit("/", 1)[-1]: r.kind for r in classify_files(listed).collect()}
+    assert kinds["notes.pdf"] == "unknown" and kinds["Contagem031125.xlsx"] == "xlsx"
