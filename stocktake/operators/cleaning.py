@@ -37,10 +37,15 @@ def last_months_by_data(df: DataFrame, ts_col: str = COUNT_TIME, months: int = R
     """Keep rows at or after midnight of the latest ``ts_col`` minus ``months`` months.
 
     The anchor is one global maximum, evaluated as an uncorrelated scalar subquery (a
-    partial max per task, then one tiny merge); no rows move. Empty in, empty out.
+    partial max per task, then one tiny merge); no rows move. Empty in, empty out; rows
+    without a time never pass.
+
+    The bound is written as ``coalesce(ts >= cutoff, false)``: a bare comparison makes
+    Spark infer an extra ``isnotnull(ts)`` filter, and when ``ts`` is a parse pushed
+    into the filter, that would evaluate the parse twice per row.
     """
     cutoff = df.select(month_cutoff_ts(F.max(ts_col), months)).scalar()
-    return df.filter(F.col(ts_col) >= cutoff)
+    return df.filter(F.coalesce(F.col(ts_col) >= cutoff, F.lit(False)))
 
 
 def last_months_by_clock(
@@ -64,7 +69,8 @@ def clean_counts(raw: DataFrame, key: tuple[str, str] = ("file_id", "line_no"),
     """
     if "item" in raw.columns:
         raw = raw.withColumnRenamed("item", "item_id")
-    dated = coerce_datetime(raw, COUNT_TIME)
+    # No separate not-null filter: the window bound rejects rows without a valid time.
+    dated = raw.withColumns({f"{COUNT_TIME}_raw": F.col(COUNT_TIME), COUNT_TIME: parse_timestamp_dayfirst(COUNT_TIME)})
     windowed = last_months_by_data(dated, COUNT_TIME, months)
     typed = coerce_numeric_columns(windowed, COUNT_QUANTITIES)
     k1, k2 = key

@@ -23,14 +23,19 @@ MAX_BROADCAST_FILES = 200_000
 _ROWS_ATTR = "_stocktake_rows"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint a small derived table once and remember its exact row count."""
+def materialize(df: DataFrame, checkpoint: bool = True) -> DataFrame:
+    """Checkpoint a small derived table once and remember its exact row count.
+
+    ``checkpoint=False`` only counts: for tables that are a filter of the file listing,
+    recomputing is as cheap as reading a checkpoint.
+    """
     if getattr(df, _ROWS_ATTR, None) is not None:
         return df
-    shared_dir(df.sparkSession)
-    done = df.checkpoint(eager=True)
-    setattr(done, _ROWS_ATTR, done.count())
-    return done
+    if checkpoint:
+        shared_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
+    setattr(df, _ROWS_ATTR, df.count())
+    return df
 
 
 
@@ -41,8 +46,9 @@ def join_per_file(
     on: str | list[str] = "file_id",
     how: str = "inner",
     max_broadcast_rows: int = MAX_BROADCAST_FILES,
+    checkpoint: bool = True,
 ) -> DataFrame:
     """Join a per-file table to row data, broadcasting it only when its size is proven small."""
-    small = materialize(per_file)
+    small = materialize(per_file, checkpoint)
     side = F.broadcast(small) if getattr(small, _ROWS_ATTR) <= max_broadcast_rows else small
     return rows.join(side, on, how)

@@ -47,7 +47,7 @@ def count_files(files: DataFrame) -> DataFrame:
 def native_count_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Non-blank rows of native count sheets, named by the count layout (texts unchanged)."""
     sheets = count_files(files).filter(F.col("kind") == "gsheet").select("file_id")
-    kept = join_per_file(lines, sheets, how="left_semi")
+    kept = join_per_file(lines, sheets, how="left_semi", checkpoint=False)
     kept = cleaning.drop_blank_rows(kept, COUNT_LINE_FIELDS)
     return kept.select(
         F.col("file_id").alias("source_file"),
@@ -59,7 +59,7 @@ def native_count_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
 def workbook_grid(files: DataFrame, cells: DataFrame) -> DataFrame:
     """Grid rows of the counts folder's workbooks."""
     books = count_files(files).filter(F.col("kind") == "xlsx").select("file_id")
-    return join_per_file(cells, books, how="left_semi")
+    return join_per_file(cells, books, how="left_semi", checkpoint=False)
 
 
 def grid_count_rows(grid_rows: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def usable_count_files(files: DataFrame, lines: DataFrame, cells: DataFrame) ->
     kinds = count_files(files)
     native = (
         cleaning.drop_blank_rows(
-            join_per_file(lines, kinds.filter(F.col("kind") == "gsheet").select("file_id"), how="left_semi"),
+            join_per_file(lines, kinds.filter(F.col("kind") == "gsheet").select("file_id"), how="left_semi", checkpoint=False),
             COUNT_LINE_FIELDS,
         )
         .groupBy("file_id")

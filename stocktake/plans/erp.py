@@ -44,7 +44,7 @@ def erp_sheets(files: DataFrame) -> DataFrame:
 
 
 def erp_grid(files: DataFrame, cells: DataFrame) -> DataFrame:
-    return join_per_file(cells, erp_sheets(files).select("file_id"), how="left_semi")
+    return join_per_file(cells, erp_sheets(files).select("file_id"), how="left_semi", checkpoint=False)
 
 
 def erp_names(headers: DataFrame, by_pattern: bool = False) -> DataFrame:
