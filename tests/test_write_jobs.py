@@ -227,3 +227,18 @@ def test_read_folder_manifest_lists_one_folder(spark):
     assert names == {"Contagem031125.xlsx": 2, "a b+c.XLSX": 2, "notes.pdf": 4}
     kinds = {r.file_id.rsplit("/", 1)[-1]: r.kind for r in classify_files(listed).collect()}
     assert kinds["notes.pdf"] == "unknown" and kinds["Contagem031125.xlsx"] == "xlsx"
+
+
+def test_history_csv_missing_is_empty_and_garbage_fails(spark):
+    from stocktake.sources.history import HISTORY_SCHEMA, read_history_csv
+
+    folder = tempfile.mkdtemp(prefix="hist-csv-")
+    missing = read_history_csv(spark, os.path.join(folder, "absent"))
+    assert missing.count() == 0 and missing.schema == HISTORY_SCHEMA
+    bad = os.path.join(folder, "bad")
+    os.makedirs(bad)
+    # a made-up, corrupted export for the test
+    with open(os.path.join(bad, "part-0.csv"), "w", encoding="utf-8") as fh:
+        fh.write("dt_inventario,id\nnot-a-date,1\n")
+    with pytest.raises(Exception):
+        read_history_csv(spark, bad).collect()
