@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return, used by the tests.
+"""SQL (DuckDB dialect) stating what each job returns, used by the tests.
 
 Each constant is one query over views named like the landing tables. Shared parsing
 rules are written once as SQL fragments below and spliced in, so a rule reads the same

@@ -12,7 +12,8 @@ from stocktake.plans.params import RUN_DAY
 from stocktake.sources import manifest
 from stocktake.sources.tables import LANDING_FILES, read_table
 
-REFERENCE_FILE_CAP = 450
+# Files per run when a trial run is capped; pass n=None for no cap.
+DEFAULT_FILE_CAP = 450
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def classify_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def limit_files(
-    spark: SparkSession, data_dir: str, folder: str = manifest.COUNTS_FOLDER, n: int | None = REFERENCE_FILE_CAP
+    spark: SparkSession, data_dir: str, folder: str = manifest.COUNTS_FOLDER, n: int | None = DEFAULT_FILE_CAP
 ) -> DataFrame:
     return manifest.limit_files(_files(spark, data_dir), folder, n)
 

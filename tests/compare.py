@@ -1,4 +1,4 @@
-"""Multiset comparison of a Spark result with a DuckDB reference query."""
+"""Multiset comparison of a Spark result with a DuckDB query of the expected rows."""
 
 from __future__ import annotations
 

@@ -1,10 +1,10 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job with expected SQL returns the same rows as DuckDB over the same tables."""
 
 import os
 
 import pytest
 
-from stocktake.plans import counts, erp, files, reference_sql as R, reports
+from stocktake.plans import counts, erp, files, expected_sql as R, reports
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -62,7 +62,7 @@ def _dirs():
 
 @pytest.mark.parametrize("data_dir", _dirs(), ids=os.path.basename)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, data_dir):
+def test_job_matches_expected_sql(spark, name, data_dir):
     job, sql = CASES[name]
     got = rows_of_spark(job(spark, data_dir))
     want = rows_of_duck(duck(data_dir), sql)

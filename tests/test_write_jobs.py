@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocktake.operators import sinks
-from stocktake.plans import counts, erp, legacy, publish, reference_sql as R, streams
+from stocktake.plans import counts, erp, legacy, publish, expected_sql as R, streams
 from stocktake.plans.params import RERUN_TS, RUN_DAY, RUN_TS
 from stocktake.sources.history import read_history
 from stocktake.sources.spreadsheetml import spreadsheetml_grid, spreadsheetml_status
@@ -47,7 +47,7 @@ def test_empty_output_is_refused_and_previous_kept(spark, small_dir):
     assert spark.read.parquet(current_snapshot(spark, root)).count() == 3
 
 
-def test_write_history_equals_reference(spark, small_dir):
+def test_write_history_equals_expected_sql(spark, small_dir):
     got = publish.write_history(spark, small_dir)
     want = rows_of_duck(duck(small_dir), R.REFRESH_HISTORY_SQL)
     assert_same_rows(rows_of_spark(got), want)
