@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from stocktake.operators import sinks
 from stocktake.plans import counts, erp
 from stocktake.plans.params import RERUN_TS, RUN_DAY, RUN_TS
-from stocktake.sources.history import read_history
+from stocktake.sources.history import HISTORY_SCHEMA, read_history
 from stocktake.sources.tables import INVENTORY_HISTORY, LANDING_FILES, SHEET_CELLS, read_table
 from stocktake.sources.workspace import new_run_dir
 
@@ -158,3 +158,44 @@ def publish_table(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_
     )
     return sinks.read_table_root(spark, root, schema)
 
+
+
+RECONCILED_SCHEMA = T.StructType(
+    [f for f in HISTORY_SCHEMA.fields if f.name not in ("dif_abs", "acuracia")]
+    + [T.StructField("flag_inconsistencia", T.BooleanType())]
+    + [f for f in HISTORY_SCHEMA.fields if f.name in ("dif_abs", "acuracia")]
+)
+
+
+@dataclass
+class ReconcileRun:
+    snapshot: str
+    quarantined: DataFrame  # sheets left out because their file name has an impossible date
+
+
+def run_reconcile(
+    files: DataFrame,
+    cells: DataFrame,
+    previous: DataFrame,
+    history_root: str,
+    as_of: dt.date,
+    run_ts: dt.datetime,
+) -> ReconcileRun:
+    """The older upsert job: write its result as the next history snapshot, by date."""
+    result = erp.reconcile_frames(files, cells, previous, as_of, run_ts)
+    snap = sinks.write_table(result, history_root, partition_by=["dt_inventario"], cluster_by=["loja", "item_id"])
+    return ReconcileRun(snap, erp.bad_date_sheets(files))
+
+
+def reconcile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the ERP sheets into the history the older way and read the new snapshot back."""
+    root = new_run_dir(spark, "reconciled")
+    run_reconcile(
+        read_table(spark, data_dir, LANDING_FILES),
+        read_table(spark, data_dir, SHEET_CELLS),
+        read_table(spark, data_dir, INVENTORY_HISTORY),
+        root,
+        RUN_DAY,
+        RUN_TS,
+    )
+    return sinks.read_table_root(spark, root, RECONCILED_SCHEMA)

@@ -73,3 +73,19 @@ def stale_history_metrics(spark: SparkSession, data_dir: str, tolerance: float =
         F.col("acuracia").alias("stored_acuracia"),
         acc.alias("acuracia"),
     ).filter(differs(F.col("stored_dif_abs"), F.col("dif_abs")) | differs(F.col("stored_acuracia"), F.col("acuracia")))
+
+
+def count_divergence_by_counter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per counter (colaborador) and month of the dashboard count table: lines counted,
+    lines with a non-zero reported difference and lines set aside ('Desconsiderado').
+
+    A counter with many divergent or discarded lines points at counting problems.
+    """
+    from stocktake.plans import counts
+
+    table = counts.consolidate_counts(spark, data_dir)
+    return table.groupBy("colaborador", F.date_trunc("month", "data_contagem").cast("date").alias("mes")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("qtd_dif") != 0).alias("divergent_lines"),
+        F.count_if(F.lower(F.col("situacao")) == "desconsiderado").alias("discarded_lines"),
+    )

@@ -119,3 +119,18 @@ def test_count_divergence_by_warehouse(spark, small_dir):
     for k, (lines, div, total) in want.items():
         assert got[k].lines == lines and got[k].divergent_lines == div
         assert abs((got[k].sum_abs_dif or 0.0) - total) < 1e-6
+
+
+def test_count_divergence_by_counter(spark, small_dir):
+    from collections import Counter
+
+    from stocktake.plans import reports
+
+    rows = counts.consolidate_counts(spark, small_dir).collect()
+    lines = Counter((r.colaborador, r.data_contagem.date().replace(day=1)) for r in rows)
+    got = {(r.colaborador, r.mes): r for r in reports.count_divergence_by_counter(spark, small_dir).collect()}
+    assert {k: v.lines for k, v in got.items()} == dict(lines)
+    discarded = Counter(
+        (r.colaborador, r.data_contagem.date().replace(day=1)) for r in rows if (r.situacao or "").lower() == "desconsiderado"
+    )
+    assert all(got[k].discarded_lines == discarded.get(k, 0) for k in got)

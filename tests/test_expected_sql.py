@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from stocktake.plans import counts, erp, files, expected_sql as R, reports
+from stocktake.plans import counts, erp, files, expected_sql as R, publish, reports
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -50,6 +50,7 @@ CASES = {
     "top_divergent_items": (reports.top_divergent_items, R.TOP_DIVERGENT_ITEMS_SQL),
     "preview": (reports.preview, R.PREVIEW_SQL),
     "reconcile_upsert": (erp.reconcile_upsert, R.RECONCILE_UPSERT_SQL),
+    "reconcile_upsert_written": (publish.reconcile_upsert, R.RECONCILE_UPSERT_SQL),
     "stale_history_metrics": (reports.stale_history_metrics, R.STALE_HISTORY_METRICS_SQL),
 }
 ORDERED = {"order_by_ingestion"}
