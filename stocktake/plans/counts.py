@@ -125,20 +125,24 @@ def clean_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count times parsed day-first beside their raw text; rows whose time does not parse are dropped."""
     typed = cleaning.coerce_datetime(_lines(spark, data_dir))
     return typed.select("file_id", "line_no", "data_contagem", "data_contagem_raw")
 
 
 def coerce_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three count quantities parsed as Brazilian or plain numbers; unreadable values become null, no row is dropped."""
     typed = cleaning.coerce_numeric_columns(_lines(spark, data_dir))
     return typed.select("file_id", "line_no", *cleaning.COUNT_QUANTITIES)
 
 
 def drop_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count lines with at least one non-null data field (file id and line number do not count)."""
     return cleaning.drop_blank_rows(_lines(spark, data_dir), COUNT_LINE_FIELDS)
 
 
 def last_months_by_data(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
+    """Count lines within ``months`` months of the latest valid count time of all files."""
     dated = cleaning.coerce_datetime(_lines(spark, data_dir).select("file_id", "line_no", "data_contagem"))
     return cleaning.last_months_by_data(dated, "data_contagem", months).select(
         "file_id", "line_no", "data_contagem"
@@ -146,6 +150,7 @@ def last_months_by_data(spark: SparkSession, data_dir: str, months: int = 12) ->
 
 
 def audit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the count cleaning: initial, bad dates, outside the window, kept."""
     return cleaning.audit_funnel(_lines(spark, data_dir))
 
 
@@ -160,6 +165,7 @@ def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count lines set aside for correction because their count time does not parse, with the reason."""
     return cleaning.quarantine_bad_dates(_lines(spark, data_dir), ["file_id", "line_no"])
 
 
@@ -268,11 +274,13 @@ def _distinct_texts(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def parse_number_ptbr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct raw quantity text of the count lines with its parsed value."""
     texts = _distinct_texts(_lines(spark, data_dir), cleaning.COUNT_QUANTITIES)
     return texts.select("raw_value", parse_number_ptbr_col("raw_value").alias("value"))
 
 
 def parse_timestamp_dayfirst(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct raw count-time text with its parsed zone-less timestamp."""
     texts = _distinct_texts(_lines(spark, data_dir), ["data_contagem"])
     return texts.select("raw_value", parse_timestamp_dayfirst_col("raw_value").alias("value"))
 
@@ -283,14 +291,17 @@ def _top_cells(spark: SparkSession, data_dir: str, max_rows: int = grid.HEADER_S
 
 
 def fold_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct text of the top sheet rows with its header-matching fold."""
     return _top_cells(spark, data_dir).select("raw_text", fold_text("raw_text").alias("folded"))
 
 
 def slugify_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct text of the top sheet rows with its canonical column slug."""
     return _top_cells(spark, data_dir).select("raw_text", slugify("raw_text").alias("slug"))
 
 
 def month_cutoff_job(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
+    """The retention cutoff of every inventory date in the history (same day ``months`` earlier, clamped)."""
     hist = read_table(spark, data_dir, INVENTORY_HISTORY).select("dt_inventario").distinct()
     return hist.select("dt_inventario", month_cutoff("dt_inventario", months).alias("cutoff"))
 
@@ -319,6 +330,7 @@ def consolidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skip_unusable_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count-folder files that can feed the count table (known type, data rows), with their row counts."""
     return usable_count_files(*_landing(spark, data_dir))
 
 

@@ -273,6 +273,7 @@ def flag_inconsistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_number_comma_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct quantity or value text of the ERP sheets with its comma-decimal parse."""
     rows = project_canonical(spark, data_dir)
     texts = rows.unpivot([], ERP_QUANTITIES + ["valor_dif"], "column_name", "raw_value")
     texts = texts.select("raw_value").filter(F.col("raw_value").isNotNull()).distinct()
@@ -280,6 +281,7 @@ def parse_number_comma_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_number_or_zero_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct ERP and WMS quantity text (null included) with its zero-defaulted parse."""
     rows = project_canonical(spark, data_dir)
     texts = rows.unpivot([], ["qtd_erp", "qtd_wms"], "column_name", "raw_value").select("raw_value").distinct()
     return texts.select("raw_value", parse_number_or_zero("raw_value").alias("value"))
@@ -292,11 +294,13 @@ def normalize_erp(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DAY,
 
 
 def accuracy_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absolute difference and inventory accuracy of every normalised ERP line."""
     batch = normalize_erp(spark, data_dir)
     return accuracy_metrics(batch).select("source_file", "source_row", "dif_abs", "acuracia")
 
 
 def distinct_dates(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DAY) -> DataFrame:
+    """The inventory dates an ERP batch carries (the dates it will replace in the history)."""
     return history.batch_dates(normalize_erp(spark, data_dir, as_of))
 
 
@@ -311,6 +315,7 @@ def dedupe_keep_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_months_by_clock(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DAY) -> DataFrame:
+    """History lines dated on or after the run day minus 12 months (no upper bound)."""
     return cleaning.last_months_by_clock(_history(spark, data_dir), as_of)
 
 
@@ -350,6 +355,7 @@ def merge_audit_frame(r: Refresh) -> DataFrame:
 
 
 def merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts at each stage of the history merge, without writing anything."""
     return merge_audit_frame(refresh_history_frame(spark, data_dir))
 
 
@@ -369,6 +375,7 @@ def run_summary_frame(r: Refresh) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files found and processed, final rows and date range of a history refresh, without writing."""
     return run_summary_frame(refresh_history_frame(spark, data_dir))
 
 

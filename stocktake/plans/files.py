@@ -21,16 +21,19 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_manifest(spark: SparkSession, data_dir: str, folder: str = manifest.COUNTS_FOLDER) -> DataFrame:
+    """The files of one landing folder, unchanged and uncapped: the start of every ingest."""
     return manifest.file_manifest(_files(spark, data_dir), folder)
 
 
 def classify_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kind (native sheet, workbook, unknown) and legacy flag of every listed file."""
     return manifest.classify_files(_files(spark, data_dir))
 
 
 def limit_files(
     spark: SparkSession, data_dir: str, folder: str = manifest.COUNTS_FOLDER, n: int | None = DEFAULT_FILE_CAP
 ) -> DataFrame:
+    """The first ``n`` files of a folder by name and id, for capped trial runs."""
     return manifest.limit_files(_files(spark, data_dir), folder, n)
 
 
@@ -46,6 +49,7 @@ def filename_date(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DAY)
 
 
 def filename_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store code of every file name, by the case-blind and the lower-case-only prefix rules."""
     name = F.col("file_name")
     return _files(spark, data_dir).select(
         "file_id",

@@ -28,10 +28,12 @@ def preview(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFr
 
 
 def accuracy_by_store_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard rollup of the refreshed history: lines, divergent lines, summed differences and mean accuracy per store and date."""
     return reports.accuracy_by_store_date(erp.refresh_history_frame(spark, data_dir).result)
 
 
 def top_divergent_items(spark: SparkSession, data_dir: str, k: int = TOP_ITEMS) -> DataFrame:
+    """Per store, the ``k`` items with the largest total absolute difference over the kept 12 months."""
     return reports.top_divergent_items(erp.refresh_history_frame(spark, data_dir).result, k)
 
 
