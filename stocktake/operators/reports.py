@@ -6,36 +6,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stocktake.operators.joins import MAX_BROADCAST_FILES
+from stocktake.operators.joins import MAX_BROADCAST_FILES, materialize
 
 
 def rank_by_time(df: DataFrame, ts_col: str) -> DataFrame:
     """Add ``rank`` = 1 + the number of rows with an earlier ``ts_col`` (null counts as latest).
 
     A global ``rank()`` window would run in a single task. Instead rows are counted per
-    distinct time (map-side combined), the counts are prefix-summed per calendar day
-    (one window partition per day) plus an offset per day computed over the day totals
-    (bounded by the calendar, not the data), and the ranks are joined back.
+    distinct time (map-side combined); the distinct times are range-partitioned into
+    balanced, ordered slices and checkpointed once, so slice ids are fixed data; each
+    slice gets an offset from the prefix sum of slice totals (one row per slice) and a
+    running count inside the slice; the ranks are then joined back by time.
     """
     ts = F.col(ts_col)
     counts = df.groupBy(ts_col).agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_day", F.struct(ts.isNull().alias("late"), F.to_date(ts).alias("day"))
+        "_k", F.struct(ts.isNull().alias("late"), ts.alias("t"))
     )
-    day_totals = counts.groupBy("_day").agg(F.sum("_n").alias("_day_n"))
-    offsets = day_totals.withColumn(
+    sliced = materialize(counts.repartitionByRange("_k").withColumn("_slice", F.spark_partition_id()))
+    totals = sliced.groupBy("_slice").agg(F.sum("_n").alias("_slice_n"))
+    offsets = totals.withColumn(
         "_offset",
         F.coalesce(
-            F.sum("_day_n").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_slice_n").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ),
-    ).select("_day", "_offset")
-    within = Window.partitionBy("_day").orderBy(ts_col).rowsBetween(Window.unboundedPreceding, -1)
+    ).select("_slice", "_offset")
+    within = Window.partitionBy("_slice").orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
     ranks = (
-        counts.join(F.broadcast(offsets), "_day")
+        sliced.join(F.broadcast(offsets), "_slice")
         .withColumn("rank", (F.lit(1) + F.col("_offset") + F.coalesce(F.sum("_n").over(within), F.lit(0))).cast("bigint"))
         .select(F.col(ts_col).alias("_ts"), "rank")
     )
-    small = ranks.count() <= MAX_BROADCAST_FILES
+    small = getattr(sliced, "_stocktake_rows") <= MAX_BROADCAST_FILES
     ranks = F.broadcast(ranks) if small else ranks
     return df.join(ranks, df[ts_col].eqNullSafe(ranks["_ts"])).drop("_ts")
 

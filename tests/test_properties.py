@@ -84,3 +84,18 @@ def test_keep_latest_ignores_partitioning_and_hot_keys(spark):
     assert sorted((tuple(v[1]) for v in want.values()), key=repr) == sorted(
         (tuple(x) for x in dedupe_keep_latest(df).select(df.columns).collect()), key=repr
     )
+
+
+def test_rank_by_time_matches_counting(spark):
+    from stocktake.operators.reports import rank_by_time
+
+    base = dt.datetime(2025, 3, 1)
+    times = [None if i % 41 == 0 else base + dt.timedelta(seconds=(i * 7919) % 1500) for i in range(4000)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "i int, ts timestamp_ntz").repartition(5)
+    got = {r.i: r.rank for r in rank_by_time(df, "ts").collect()}
+    known = sorted(t for t in times if t is not None)
+    import bisect
+
+    for i, t in enumerate(times):
+        want = 1 + (len(known) if t is None else bisect.bisect_left(known, t))
+        assert got[i] == want
