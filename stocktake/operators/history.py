@@ -32,8 +32,9 @@ def batch_dates(batch: DataFrame, date_col: str = "dt_inventario") -> DataFrame:
 def anti_join_dates(history: DataFrame, batch: DataFrame, date_col: str = "dt_inventario") -> DataFrame:
     """History lines whose date is not re-sent in the batch (the key is the date alone).
 
-    The distinct batch dates are bounded by the calendar (at most 366 per year of data),
-    not by the data volume, so they are broadcast and the history never shuffles.
+    The distinct batch dates are bounded by the calendar, not by the data volume (file
+    names give DDMMYY dates in 2000-2099, so at most 36,525 values plus the run day), so
+    they are broadcast and the history never shuffles.
     """
     return history.join(F.broadcast(batch_dates(batch, date_col)), date_col, "left_anti")
 
