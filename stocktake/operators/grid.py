@@ -112,17 +112,20 @@ def is_header_row(cells: Column | str = "cells") -> Column:
     )
 
 
-def detect_header(grid: DataFrame, max_rows: int = HEADER_SEARCH_ROWS) -> DataFrame:
+def detect_header(grid: DataFrame, max_rows: int = HEADER_SEARCH_ROWS, include_missing: bool = True) -> DataFrame:
     """Per file, the first of its top ``max_rows`` rows that is a header row.
 
-    Returns one row per file with grid rows: ``file_id, header_row, header`` (both null
-    when no row qualifies). Only the top rows are folded; the filter on ``row_no`` reaches
-    the Parquet scan.
+    Returns ``file_id, header_row, header``. Only the top rows are read and folded (the
+    filter on ``row_no`` reaches the Parquet scan). With ``include_missing`` every file
+    with grid rows is listed, with nulls when no row qualifies; that needs one pass over
+    all rows, which callers that only use found headers skip.
     """
     top = grid.filter(F.col("row_no") < max_rows).filter(is_header_row("cells"))
     found = top.groupBy("file_id").agg(
         F.min("row_no").alias("header_row"), F.min_by("cells", "row_no").alias("header")
     )
+    if not include_missing:
+        return found
     files = grid.select("file_id").distinct()
     return files.join(found, "file_id", "left")
 

@@ -70,7 +70,7 @@ def grid_count_rows(grid_rows: DataFrame) -> DataFrame:
     names the leftmost remaining column is read; rows with no non-null cell are dropped.
     Files without a header give no rows (see :func:`header_failures`).
     """
-    headers = materialize(grid.detect_header(grid_rows))
+    headers = materialize(grid.detect_header(grid_rows, include_missing=False))
     rows = grid.data_rows(grid_rows, headers)
     names = grid.filled_duplicates(grid.header_names(headers), rows, grid.COUNT_LAYOUT)
     positions = materialize(grid.layout_positions(names, grid.COUNT_LAYOUT))
@@ -106,7 +106,7 @@ def usable_count_files(files: DataFrame, lines: DataFrame, cells: DataFrame) ->
         .withColumn("kind", F.lit("gsheet"))
     )
     wb = workbook_grid(files, cells)
-    rows = grid.data_rows(wb, materialize(grid.detect_header(wb))).filter(grid.non_blank_row("cells"))
+    rows = grid.data_rows(wb, materialize(grid.detect_header(wb, include_missing=False))).filter(grid.non_blank_row("cells"))
     books = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("kind", F.lit("xlsx"))
     return native.unionByName(books).select("file_id", "kind", "n_rows")
 
