@@ -1,0 +1,91 @@
+"""Header operators for ordinary DataFrames whose columns carry raw header names.
+
+The grid operators in :mod:`stocktake.operators.grid` handle many files at once; these
+handle one table (for example a CSV export read with its header row). Only column
+names are inspected on the driver; data stays in Spark, and emptiness checks are one
+aggregate over the table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stocktake.functions.text import slugify_text
+from stocktake.operators.grid import ERP_OPTIONAL, KNOWN_RENAMES
+
+
+class MissingColumnsError(ValueError):
+    """Raised when a table lacks columns a job needs."""
+
+    def __init__(self, missing: list[str]):
+        super().__init__("missing columns: " + ", ".join(missing))
+        self.missing = missing
+
+
+def _by_position(df: DataFrame, keep: list[int], names: list[str] | None = None) -> DataFrame:
+    """Select columns by position (raw names may repeat or hold dots)."""
+    positional = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
+    names = names or [df.columns[i] for i in keep]
+    return positional.select(*[F.col(f"_c{i}").alias(n) for i, n in zip(keep, names)])
+
+
+def drop_unnamed_columns(df: DataFrame) -> DataFrame:
+    """Drop columns whose name is blank or a generated 'Unnamed...' name (any case)."""
+    keep = [i for i, c in enumerate(df.columns) if c != "" and not c.lower().startswith("unnamed")]
+    return _by_position(df, keep)
+
+
+def drop_empty_columns(df: DataFrame) -> DataFrame:
+    """Drop columns that are null in every row (one aggregate over the table)."""
+    positional = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
+    counts = positional.agg(*[F.count(c).alias(c) for c in positional.columns]).first()
+    keep = [i for i, c in enumerate(positional.columns) if counts[c] > 0]
+    return _by_position(df, keep)
+
+
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """Rename every column to its slug ('Qtd. Físico' -> 'qtd_fisico')."""
+    return _by_position(df, list(range(len(df.columns))), [slugify_text(c) for c in df.columns])
+
+
+def rename_known_columns(df: DataFrame) -> DataFrame:
+    """Apply the alias table ('item' -> 'item_id'); other names stay."""
+    names = [KNOWN_RENAMES.get(c, c) for c in df.columns]
+    return _by_position(df, list(range(len(df.columns))), names)
+
+
+def dedupe_columns(df: DataFrame) -> DataFrame:
+    """Among columns with equal names keep the leftmost."""
+    seen: set[str] = set()
+    keep = []
+    for i, c in enumerate(df.columns):
+        if c not in seen:
+            seen.add(c)
+            keep.append(i)
+    return _by_position(df, keep)
+
+
+def require_columns(df: DataFrame, required: list[str]) -> DataFrame:
+    """Return ``df`` unchanged, or raise naming the required columns it lacks."""
+    missing = [c for c in required if c not in df.columns]
+    if missing:
+        raise MissingColumnsError(missing)
+    return df
+
+
+def add_optional_columns(df: DataFrame, optional: dict[str, str] | None = None) -> DataFrame:
+    """Add absent optional columns as typed nulls (ERP defaults: value as double, texts)."""
+    optional = optional or {c: ("double" if c == "valor_dif" else "string") for c in ERP_OPTIONAL}
+    return df.withColumns({c: F.lit(None).cast(t) for c, t in optional.items() if c not in df.columns})
+
+
+def canonical_columns(df: DataFrame, drop_empty: bool = True) -> DataFrame:
+    """Raw headers to project names: drop unnamed (and empty) columns, slug, alias, leftmost."""
+    out = drop_unnamed_columns(df)
+    if drop_empty:
+        out = drop_empty_columns(out)
+    out = normalize_column_names(out)
+    out = rename_known_columns(out)
+    out = dedupe_columns(out)
+    return _by_position(out, [i for i, c in enumerate(out.columns) if c != ""])

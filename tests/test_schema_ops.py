@@ -1,0 +1,38 @@
+"""Table-level header operators on a small table built here."""
+
+import pytest
+
+from stocktake.operators import schema
+
+
+def _table(spark):
+    # Made-up count rows with messy headers: repeated names, a blank and an empty column.
+    cols = ["Almox ", "Item", "Descrição", "Qtd. WMS", "Unnamed: 4", "Observação", "Descricao", "Data  contagem"]
+    rows = [
+        ("12", "10", "PARAFUSO ", "1,5", "x", None, "OTHER", "06/11/2024 21:31:39"),
+        ("98", "20", None, "2", None, None, "ONLY", "07/11/2024"),
+    ]
+    from pyspark.sql import types as T
+
+    return spark.createDataFrame(rows, T.StructType([T.StructField(c, T.StringType()) for c in cols]))
+
+
+def test_canonical_columns(spark):
+    out = schema.canonical_columns(_table(spark))
+    assert out.columns == ["almox", "item_id", "descricao", "qtd_wms", "data_contagem"]
+    assert [r.descricao for r in out.orderBy("almox").collect()] == ["PARAFUSO ", None]
+
+
+def test_steps(spark):
+    df = _table(spark)
+    assert "Unnamed: 4" not in schema.drop_unnamed_columns(df).columns
+    assert "Observação" not in schema.drop_empty_columns(df).columns
+    names = schema.normalize_column_names(df).columns
+    assert names[:3] == ["almox", "item", "descricao"] and names.count("descricao") == 2
+    assert schema.dedupe_columns(schema.normalize_column_names(df)).columns.count("descricao") == 1
+    with pytest.raises(schema.MissingColumnsError) as err:
+        schema.require_columns(schema.canonical_columns(df), ["qtd_erp", "qtd_wms", "qtd_dif"])
+    assert err.value.missing == ["qtd_erp", "qtd_dif"]
+    added = schema.add_optional_columns(schema.canonical_columns(df))
+    assert {"valor_dif", "status", "motivo"} <= set(added.columns)
+    assert dict(added.dtypes)["valor_dif"] == "double"
