@@ -323,9 +323,18 @@ def consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidate_frames(*_landing(spark, data_dir))
 
 
-def consolidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard count table: every usable count file, typed, last 12 months of data."""
-    raw = consolidate_frames(*_landing(spark, data_dir))
+def consolidate_counts(spark: SparkSession, data_dir: str, on_error: str = "skip") -> DataFrame:
+    """The dashboard count table: every usable count file, typed, last 12 months of data.
+
+    Workbooks without a header are left out (``on_error='skip'``, see
+    :func:`header_failures`) or make the job fail before any row is read (``'fail'``).
+    """
+    files, lines, cells = _landing(spark, data_dir)
+    if on_error == "fail":
+        bad = [r.file_id for r in header_failures(workbook_grid(files, cells)).limit(20).collect()]
+        if bad:
+            raise ValueError("workbooks without a header: " + ", ".join(bad))
+    raw = consolidate_frames(files, lines, cells)
     return cleaning.clean_counts(raw, key=("source_file", "source_row"))
 
 

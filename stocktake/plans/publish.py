@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stocktake.operators import sinks
+from stocktake.operators import cleaning, sinks
 from stocktake.plans import counts, erp
 from stocktake.plans.params import RERUN_TS, RUN_DAY, RUN_TS
 from stocktake.sources.history import HISTORY_SCHEMA, read_history
@@ -199,3 +199,45 @@ def reconcile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         RUN_TS,
     )
     return sinks.read_table_root(spark, root, RECONCILED_SCHEMA)
+
+
+class UnreadableFilesError(RuntimeError):
+    """Raised by a run with ``on_error='fail'`` when some file cannot be ingested."""
+
+
+@dataclass
+class CountRun:
+    csv_snapshot: str
+    table_snapshot: str
+    quarantined: DataFrame  # workbooks set aside: file_id, status, error
+    audit: DataFrame  # one row of the count-cleaning funnel
+
+
+def run_consolidate_counts(
+    files: DataFrame,
+    lines: DataFrame,
+    cells: DataFrame,
+    csv_root: str,
+    table_root: str,
+    run_ts: dt.datetime,
+    on_error: str = "skip",
+) -> CountRun:
+    """The count run: consolidate every usable count file, clean it, write CSV and publish.
+
+    Workbooks whose header is not found are set aside and named (``on_error='skip'``) or
+    stop the run before anything is written (``'fail'``). The cleaned table is written
+    as a CSV snapshot and published with its run time; an empty result replaces nothing.
+    """
+    if on_error not in ("skip", "fail"):
+        raise ValueError("on_error must be 'skip' or 'fail'")
+    quarantined = counts.header_failures(counts.workbook_grid(files, cells))
+    if on_error == "fail":
+        bad = [r.file_id for r in quarantined.limit(20).collect()]
+        if bad:
+            raise UnreadableFilesError("workbooks without a header: " + ", ".join(bad))
+    raw = counts.consolidate_frames(files, lines, cells)
+    table = cleaning.clean_counts(raw, key=("source_file", "source_row"))
+    csv_snap = sinks.write_csv(table, csv_root)
+    typed_back = sinks.read_csv_table(files.sparkSession, csv_root, CONSOLIDATED_SCHEMA)
+    table_snap = sinks.publish_table(typed_back, table_root, run_ts)
+    return CountRun(csv_snap, table_snap, quarantined, cleaning.audit_funnel(raw))

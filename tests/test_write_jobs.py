@@ -242,3 +242,22 @@ def test_history_csv_missing_is_empty_and_garbage_fails(spark):
         fh.write("dt_inventario,id\nnot-a-date,1\n")
     with pytest.raises(Exception):
         read_history_csv(spark, bad).collect()
+
+
+def test_count_run_writes_csv_and_table_and_names_skipped(spark, mid_dir):
+    files = spark.read.parquet(f"{mid_dir}/landing_files.parquet")
+    lines = spark.read.parquet(f"{mid_dir}/count_lines.parquet")
+    cells = spark.read.parquet(f"{mid_dir}/sheet_cells.parquet")
+    csv_root, table_root = tempfile.mkdtemp(prefix="csv-"), tempfile.mkdtemp(prefix="dash-")
+    run = publish.run_consolidate_counts(files, lines, cells, csv_root, table_root, RUN_TS)
+    want = counts.consolidate_counts(spark, mid_dir).count()
+    assert spark.read.parquet(current_snapshot(spark, table_root)).count() == want
+    assert sinks.read_csv_table(spark, csv_root, publish.CONSOLIDATED_SCHEMA).count() == want
+    skipped = {r.file_id for r in run.quarantined.collect()}
+    headers = {r.file_id: r.header_row for r in __import__("stocktake.plans.headers", fromlist=["x"]).detect_header(spark, mid_dir).collect()}
+    assert skipped == {f for f, h in headers.items() if h is None}
+    a = run.audit.first()
+    assert a.linhas_finais == want
+    if skipped:
+        with pytest.raises(publish.UnreadableFilesError):
+            publish.run_consolidate_counts(files, lines, cells, csv_root, table_root, RUN_TS, on_error="fail")
