@@ -12,6 +12,8 @@ from stocktake.operators.joins import MAX_BROADCAST_FILES, materialize
 def rank_by_time(df: DataFrame, ts_col: str) -> DataFrame:
     """Add ``rank`` = 1 + the number of rows with an earlier ``ts_col`` (null counts as latest).
 
+    Works for any orderable column; on a table of distinct values it numbers them in order.
+
     A global ``rank()`` window would run in a single task. Instead rows are counted per
     distinct time (map-side combined); the distinct times are range-partitioned into
     balanced, ordered slices and checkpointed once, so slice ids are fixed data; each

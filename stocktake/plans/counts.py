@@ -210,16 +210,26 @@ PROFILE_SAMPLE = 20
 def column_profile(spark: SparkSession, data_dir: str, sample: int = PROFILE_SAMPLE) -> DataFrame:
     """Per raw count column: non-null count, exact distinct count, first distinct values.
 
-    Values are grouped per column (map-side combined), then the ``sample`` values seen
-    first (by file, then line) are kept with a per-column row-number limit, which Spark
-    pre-limits on each task before the shuffle.
+    Each file gets its position in file-id order (a distributed rank over the distinct
+    ids), so a row's place in (file, line) order is one ``long`` and the first appearance
+    of each value is a hash-aggregated ``min``. Values are grouped per column (map-side
+    combined), then the ``sample`` values seen first are kept with a per-column
+    row-number limit, which Spark pre-limits on each task before the shuffle.
     """
     from pyspark.sql.window import Window
 
+    from stocktake.operators.reports import rank_by_time
+
     lines = _lines(spark, data_dir)
-    long = _stack(lines, ["file_id", "line_no"], COUNT_LINE_FIELDS).filter(F.col("raw_value").isNotNull())
+    file_order = rank_by_time(lines.select("file_id").distinct(), "file_id").select(
+        "file_id", F.col("rank").alias("file_rank")
+    )
+    placed = join_per_file(lines, file_order).withColumn(
+        "_pos", F.col("file_rank") * F.lit(1 << 32) + F.col("line_no")
+    )
+    long = _stack(placed, ["_pos"], COUNT_LINE_FIELDS).filter(F.col("raw_value").isNotNull())
     per_value = long.groupBy("column_name", "raw_value").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("file_id", "line_no")).alias("first_seen")
+        F.count(F.lit(1)).alias("n"), F.min("_pos").alias("first_seen")
     )
     totals = per_value.groupBy("column_name").agg(
         F.sum("n").alias("non_null"), F.count(F.lit(1)).alias("distinct")
