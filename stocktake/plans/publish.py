@@ -44,8 +44,8 @@ def run_refresh(
     valid, or the result would be empty, nothing is written.
 
     The batch and history counts of the merge audit are observed while the snapshot is
-    written (``observe`` on the union, before any shuffle); the deduplicated count takes
-    one more aggregate. Observations after the keep-latest shuffle would be counted again
+    written (``observe`` on the union, before any shuffle); the deduplicated count is a
+    distinct count of the keys. Observations after the keep-latest shuffle would be counted again
     by the sampling job of the range-partitioned write, so none is placed there. The run
     summary reads the written snapshot and the per-sheet table.
     """
@@ -73,7 +73,9 @@ def run_refresh(
     written = read_history(spark, history_root)
     final = written.count()
     u = union_obs.get
-    deduped = observed.deduped.count()
+    # One surviving row per key: counting distinct keys (nulls equal) shuffles only the
+    # key columns instead of re-running the keep-latest aggregate over whole rows.
+    deduped = r.union.select(*erp.HISTORY_KEY).distinct().count()
     audit = spark.createDataFrame(
         [(u["batch_rows"], history_obs.get["rows"], u["history_kept"], u["rows"] - deduped, deduped - final, final)],
         "batch_rows bigint, history_rows bigint, history_kept bigint, removed_dedup bigint, removed_window bigint, final_rows bigint",
