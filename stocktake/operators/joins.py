@@ -45,10 +45,14 @@ def join_per_file(
     per_file: DataFrame,
     on: str | list[str] = "file_id",
     how: str = "inner",
-    max_broadcast_rows: int = MAX_BROADCAST_FILES,
+    max_broadcast_rows: int | None = None,
     checkpoint: bool = True,
 ) -> DataFrame:
-    """Join a per-file table to row data, broadcasting it only when its size is proven small."""
+    """Join a per-file table to row data, broadcasting it only when its size is proven small.
+
+    ``max_broadcast_rows`` defaults to :data:`MAX_BROADCAST_FILES`.
+    """
+    bound = MAX_BROADCAST_FILES if max_broadcast_rows is None else max_broadcast_rows
     small = materialize(per_file, checkpoint)
-    side = F.broadcast(small) if getattr(small, _ROWS_ATTR) <= max_broadcast_rows else small
+    side = F.broadcast(small) if getattr(small, _ROWS_ATTR) <= bound else small
     return rows.join(side, on, how)

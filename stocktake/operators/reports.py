@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stocktake.operators.joins import MAX_BROADCAST_FILES, materialize
+from stocktake.operators import joins
+from stocktake.operators.joins import materialize
 
 
 def rank_by_time(df: DataFrame, ts_col: str) -> DataFrame:
@@ -39,7 +40,7 @@ def rank_by_time(df: DataFrame, ts_col: str) -> DataFrame:
         .withColumn("rank", (F.lit(1) + F.col("_offset") + F.coalesce(F.sum("_n").over(within), F.lit(0))).cast("bigint"))
         .select(F.col(ts_col).alias("_ts"), "rank")
     )
-    small = getattr(sliced, "_stocktake_rows") <= MAX_BROADCAST_FILES
+    small = getattr(sliced, "_stocktake_rows") <= joins.MAX_BROADCAST_FILES
     ranks = F.broadcast(ranks) if small else ranks
     return df.join(ranks, df[ts_col].eqNullSafe(ranks["_ts"])).drop("_ts")
 
