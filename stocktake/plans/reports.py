@@ -91,3 +91,39 @@ def count_divergence_by_counter(spark: SparkSession, data_dir: str) -> DataFrame
         F.count_if(F.col("qtd_dif") != 0).alias("divergent_lines"),
         F.count_if(F.lower(F.col("situacao")) == "desconsiderado").alias("discarded_lines"),
     )
+
+
+RECOUNT_KEY = ["almox", "endereco", "item", "lote"]
+
+
+def recount_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count lines that repeat the bin of the line just before them in the same file
+    (a recount), with the first and the final counted quantity.
+
+    Each line is paired with its predecessor by an equi-join on ``(file_id, line_no)``:
+    the shuffle hashes both columns, so even a file holding a large share of all rows is
+    spread over every task (a ``lag`` window partitioned by file would not be).
+    """
+    from stocktake.functions.numbers import parse_number_ptbr
+
+    lines = read_table(spark, data_dir, "count_lines").select("file_id", "line_no", *RECOUNT_KEY, "qtd_fisico")
+    previous = lines.select(
+        "file_id",
+        (F.col("line_no") + 1).alias("line_no"),
+        F.col("line_no").alias("previous_line_no"),
+        *[F.col(c).alias(f"_prev_{c}") for c in RECOUNT_KEY],
+        F.col("qtd_fisico").alias("_prev_qtd"),
+    )
+    same_bin = F.lit(True)
+    for c in RECOUNT_KEY:
+        same_bin = same_bin & F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
+    some_key = F.coalesce(*[F.col(c) for c in RECOUNT_KEY]).isNotNull()
+    pairs = lines.join(previous, ["file_id", "line_no"]).filter(same_bin & some_key)
+    return pairs.select(
+        "file_id",
+        "line_no",
+        "previous_line_no",
+        *RECOUNT_KEY,
+        parse_number_ptbr("_prev_qtd").alias("first_qtd_fisico"),
+        parse_number_ptbr("qtd_fisico").alias("final_qtd_fisico"),
+    )

@@ -134,3 +134,23 @@ def test_count_divergence_by_counter(spark, small_dir):
         (r.colaborador, r.data_contagem.date().replace(day=1)) for r in rows if (r.situacao or "").lower() == "desconsiderado"
     )
     assert all(got[k].discarded_lines == discarded.get(k, 0) for k in got)
+
+
+@pytest.mark.parametrize("data_dir", _dirs(), ids=os.path.basename)
+def test_recount_pairs_against_python(spark, data_dir):
+    from stocktake.plans import reports
+
+    rows = duckdb.sql(
+        f"SELECT file_id, line_no, almox, endereco, item, lote, qtd_fisico FROM '{data_dir}/count_lines.parquet'"
+    ).fetchall()
+    by_pos = {}
+    for r in rows:
+        by_pos.setdefault((r[0], r[1]), []).append(r)
+    want = []
+    for (fid, ln), here in by_pos.items():
+        for cur in here:
+            for prev in by_pos.get((fid, ln - 1), []):
+                if cur[2:6] == prev[2:6] and any(v is not None for v in cur[2:6]):
+                    want.append((fid, ln, ln - 1, *cur[2:6], brute.ptbr(prev[6]), brute.ptbr(cur[6])))
+    got = rows_of_spark(reports.recount_pairs(spark, data_dir))
+    assert_same_rows(got, want)
