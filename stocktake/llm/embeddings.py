@@ -2,10 +2,10 @@
 
 Vectors of length 1 are linked when their cosine reaches a threshold, that is when their
 distance is small enough. They are dealt out in blocks, and each block gets a cover tree:
-nested levels of centres whose radii halve. Two trees are searched together from the top. A
-pair of nodes is dropped when even the nearest of their vectors must be too far apart, and
-taken whole when even the farthest must be close; the rest go down to their children. So all
-links are found, and none is given that isn't there.
+nested levels of centres whose radii halve. Two trees are searched together from the top: a
+pair of nodes is dropped when their covering radii show that even the nearest of their vectors
+are too far apart, and else goes down to their children. So all links are found, and none is
+given that isn't there.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def _grow(block: pd.DataFrame) -> pd.DataFrame:
 
 
 class _Tree:
-    """A block's levels: for each node its centre, its covering radius, its size and its children."""
+    """A block's levels: nodes by centre, their covering radius, all children, and where each node's begin."""
 
     def __init__(self, block: pd.DataFrame) -> None:
         block = block.sort_values("place")
@@ -83,7 +83,7 @@ class _Tree:
             below = np.unique(levels[min(depth + 1, len(levels) - 1)])
             children = np.searchsorted(nodes, centre[below])
             down = np.argsort(children, kind="stable")
-            self.levels.append((nodes, radius, order, np.append(first, len(order)), down, np.searchsorted(children[down], np.arange(len(nodes) + 1))))
+            self.levels.append((nodes, radius, down, np.searchsorted(children[down], np.arange(len(nodes) + 1))))
 
 
 def _crossed(first: np.ndarray, second: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,34 +94,38 @@ def _crossed(first: np.ndarray, second: np.ndarray, a: np.ndarray, b: np.ndarray
     return first[a][pair] + k // n[pair], second[b][pair] + k % n[pair]
 
 
-def _search(s: _Tree, t: _Tree, reach: float, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """Pairs of places in two trees that are linked, in parts; or pairs of node ranges taken whole."""
-    top = len(t.levels[0][0])
-    step = max(1, _CHUNK // top)
-    for low in range(0, len(s.levels[0][0]), step):
-        rows = np.arange(low, min(low + step, len(s.levels[0][0])))
-        work = [(0, np.repeat(rows, top), np.tile(np.arange(top), len(rows)), s.x[s.levels[0][0][rows]] @ t.x[t.levels[0][0]].T)]
-        while work:
-            depth, a, b, near = work.pop()
-            u, v = s.levels[depth], t.levels[depth]
-            if near is None:
-                near = np.einsum("ij,ij->i", s.x[u[0][a]], t.x[v[0][b]])
-            near = near.ravel()
-            if depth == len(s.levels) - 1:
-                yield a[near >= cosine], b[near >= cosine]
-                continue
-            # a small allowance for rounding; what is left in doubt is settled below
-            open_ = np.sqrt(np.maximum(0, 2 - 2 * near)) <= u[1][a] + v[1][b] + reach + 1e-9
-            a, b = a[open_], b[open_]
-            sizes = np.cumsum((u[5][a + 1] - u[5][a]) * (v[5][b + 1] - v[5][b]))
-            cuts = np.searchsorted(sizes, np.arange(_CHUNK, sizes[-1] + _CHUNK, _CHUNK)) if len(a) else []
-            begin = 0
-            for cut in cuts:
-                end = min(len(a), int(cut) + 1)
-                if end > begin:
-                    i, j = _crossed(u[5], v[5], a[begin:end], b[begin:end])
-                    work.append((depth + 1, u[4][i], v[4][j], None))
-                begin = end
+def _search(s: _Tree, t: _Tree, reach: float, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of places in two trees that are linked, in parts."""
+    leaves = len(s.levels) - 1
+    reach += 1e-9  # for rounding; leaves are compared exactly
+    tops, others = s.levels[0], t.levels[0]
+    step = max(1, 8 * _CHUNK // len(others[0]))
+    work = []
+    for low in range(0, len(tops[0]), step):
+        rows = slice(low, low + step)
+        far = tops[1][rows, None] + (others[1] + reach)
+        a, b = np.nonzero(s.x[tops[0][rows]] @ t.x[others[0]].T >= 1 - far * far / 2)
+        work.append((0, a + low, b))
+    while work:
+        depth, a, b = work.pop()
+        if not len(a):
+            continue
+        u, v = s.levels[depth], t.levels[depth]
+        sizes = np.cumsum((u[3][a + 1] - u[3][a]) * (v[3][b + 1] - v[3][b]))
+        if sizes[-1] > _CHUNK and len(a) > 1:
+            half = len(a) // 2
+            work += [(depth, a[:half], b[:half]), (depth, a[half:], b[half:])]
+            continue
+        i, j = _crossed(u[3], v[3], a, b)
+        a, b = u[2][i], v[2][j]
+        u, v = s.levels[depth + 1], t.levels[depth + 1]
+        near = np.einsum("ij,ij->i", s.x[u[0][a]], t.x[v[0][b]])
+        if depth + 1 == leaves:
+            yield a[near >= cosine], b[near >= cosine]
+        else:
+            far = u[1][a] + v[1][b] + reach
+            open_ = near >= 1 - far * far / 2
+            work.append((depth + 1, a[open_], b[open_]))
 
 
 def _least(parents: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:

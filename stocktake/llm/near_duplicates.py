@@ -28,6 +28,10 @@ from stocktake.llm.words import Words, mixed, ngrams, slices, split_words
 
 _SLOTS = 1 << 20
 _COUNTED_BYTES = 32 << 20
+#: Smallest hashes of a set that estimate its similarity to another one. Pairs of which the
+#: union sketch has so small a share in common cannot be similar: at a true similarity of 0.8
+#: the odds are below one in a million.
+_ESTIMATED, _UNLIKELY = 24, 0.35
 
 
 def _shingles(words: Words, rows: int, size: int) -> Iterator[np.ndarray]:
@@ -54,6 +58,10 @@ def _identity(shingles: np.ndarray) -> bytes:
     return np.array([shingles.sum(), mixed(shingles).sum()], np.uint64).tobytes()
 
 
+def _lists(values: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, values)]), pa.int32()), np.concatenate(values))
+
+
 def _common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """How common shingles are: for each of a fixed number of hash slots, the binary logarithm of its largest count."""
 
@@ -86,17 +94,17 @@ def _sketcher(classes, size: int, percent: int) -> Callable:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column("text")):
-                rows, same, counts, kept = len(part.offsets) - 1, [], [], []
+                rows, same, counts, kept, lowest = len(part.offsets) - 1, [], [], [], []
                 for s in _shingles(split_words(part, fold_case=True), rows, size):
                     k = len(s) - (percent * len(s) + 99) // 100 + 1 if len(s) else 0
                     order = (classes.value[s & np.uint64(_SLOTS - 1)] << np.uint64(58)) | (s >> np.uint64(6))
                     same.append(_identity(s))
                     counts.append(len(s))
                     kept.append(np.sort(order)[:k].view(np.int64))
-                lengths = np.cumsum([0, *map(len, kept)])
+                    lowest.append((s[:_ESTIMATED] >> np.uint64(1)).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(part.first, rows), batch.column("text_key").slice(part.first, rows), pa.array(same, pa.binary()), pa.array(counts, pa.int64()), pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), np.concatenate(kept))],
-                    ["doc_id", "text_key", "same", "n", "kept"],
+                    [batch.column("doc_id").slice(part.first, rows), batch.column("text_key").slice(part.first, rows), pa.array(same, pa.binary()), pa.array(counts, pa.int64()), _lists(kept), _lists(lowest)],
+                    ["doc_id", "text_key", "same", "n", "kept", "lowest"],
                 )
 
     return sketch
@@ -107,10 +115,7 @@ def _full_sets(size: int) -> Callable:
         for batch in batches:
             for part in slices(batch.column("text")):
                 found = list(_shingles(split_words(part, fold_case=True), len(part.offsets) - 1, size))
-                lengths = np.cumsum([0, *map(len, found)])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(map(_identity, found), pa.binary()), pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), np.concatenate(found).view(np.int64))], ["same", "shingles"]
-                )
+                yield pa.RecordBatch.from_arrays([pa.array(map(_identity, found), pa.binary()), _lists([f.view(np.int64) for f in found])], ["same", "shingles"])
 
     return sets
 
@@ -126,7 +131,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("text_key"))
     scratch = Scratch(docs, "near-duplicates")
     classes = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, shingle_words))
-    rows = scratch.keep(docs.mapInArrow(_sketcher(classes, shingle_words, percent), "doc_id long, text_key string, same binary, n long, kept array<long>"))
+    rows = scratch.keep(docs.mapInArrow(_sketcher(classes, shingle_words, percent), "doc_id long, text_key string, same binary, n long, kept array<long>, lowest array<long>"))
     distinct = scratch.keep(rows.where("n > 0").dropDuplicates(["same"]).withColumn("id", F.monotonically_increasing_id()))
 
     # the lists: documents behind each retained value that several have
@@ -135,16 +140,21 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared = entries.groupBy("value").agg(F.count("*").alias("members")).where("members > 1").select("value")
     lists = scratch.keep(entries.join(shared, "value").selectExpr("value", "id", "place >> 31 as n", f"place & {(1 << 31) - 1} as pos"))
 
-    needed = lists.select("id").distinct().join(distinct.select("id", "doc_id", "same"), "id")
-    sets = docs.join(needed.select("doc_id").distinct(), "doc_id", "left_semi").select("text").mapInArrow(_full_sets(shingle_words), "same binary, shingles array<long>")
-    sets = scratch.keep(sets.join(needed.select("id", "same"), "same").select("id", "shingles").dropDuplicates(["id"]))
-
     def possible(x: str, y: str) -> str:
         """Whether two members can be similar if they share nothing before their places in this list."""
         return f"(100 + {percent}) * (1 + least({x}.n - {x}.pos, {y}.n - {y}.pos) - 1) >= {percent} * ({x}.n + {y}.n)"
 
     def links(pairs: DataFrame) -> DataFrame:
-        both = pairs.distinct().join(sets.selectExpr("id as a", "shingles as x"), "a").join(sets.selectExpr("id as b", "shingles as y"), "b")
+        """The pairs that are similar: first by the union of two sketches, then by the full sets."""
+        lowest = distinct.select("id", "lowest")
+        likely = pairs.distinct().join(lowest.toDF("a", "x"), "a").join(lowest.toDF("b", "y"), "b")
+        likely = likely.withColumn("union", F.slice(F.array_sort(F.array_union("x", "y")), 1, _ESTIMATED))
+        common = F.size(F.array_intersect("union", F.array_intersect("x", "y")))
+        likely = scratch.keep(likely.where(common >= _UNLIKELY * F.size("union")).select("a", "b"))
+        needed = scratch.keep(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(distinct, "id").select("id", "doc_id", "same"))
+        sets = docs.join(needed.select("doc_id").distinct(), "doc_id", "left_semi").select("text").mapInArrow(_full_sets(shingle_words), "same binary, shingles array<long>")
+        sets = scratch.keep(sets.join(needed.select("id", "same"), "same").select("id", "shingles").dropDuplicates(["id"]))
+        both = likely.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
         both = both.select("a", "b", F.size("x").alias("m"), F.size("y").alias("n"), F.size(F.array_intersect("x", "y")).alias("common"))
         return scratch.keep(both.where(f"100 * common >= {percent} * (m + n - common)").select("a", "b"))
 
