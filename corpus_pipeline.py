@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.llm.bpe import bpe_codec
+from stocktake.llm.bpe import add_tokens
 from stocktake.llm.language import fit_dictionaries, language_classifier
 from stocktake.llm.mixing import mix_sources, tempered_weights
 from stocktake.llm.near_duplicates import near_duplicates
@@ -45,9 +45,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, little-endian unsigned 32-bit, and the text that they decode to."""
-    encode, decode = bpe_codec(spark, "word_bpe_49k.json")
-    tokens = docs.select("doc_id", "lang", "source", encode("text").alias("ids"))
-    return tokens.withColumns({"n_tokens": (F.length("ids") / 4).cast("long"), "decoded": decode("ids")})
+    tokens = add_tokens(docs.select("doc_id", "lang", "source", "text"), "word_bpe_49k.json")
+    return tokens.withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
 
 
 STAGES = [

@@ -17,14 +17,16 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+
+from stocktake.llm.words import slices
 
 END = "</w>"
 _NEVER = 1 << 60
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 400_000
 _REMEMBERED_ARCS = 1_000_000
 
 
@@ -171,26 +173,26 @@ def _automaton(definition: str) -> TokenAutomaton:
     return TokenAutomaton(definition)
 
 
-def bpe_codec(spark: SparkSession, name: str, folder: str | None = None) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
-    """Functions of a column that encode texts and decode token ids, for the tokenizer file ``name``.
+def add_tokens(docs: DataFrame, name: str, folder: str | None = None, text: str = "text") -> DataFrame:
+    """The other columns of each row with its token ``ids`` and the text ``decoded`` from them.
 
-    The file is a word-end BPE definition (JSON) in ``folder``, by default the one that
-    TOKENIZER_DIR names; only the driver reads it. Encoding gives a binary of little-endian
-    unsigned 32-bit ids for the whole text, empty for a null or blank one.
+    ``name`` is a word-end BPE definition (JSON) in ``folder``, by default the one that
+    TOKENIZER_DIR names; only the driver reads it. ``ids`` holds little-endian unsigned 32-bit
+    integers for the whole text, none for a null or blank one. Columns that are called ``ids``
+    or ``decoded`` are replaced, repeated rows stay, and an empty table gives no rows.
     """
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(file.read())
-
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        automaton = _automaton(definition.value)
-        for texts in batches:
-            yield pd.Series([automaton.encode(t) for t in texts], dtype=object)
+        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    others = [c for c in docs.columns if c not in (text, "ids", "decoded")]
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(definition.value)
-        for ids in batches:
-            yield pd.Series([automaton.decode(x) for x in ids], dtype=object)
-
-    return encode, decode
+        for batch in batches:
+            for part in slices(batch.column(len(others))):
+                rows = batch.slice(part.first, len(part.offsets) - 1)
+                ids = [automaton.encode(t.as_py()) for t in rows.column(len(others))]
+                columns = [*rows.columns[:-1], pa.array(ids, pa.binary()), pa.array(map(automaton.decode, ids), pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, [*others, "ids", "decoded"])
+
+    rows = docs.select(*others, text)
+    return rows.mapInArrow(encode, StructType([*rows.schema.fields[:-1], StructField("ids", BinaryType()), StructField("decoded", StringType())]))

@@ -76,18 +76,17 @@ def _counter(vocabulary) -> Callable:
 def _losses(vocabulary: np.ndarray, counts: np.ndarray, part: Slice) -> tuple[np.ndarray, list[np.ndarray]]:
     """The row of each word, and its loss after the word before it by the wanted and by all texts.
 
-    Counts are smoothed by a prior: single words for pairs, and the corpus for wanted texts.
+    Pairs are smoothed by single words, and the wanted texts' words by those of the corpus.
     """
     row, number, pair, first = _numbered(vocabulary, part)
     words = len(vocabulary) + 1
     out: list[np.ndarray] = []
-    single, double = np.full(len(number), 1 / words), None
+    single = np.full(len(number), 1 / words)
     for own in (counts[1], counts[0]):
         single = (own[number] + _SMOOTHING * single) / (own[:words].sum(dtype=np.float64) + _SMOOTHING)
         before, both = own[number[first]], own[words + pair]
-        double = (both + _SMOOTHING * (single[first + 1] if double is None else double)) / (np.maximum(before, both) + _SMOOTHING)
         chance = single.copy()
-        chance[first + 1] = double
+        chance[first + 1] = (both + _SMOOTHING * single[first + 1]) / (np.maximum(before, both) + _SMOOTHING)
         out.append(-np.log(chance))
     return row, out[::-1]
 

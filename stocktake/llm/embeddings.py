@@ -97,14 +97,15 @@ def _crossed(first: np.ndarray, second: np.ndarray, a: np.ndarray, b: np.ndarray
 def _search(s: _Tree, t: _Tree, reach: float, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of places in two trees that are linked, in parts."""
     leaves = len(s.levels) - 1
-    reach += 1e-9  # for rounding; leaves are compared exactly
+    reach += 1e-4  # for the rounding of single precision; leaves are compared in double
     tops, others = s.levels[0], t.levels[0]
     step = max(1, 8 * _CHUNK // len(others[0]))
     work = []
-    for low in range(0, len(tops[0]), step):
-        rows = slice(low, low + step)
-        far = tops[1][rows, None] + (others[1] + reach)
-        a, b = np.nonzero(s.x[tops[0][rows]] @ t.x[others[0]].T >= 1 - far * far / 2)
+    x, y = s.x[tops[0]].astype(np.float32), t.x[others[0]].astype(np.float32)
+    for low in range(0, len(x), step):
+        far = (tops[1][low : low + step, None] + (others[1] + reach)).astype(np.float32)
+        np.multiply(far, far, out=far)
+        a, b = np.nonzero(x[low : low + step] @ y.T + far / 2 >= 1 - 1e-5)
         work.append((0, a + low, b))
     while work:
         depth, a, b = work.pop()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.llm import language
-from stocktake.llm.bpe import bpe_codec
+from stocktake.llm.bpe import add_tokens
 from stocktake.llm.domain_scores import score_likeness
 from stocktake.llm.embeddings import near_embeddings
 from stocktake.llm.mixing import mix_sources, tempered_weights
@@ -47,13 +47,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text decoded from them."""
-    encode, decode = bpe_codec(spark, tokenizer)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", encode("text").alias("ids"))
+    docs = add_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
     return docs.select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode("ids").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
