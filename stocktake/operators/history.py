@@ -53,18 +53,17 @@ def dedupe_keep_latest(
 ) -> DataFrame:
     """One row per key (nulls equal): the greatest ``ts_col``, null ranking highest.
 
-    Implemented as ``groupBy(keys).agg(max_by(row, order))`` rather than a window: the
-    aggregate combines map-side, so a hot key sends one candidate per task to the shuffle
-    instead of all its rows. The row's own values (greatest first, null lowest) are the
+    Implemented as the largest struct of each group rather than a window: the aggregate
+    combines map-side, so a hot key sends one candidate per task to the shuffle instead of
+    all its rows. The keys come from the grouping, so a filter on them reaches the scan. The row's own values (greatest first, null lowest) are the
     last tie-break, so the choice between distinct tied rows is deterministic and does
     not depend on partitioning; equal rows collapse to one.
     """
     cols = df.columns
-    used = {ts_col, *(tie_cols or [])}
-    rest = [F.col(c) for c in cols if c not in used]
-    order = F.struct(*latest_order(ts_col, tie_cols), *rest)
-    best = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_best"))
-    return best.select(*[F.col(f"_best.{c}").alias(c) for c in cols])
+    no_time, *order = latest_order(ts_col, tie_cols)
+    rest = [F.col(c) for c in cols if c not in {ts_col, *(tie_cols or []), *keys}]
+    best = df.groupBy(*keys).agg(F.max(F.struct(no_time.alias("_no_time"), *order, *rest)).alias("_best"))
+    return best.select(*[F.col(c if c in keys else f"_best.{c}").alias(c) for c in cols])
 
 
 def with_tie_break_columns(df: DataFrame) -> DataFrame:

@@ -1,58 +1,36 @@
 """Joining small per-file tables to per-row data without skew.
 
-Per-file tables (headers, column positions, file-name lineage) hold one row per file,
-so their size is bounded by the number of files, not rows. Before a join they are
-materialised once with a reliable ``checkpoint`` into the shared checkpoint folder: the
-upstream work (header search, slug UDF) runs once, lineage is cut, an executor loss
-re-reads the files instead of recomputing, and the exact row count is known. They are
-broadcast only when that count is within the bound; beyond it the join shuffles on the
-file id and AQE's skew-join handling splits a hot file (one file may hold a third of all
-rows) across tasks.
+Per-file tables (headers, column positions, file-name lineage) hold one row per file. Before
+a join they are written once to the shared folder: the work behind them runs once, a lost
+executor costs only a read, and Spark knows their size in bytes. It then broadcasts them if
+they are below the session's threshold, and else shuffles on the file id, where its skew
+handling splits a hot file over tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stocktake.sources.workspace import shared_dir
+from stocktake.sources.workspace import new_run_dir
 
-# Per-file rows (a header array and a few small fields each) that may be broadcast.
-MAX_BROADCAST_FILES = 200_000
+_STORED = "_stocktake_stored"
 
-_ROWS_ATTR = "_stocktake_rows"
 
-
-def materialize(df: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Checkpoint a small derived table once and remember its exact row count.
-
-    ``checkpoint=False`` only counts: for tables that are a filter of the file listing,
-    recomputing is as cheap as reading a checkpoint.
-    """
-    if getattr(df, _ROWS_ATTR, None) is not None:
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small derived table once and read it back from then on."""
+    if getattr(df, _STORED, False):
         return df
-    if checkpoint:
-        shared_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
-    setattr(df, _ROWS_ATTR, df.count())
-    return df
-
-
+    path = new_run_dir(df.sparkSession, "per-file")
+    df.write.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    setattr(stored, _STORED, True)
+    return stored
 
 
-def join_per_file(
-    rows: DataFrame,
-    per_file: DataFrame,
-    on: str | list[str] = "file_id",
-    how: str = "inner",
-    max_broadcast_rows: int | None = None,
-    checkpoint: bool = True,
-) -> DataFrame:
-    """Join a per-file table to row data, broadcasting it only when its size is proven small.
+def join_per_file(rows: DataFrame, per_file: DataFrame, on: str | list[str] = "file_id", how: str = "inner", checkpoint: bool = True) -> DataFrame:
+    """Join a per-file table to row data.
 
-    ``max_broadcast_rows`` defaults to :data:`MAX_BROADCAST_FILES`.
+    ``checkpoint=False`` joins it as it is: for a filter of the file listing, recomputing is as
+    cheap as reading a stored copy.
     """
-    bound = MAX_BROADCAST_FILES if max_broadcast_rows is None else max_broadcast_rows
-    small = materialize(per_file, checkpoint)
-    side = F.broadcast(small) if getattr(small, _ROWS_ATTR) <= bound else small
-    return rows.join(side, on, how)
+    return rows.join(materialize(per_file) if checkpoint else per_file, on, how)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stocktake.operators import joins
 from stocktake.operators.joins import materialize
 
 
@@ -40,8 +39,6 @@ def rank_by_time(df: DataFrame, ts_col: str) -> DataFrame:
         .withColumn("rank", (F.lit(1) + F.col("_offset") + F.coalesce(F.sum("_n").over(within), F.lit(0))).cast("bigint"))
         .select(F.col(ts_col).alias("_ts"), "rank")
     )
-    small = getattr(sliced, "_stocktake_rows") <= joins.MAX_BROADCAST_FILES
-    ranks = F.broadcast(ranks) if small else ranks
     return df.join(ranks, df[ts_col].eqNullSafe(ranks["_ts"])).drop("_ts")
 
 
@@ -65,10 +62,10 @@ def top_divergent_items(df: DataFrame, k: int = 10) -> DataFrame:
     """Per store, the ``k`` items with the largest total absolute difference.
 
     Totals are aggregated per (store, item) first, so the ranking window only sees one
-    row per item; Spark keeps at most ``k`` rows per store on each task before shuffling.
+    row per item. They are rounded, as the last digits of a sum depend on its order. Spark keeps at most ``k`` rows per store on each task before shuffling.
     """
     totals = df.groupBy("loja", "item_id").agg(
-        F.sum("dif_abs").alias("total"), F.count(F.lit(1)).alias("lines")
+        F.round(F.sum("dif_abs"), 6).alias("total"), F.count(F.lit(1)).alias("lines")
     )
     w = Window.partitionBy("loja").orderBy(F.col("total").desc(), F.col("item_id").asc_nulls_last())
     ranked = totals.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

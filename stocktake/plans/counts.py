@@ -19,6 +19,7 @@ from stocktake.operators import cleaning, grid
 from stocktake.operators.joins import join_per_file, materialize
 from stocktake.operators.reconcile import differs_at_cents
 from stocktake.sources import manifest
+from stocktake.sources.workspace import new_run_dir
 from stocktake.sources.tables import (
     COUNT_LINE_FIELDS,
     COUNT_LINES,
@@ -183,9 +184,14 @@ def count_difference_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guard_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count of the cleaned count table and whether it may replace the outputs."""
-    clean = clean_inventory(spark, data_dir)
-    return clean.agg(F.count(F.lit(1)).alias("rows")).withColumn("written", F.col("rows") > 0)
+    """Row count of the cleaned count table, which may replace the outputs; without rows the job fails."""
+    return non_empty(clean_inventory(spark, data_dir))
+
+
+def non_empty(table: DataFrame) -> DataFrame:
+    """One row: the number of rows and that they may be written. Reading it fails if there are none."""
+    refused = F.raise_error(F.lit("refusing to replace the outputs with an empty result")).cast("boolean")
+    return table.agg(F.count(F.lit(1)).alias("rows")).withColumn("written", F.when(F.col("rows") > 0, F.lit(True)).otherwise(refused))
 
 
 def _stack(df: DataFrame, ids: list[str], cols: list[str]) -> DataFrame:
@@ -260,13 +266,14 @@ def column_profile_approx(spark: SparkSession, data_dir: str, lg_config_k: int =
 
     One pass, no shuffle of values: each task builds a DataSketches HLL per column and
     only the sketches are merged. At lgConfigK 14 the relative error is about 0.8%; small
-    cardinalities are counted exactly from the sketch's coupon list.
+    cardinalities are counted exactly from the sketch's coupon list. Sketches skip empty
+    texts, so each value gets a character in front.
     """
     lines = _lines(spark, data_dir)
     aggs = []
     for c in COUNT_LINE_FIELDS:
         aggs.append(F.count(c).alias(f"{c}__n"))
-        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).alias(f"{c}__d"))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), c), lg_config_k)).alias(f"{c}__d"))
     wide = lines.agg(*aggs)
     rows = F.array(
         *[
@@ -333,6 +340,19 @@ def consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidate_frames(*_landing(spark, data_dir))
 
 
+class UnreadableFilesError(RuntimeError):
+    """Raised by a run with ``on_error='fail'`` when some file cannot be ingested."""
+
+
+def refuse_failures(failures: DataFrame) -> None:
+    """Store the files that cannot be ingested as a table; stop and name it if there are any."""
+    path = new_run_dir(failures.sparkSession, "quarantine")
+    failures.write.parquet(path)
+    count = failures.sparkSession.read.schema(failures.schema).parquet(path).count()
+    if count:
+        raise UnreadableFilesError(f"{count} workbooks without a header, listed in {path}")
+
+
 def consolidate_counts(spark: SparkSession, data_dir: str, on_error: str = "skip") -> DataFrame:
     """The dashboard count table: every usable count file, typed, last 12 months of data.
 
@@ -341,9 +361,7 @@ def consolidate_counts(spark: SparkSession, data_dir: str, on_error: str = "skip
     """
     files, lines, cells = _landing(spark, data_dir)
     if on_error == "fail":
-        bad = [r.file_id for r in header_failures(workbook_grid(files, cells)).limit(20).collect()]
-        if bad:
-            raise ValueError("workbooks without a header: " + ", ".join(bad))
+        refuse_failures(header_failures(workbook_grid(files, cells)))
     raw = consolidate_frames(files, lines, cells)
     return cleaning.clean_counts(raw, key=("source_file", "source_row"))
 

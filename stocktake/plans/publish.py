@@ -203,10 +203,6 @@ def reconcile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_table_root(spark, root, RECONCILED_SCHEMA)
 
 
-class UnreadableFilesError(RuntimeError):
-    """Raised by a run with ``on_error='fail'`` when some file cannot be ingested."""
-
-
 @dataclass
 class CountRun:
     csv_snapshot: str
@@ -234,9 +230,7 @@ def run_consolidate_counts(
         raise ValueError("on_error must be 'skip' or 'fail'")
     quarantined = counts.header_failures(counts.workbook_grid(files, cells))
     if on_error == "fail":
-        bad = [r.file_id for r in quarantined.limit(20).collect()]
-        if bad:
-            raise UnreadableFilesError("workbooks without a header: " + ", ".join(bad))
+        counts.refuse_failures(quarantined)
     raw = counts.consolidate_frames(files, lines, cells)
     table = cleaning.clean_counts(raw, key=("source_file", "source_row"))
     csv_snap = sinks.write_csv(table, csv_root)

@@ -15,7 +15,10 @@ def order_by_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """History lines ranked by load time, oldest first, unknown last, delivered in rank order."""
     hist = read_table(spark, data_dir, INVENTORY_HISTORY)
     ranked = reports.rank_by_time(hist, "ingestion_ts")
-    return ranked.select("rank", "dt_inventario", "id", "item_id", "loja", "ingestion_ts", "qtd_wms").orderBy("rank")
+    return ranked.select("rank", "dt_inventario", "id", "item_id", "loja", "ingestion_ts", "qtd_wms").orderBy(
+        # lines of one load share a rank; the further columns spread them over sort tasks
+        "rank", "dt_inventario", "loja", "id", "item_id"
+    )
 
 
 def preview(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:

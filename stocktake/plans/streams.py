@@ -25,10 +25,9 @@ def stream_count_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_erp_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ERP sheet cells into the kept history and read the current history."""
     run = new_run_dir(spark, "erp-stream")
-    files = read_table(spark, data_dir, LANDING_FILES)
     query = start_erp_refresh(
         spark,
-        files,
+        lambda: read_table(spark, data_dir, LANDING_FILES),
         data_dir,
         f"{run}/history",
         read_table(spark, data_dir, INVENTORY_HISTORY),

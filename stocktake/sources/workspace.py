@@ -2,13 +2,12 @@
 
 Jobs that write (snapshots, CSV exports, converted grids, streaming sinks) place their
 output under the folder the cluster names in ``spark.checkpoint.dir``, so every executor
-sees it. Only when that setting is absent (a local session, a test) is a private
-temporary folder created and registered as the checkpoint folder.
+sees it. Only when that setting is absent is a new folder below ``/tmp`` of Hadoop's default
+file system registered instead, which on a cluster is the shared one.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,11 +16,12 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; set a local one only when it is unset."""
+    """The cluster's shared checkpoint folder; one on the default file system only when it is unset."""
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or spark.conf.get(_CHECKPOINT_KEY, None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="stocktake-")
+        fs, path = _fs(spark, f"/tmp/stocktake-{uuid.uuid4().hex[:12]}")
+        configured = fs.makeQualified(path).toString()
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
     return str(configured).rstrip("/")
@@ -115,7 +115,8 @@ def switch_snapshot(spark: SparkSession, root: str, snapshot_path: str) -> None:
     """Make a completely written snapshot current.
 
     The pointer is written under a hidden name and renamed to the next version number;
-    a rename never replaces an existing file, so two concurrent switches cannot both win.
+    where a rename is atomic and never replaces a file (HDFS, local disks), two concurrent
+    switches cannot both win. Object stores do not promise this: run one writer at a time there.
     """
     name = snapshot_path.rstrip("/").rsplit("/", 1)[-1]
     if not path_exists(spark, f"{root}/{name}/_SUCCESS"):

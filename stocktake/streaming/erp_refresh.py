@@ -1,26 +1,28 @@
 """Applying ERP sheets to the kept history as they arrive, one micro-batch at a time.
 
-Sheet cells stream in; each micro-batch is handled by ``foreachBatch`` as one history
-refresh over the sheets it carries (date replacement, keep-latest, window, metrics),
-written as a new snapshot and switched in. The checkpoint records finished batches, so
-a restart resumes after the last committed batch; re-running an interrupted batch only
-rewrites the same snapshot content.
+Sheet cells stream in and are kept in a store. A sheet may arrive in parts, and a date may
+have sheets of several stores, so each micro-batch rebuilds every date that it touches from
+all cells that have arrived for it, as one history refresh. The result is a new snapshot. A
+batch that runs again after a restart stores its cells twice; repeated cells count once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stocktake.functions.dates import filename_date_ddmmyy
 from stocktake.plans.publish import run_refresh
 from stocktake.sources.history import read_history
 
 
 def start_erp_refresh(
     spark: SparkSession,
-    files: DataFrame,
+    files: Callable[[], DataFrame],
     cells_dir: str,
     history_root: str,
     initial_history: DataFrame,
@@ -30,16 +32,27 @@ def start_erp_refresh(
     glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Stream the sheet-cell Parquet files matching ``glob`` in ``cells_dir`` into the history."""
+    """Stream the sheet-cell Parquet files matching ``glob`` in ``cells_dir`` into the history.
+
+    ``files`` gives the file listing; it is called for each batch, so sheets listed later are
+    found. The store of arrived cells lies beside ``checkpoint``.
+    """
     schema = spark.read.option("pathGlobFilter", glob).parquet(cells_dir).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
+    arrived = f"{checkpoint.rstrip('/')}-cells"
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         current = read_history(spark, history_root)
         previous = initial_history if current.isEmpty() else current
-        run_refresh(files, batch, previous, history_root, as_of, run_ts)
+        batch.write.mode("append").parquet(arrived)
+        cells = spark.read.schema(schema).parquet(arrived).dropDuplicates(["file_id", "row_no"])
+        dated = files().withColumn("_date", filename_date_ddmmyy(F.col("file_name"), as_of))
+        touched = dated.join(batch.select("file_id").distinct(), "file_id", "left_semi").select("_date").distinct()
+        sheets = dated.join(touched, "_date", "left_semi").drop("_date")
+        run_refresh(sheets, cells.join(sheets.select("file_id"), "file_id", "left_semi"), previous, history_root, as_of, run_ts)
 
     return (
         reader.parquet(cells_dir)

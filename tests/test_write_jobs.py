@@ -259,5 +259,5 @@ def test_count_run_writes_csv_and_table_and_names_skipped(spark, mid_dir):
     a = run.audit.first()
     assert a.linhas_finais == want
     if skipped:
-        with pytest.raises(publish.UnreadableFilesError):
+        with pytest.raises(counts.UnreadableFilesError):
             publish.run_consolidate_counts(files, lines, cells, csv_root, table_root, RUN_TS, on_error="fail")
