@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,8 +57,8 @@ def language_classifier(dictionaries: dict[str, bytes], min_margin: float = 0.00
     without a letter, or any text when there is no dictionary, is ``und`` with score 0.
     """
 
-    @F.pandas_udf(RESULT)
-    def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(RESULT)
+    def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names, coders = sorted(dictionaries), []
         for name in names:
             content = zstandard.ZstdCompressionDict(dictionaries[name], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -77,6 +77,7 @@ def language_classifier(dictionaries: dict[str, bytes], min_margin: float = 0.00
             return names[best], float(margin), bool(margin >= min_margin)
 
         for texts in batches:
-            yield pd.DataFrame([judge(t) for t in texts], columns=["lang", "score", "accepted"])
+            found = [judge(t.as_py()) for t in texts]
+            yield pa.array([dict(zip(("lang", "score", "accepted"), f)) for f in found], pa.struct({"lang": pa.string(), "score": pa.float64(), "accepted": pa.bool_()}))
 
     return classify

@@ -27,7 +27,8 @@ from stocktake.llm.storage import Scratch
 from stocktake.llm.words import Words, mixed, ngrams, slices, split_words
 
 _SLOTS = 1 << 20
-_COUNTED_BYTES = 32 << 20
+#: Shingles that a task counts at a time.
+_COUNTED = 4 << 20
 #: Smallest hashes of a set that estimate its similarity to another one. Pairs of which the
 #: union sketch has so small a share in common cannot be similar: at a true similarity of 0.8
 #: the odds are below one in a million.
@@ -66,20 +67,25 @@ def _common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """How common shingles are: for each of a fixed number of hash slots, the binary logarithm of its largest count."""
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        held, filled = np.empty(_COUNTED, np.uint64), 0
 
         def counts() -> pa.RecordBatch:
-            values, n = np.unique(np.concatenate(held), return_counts=True)
-            held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(values[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
+            found = held[:filled]
+            found.sort()
+            values, n = np.unique(found[1:][found[1:] == found[:-1]], return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n + 1)], ["shingle", "n"])
 
         for batch in batches:
             for part in slices(batch.column(0)):
-                held.append(ngrams(split_words(part, fold_case=True), size)[0])
-                if sum(map(len, held)) * 8 > _COUNTED_BYTES:
-                    yield counts()
-        if held:
-            yield counts()
+                rest = ngrams(split_words(part, fold_case=True), size)[0]
+                while len(rest):
+                    taken, rest = rest[: _COUNTED - filled], rest[_COUNTED - filled :]
+                    held[filled : filled + len(taken)] = taken
+                    filled += len(taken)
+                    if filled == _COUNTED:
+                        yield counts()
+                        filled = 0
+        yield counts()
 
     rows = (
         docs.select("text").mapInArrow(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
