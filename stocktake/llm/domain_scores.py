@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from stocktake.llm.words import Slice, mixed, slices, split_words
 
 _PAIRS = 1 << 21
+_MARKS = 1 << 26
 _SMOOTHING = 50.0
 _HELD_WORDS = 4 << 20
 
@@ -55,22 +56,44 @@ def _numbered(vocabulary: np.ndarray, part: Slice) -> tuple[np.ndarray, np.ndarr
     return words.row, number, (pair % np.uint64(_PAIRS)).astype(np.int64), first
 
 
-def _counter(vocabulary) -> Callable:
+def _counts(texts: DataFrame, vocabulary) -> np.ndarray:
+    """How often words and then slots of pairs occur in a table of texts."""
+    words = len(vocabulary.value) + 1
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Counts of words and then of pairs, in wanted texts and in all."""
-        words = len(vocabulary.value) + 1
-        counts = np.zeros((2, words + _PAIRS), np.int64)
+        counts = np.zeros(words + _PAIRS, np.int64)
         for batch in batches:
-            wanted = batch.column(0).to_numpy(zero_copy_only=False).astype(bool)
-            for part in slices(batch.column(1)):
-                row, number, pair, first = _numbered(vocabulary.value, part)
-                mark = wanted[part.first + row]
-                np.add.at(counts[0], np.concatenate([number[mark], words + pair[mark[first]]]), 1)
-                np.add.at(counts[1], np.concatenate([number, words + pair]), 1)
-        used = np.flatnonzero(counts[1])
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[0][used]), pa.array(counts[1][used])], ["slot", "wanted", "all"])
+            for part in slices(batch.column(0)):
+                _, number, pair, _ = _numbered(vocabulary.value, part)
+                np.add.at(counts, number, 1)
+                np.add.at(counts, words + pair, 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["slot", "n"])
+
+    table = texts.mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(words + _PAIRS, np.float32)
+    out[table["slot"].to_numpy()] = table["n"].to_numpy()
+    return out
+
+
+def _wanted_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose ``doc_id`` is wanted.
+
+    A join may have to move texts between executors. One bit for each hash of a wanted id
+    first rules out most others where they are; the join decides on the rest.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(_MARKS)).alias("bit")
+    marks = wanted.select(bit).groupBy(F.expr("cast(bit div 64 as int)").alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")).toArrow()
+    bits = np.zeros(_MARKS // 64, np.int64)
+    bits[marks["at"].to_numpy()] = marks["bits"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bit = batch.column(2).to_numpy()
+            yield batch.select([0, 1]).filter(pa.array(shared.value[bit >> 6] >> (bit & 63) & 1 == 1))
 
-    return count
+    return docs.select("doc_id", "text", bit).mapInArrow(likely, "doc_id long, text string").join(wanted, "doc_id", "left_semi").select("text")
 
 
 def _losses(vocabulary: np.ndarray, counts: np.ndarray, part: Slice) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -119,10 +142,6 @@ def score_likeness(docs: DataFrame, wanted: DataFrame, doc_id: str = "doc_id", t
         words = np.zeros(1, np.uint64)
     share = docs.sparkSession.sparkContext.broadcast
     vocabulary = share(words)
-    marked = docs.join(wanted.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(True).alias("wanted")).distinct(), "doc_id", "left")
-    table = marked.select(F.coalesce("wanted", F.lit(False)), "text").mapInArrow(_counter(vocabulary), "slot int, wanted long, all long")
-    table = table.groupBy("slot").agg(F.sum("wanted").alias("wanted"), F.sum("all").alias("all")).toArrow()
-    counts = np.zeros((2, len(words) + 1 + _PAIRS), np.float32)
-    for k, name in enumerate(("wanted", "all")):
-        counts[k][table["slot"].to_numpy()] = table[name].to_numpy()
+    wanted = wanted.select(F.col("doc_id").cast("long").alias("doc_id"))
+    counts = np.stack([_counts(_wanted_texts(docs, wanted), vocabulary), _counts(docs.select("text"), vocabulary)])
     return docs.mapInArrow(_scorer(vocabulary, share(counts)), schema).withColumn("score", F.when(F.col("n_words") > 0, F.col("corpus_loss") - F.col("wanted_loss")))
