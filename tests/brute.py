@@ -5,8 +5,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 import re
-
-from stocktake.functions.text import slugify_text
+import unicodedata
 
 FOLD = str.maketrans("çãáàâéêíóôú", "caaaaeeioou")
 DECIMAL = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
@@ -20,6 +19,11 @@ def fold(text):
     return text.strip().lower().translate(FOLD)
 
 
+def slugify_text(text):
+    plain = unicodedata.normalize("NFKD", text.strip().lower()).encode("ascii", "ignore").decode()
+    return "_".join(re.findall("[a-z0-9]+", plain))
+
+
 def ptbr(text):
     if text is None:
         return None
