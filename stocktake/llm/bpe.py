@@ -70,15 +70,13 @@ class TokenAutomaton:
         self.words = regex.compile(splits[0])
         self.marks = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
         self.symbols = _byte_symbols()
-        #: For each token, its parts at its left and right border and the merge that ends each part.
-        self.left = {i: [(i, _NEVER)] for i in vocab.values()}
-        self.right = {i: [(i, _NEVER)] for i in vocab.values()}
+        #: For each merged token, the two that it is made of; for each two, the place of their merge.
+        self.made_of: dict[int, tuple[int, int]] = {}
         self.rank: dict[tuple[int, int], int] = {}
         for order, (a, b) in enumerate(model["model"]["merges"]):
-            x, y, made = vocab[a], vocab[b], vocab[a + b]
-            self.rank[x, y] = order
-            self.left[made] = [(made, _NEVER)] + [(part, min(until, order)) for part, until in self.left[x]]
-            self.right[made] = [(made, _NEVER)] + [(part, min(until, order)) for part, until in self.right[y]]
+            pair = vocab[a], vocab[b]
+            self.rank[pair] = order
+            self.made_of[vocab[a + b]] = pair
         self._arcs: dict[int, bool] = {}
         self._known = _Remembered(self._encode_word)
         self._build_table(vocab)
@@ -111,13 +109,22 @@ class TokenAutomaton:
             node = self.shorter[node]
         return self.step[node].get(symbol, 0)
 
+    def _border(self, token: int, side: int) -> Iterator[tuple[int, int]]:
+        """A token's parts at its left (0) or right (1) border, each with the merge that ends it."""
+        until = _NEVER
+        yield token, until
+        while pair := self.made_of.get(token):
+            token, until = pair[side], min(until, self.rank[pair])
+            yield token, until
+
     def has_arc(self, state: int, token: int) -> bool:
         """Whether ``token`` may follow ``state``: no merge joins parts that meet at their border."""
+        right = list(self._border(token, 0))
         # of equal merges the one further left comes first
         return not any(
             (order := self.rank.get((x, y))) is not None and order < x_until and order <= y_until
-            for x, x_until in self.right[state]
-            for y, y_until in self.left[token]
+            for x, x_until in self._border(state, 1)
+            for y, y_until in right
         )
 
     def _encode_word(self, word: str) -> bytes:
