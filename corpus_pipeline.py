@@ -13,7 +13,7 @@ from stocktake.llm.bpe import add_tokens
 from stocktake.llm.language import fit_dictionaries, language_classifier
 from stocktake.llm.mixing import mix_sources, tempered_weights
 from stocktake.llm.near_duplicates import near_duplicates
-from stocktake.llm.personal_data import find_personal_data, mask
+from stocktake.llm.personal_data import mask_personal_data
 from stocktake.llm.storage import Scratch
 from stocktake.sources.tables import read_table
 
@@ -31,9 +31,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return docs.join(kept, same_row, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
-def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace e-mail addresses, IP addresses, card and phone numbers by their kind."""
-    found = find_personal_data(docs).select("row", mask(F.col("row.text"), F.col("spans")).alias("masked"))
+    found = mask_personal_data(docs)
     changed = {"text": F.col("masked"), "n_chars": F.length("masked")}
     return found.select(*(changed.get(f.name, F.col("row")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema))
 
@@ -52,7 +52,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 STAGES = [
     ("language", keep_known_languages),
     ("near_duplicates", drop_near_duplicates),
-    ("personal_data", mask_personal_data),
+    ("personal_data", hide_personal_data),
     ("mixing", mix_by_source),
     ("tokens", encode_tokens),
 ]

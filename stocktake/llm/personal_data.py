@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.llm.storage import Scratch
@@ -87,15 +87,28 @@ def _mentions(texts: pd.Series) -> pd.Series:
     return texts.map(of)
 
 
+def _spans(text: str | None, discovered: list | None) -> list[dict]:
+    out = [{"kind": k, "start": a, "end": b, "seed": True} for k, a, b in seed_spans(text)]
+    if discovered is not None and len(discovered):
+        out += [{"kind": x["kind"], "start": x["start"], "end": x["end"], "seed": False} for x in discovered]
+        out.sort(key=lambda x: (KINDS.index(x["kind"]), x["start"], x["end"]))
+    return out
+
+
 def _all_spans(texts: pd.Series, discovered: pd.Series) -> pd.Series:
-    def of(text: str | None, more: list | None) -> list[dict]:
-        out = [{"kind": k, "start": a, "end": b, "seed": True} for k, a, b in seed_spans(text)]
-        if more is not None and len(more):
-            out += [{"kind": x["kind"], "start": x["start"], "end": x["end"], "seed": False} for x in more]
-            out.sort(key=lambda x: (KINDS.index(x["kind"]), x["start"], x["end"]))
-        return out
+    return pd.Series([_spans(t, d) for t, d in zip(texts, discovered)], dtype=object)
 
-    return pd.Series([of(t, m) for t, m in zip(texts, discovered)], dtype=object)
+
+def _masked(texts: pd.Series, discovered: pd.Series) -> pd.Series:
+    def of(text: str | None, more: list | None) -> str | None:
+        out, at = [], 0
+        for x in sorted(_spans(text, more), key=lambda x: (x["start"], -x["end"])):
+            if x["start"] >= at:
+                out += [text[at : x["start"]], f"<{x['kind'].upper()}>"]
+            at = max(at, x["end"])
+        return "".join([*out, text[at:]]) if out else text
+
+    return pd.Series([of(t, d) for t, d in zip(texts, discovered)], dtype=object)
 
 
 def _discover(docs: DataFrame, text: str, rounds: int, min_seeds: int, min_share: float) -> DataFrame:
@@ -118,6 +131,12 @@ def _discover(docs: DataFrame, text: str, rounds: int, min_seeds: int, min_share
     return scratch.keep(found.groupBy("text_key").agg(F.collect_set("span").alias("more")))
 
 
+def _with_discovered(docs: DataFrame, text: str, rounds: int, min_seeds: int, min_share: float) -> DataFrame:
+    found = _discover(docs, text, rounds, min_seeds, min_share)
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.md5(F.col(text).cast("binary")).alias("text_key"))
+    return rows.join(found, "text_key", "left").select("row", F.col(f"row.{text}").alias("text"), "more")
+
+
 def find_personal_data(docs: DataFrame, text: str = "text", rounds: int = 3, min_seeds: int = 5, min_share: float = 0.9) -> DataFrame:
     """Each input row as the struct ``row``, with the personal data of its whole text as ``spans``.
 
@@ -126,25 +145,14 @@ def find_personal_data(docs: DataFrame, text: str = "text", rounds: int = 3, min
     fill it, which are at least ``min_share`` of all identifiers there. A null or empty text
     has no span, repeated rows get the same ones, and an empty table gives no rows.
     """
-    found = _discover(docs, text, rounds, min_seeds, min_share)
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.md5(F.col(text).cast("binary")).alias("text_key"))
-    return rows.join(found, "text_key", "left").select("row", F.pandas_udf(_all_spans, SPANS)(F.col(f"row.{text}"), F.col("more")).alias("spans"))
+    found = _with_discovered(docs, text, rounds, min_seeds, min_share)
+    return found.select("row", F.pandas_udf(_all_spans, SPANS)("text", "more").alias("spans"))
 
 
-def _masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    def of(text: str | None, found: list) -> str | None:
-        if text is None or not len(found):
-            return text
-        out, at = [], 0
-        for x in sorted(found, key=lambda x: (x["start"], -x["end"])):
-            if x["start"] >= at:
-                out += [text[at : x["start"]], f"<{x['kind'].upper()}>"]
-            at = max(at, x["end"])
-        return "".join([*out, text[at:]])
-
-    return pd.Series([of(t, s) for t, s in zip(texts, spans)], dtype=object)
+def mask_personal_data(docs: DataFrame, text: str = "text", rounds: int = 3, min_seeds: int = 5, min_share: float = 0.9) -> DataFrame:
+    """Each input row as the struct ``row``, with its text as ``masked``: spans are replaced by their kind, like ``<EMAIL>``.
 
-
-def mask(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind, like ``<EMAIL>``; overlapping ones become one."""
-    return F.pandas_udf(_masked, "string")(text, spans)
+    The spans are those of :func:`find_personal_data`; overlapping ones become one. A null text stays null.
+    """
+    found = _with_discovered(docs, text, rounds, min_seeds, min_share)
+    return found.select("row", F.pandas_udf(_masked, "string")("text", "more").alias("masked"))

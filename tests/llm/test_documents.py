@@ -12,7 +12,7 @@ from stocktake.llm.domain_scores import score_likeness
 from stocktake.llm.language import fit_dictionaries, language_classifier
 from stocktake.llm.mixing import mix_sources, tempered_weights
 from stocktake.llm.near_duplicates import near_duplicates
-from stocktake.llm.personal_data import find_personal_data, mask, seed_spans
+from stocktake.llm.personal_data import find_personal_data, mask_personal_data, seed_spans
 from stocktake.llm.quality import judge_quality
 
 SCHEMA = "doc_id long, text string, lang string, source string, score int, row string"
@@ -82,10 +82,11 @@ def test_context_discovers_identifiers(spark):
     # Invented addresses and numbers; the last ones have a form that no expression knows.
     known = [f"please write to user{k}@mail.example.org today" for k in range(12)]
     docs = _table(spark, [*known, "please write to user99(at)mail55512 today", "it has 1234567x parts", None])
-    found = {r["row"]["doc_id"]: r for r in find_personal_data(docs).withColumn("masked", mask("row.text", "spans")).collect()}
-    assert found[12]["masked"] == "please write to <EMAIL> today"
-    assert found[0]["masked"] == "please write to <EMAIL> today"
-    assert found[13]["spans"] == [] and found[14]["masked"] is None
+    found = {r["row"]["doc_id"]: r["spans"] for r in find_personal_data(docs).collect()}
+    masked = {r["row"]["doc_id"]: r["masked"] for r in mask_personal_data(docs).collect()}
+    assert masked[12] == "please write to <EMAIL> today"
+    assert masked[0] == "please write to <EMAIL> today"
+    assert found[13] == [] and masked[14] is None
 
 
 def test_blocks_keep_their_deadlines(spark):
