@@ -13,7 +13,6 @@ import json
 import os
 import unicodedata
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -175,11 +174,6 @@ class TokenAutomaton:
         return " ".join(map(self.label.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
 
-@lru_cache(maxsize=1)
-def _automaton(definition: str) -> TokenAutomaton:
-    return TokenAutomaton(definition)
-
-
 def add_tokens(docs: DataFrame, name: str, folder: str | None = None, text: str = "text") -> DataFrame:
     """The other columns of each row with its token ``ids`` and the text ``decoded`` from them.
 
@@ -193,7 +187,8 @@ def add_tokens(docs: DataFrame, name: str, folder: str | None = None, text: str
     others = [c for c in docs.columns if c not in (text, "ids", "decoded")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _automaton(definition.value)
+        # one for each task: Spark uses its Python workers again, and they would keep it in memory
+        automaton = TokenAutomaton(definition.value)
         for batch in batches:
             for part in slices(batch.column(len(others))):
                 rows = batch.slice(part.first, len(part.offsets) - 1)
