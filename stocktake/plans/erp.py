@@ -165,8 +165,6 @@ def refresh_frames(
     as_of: dt.date,
     run_ts: dt.datetime,
     replace_dates: bool = True,
-    observe_union=None,
-    observe_deduped=None,
     sheets: ErpSheets | None = None,
 ) -> Refresh:
     """Every stage of the history refresh, lazily.
@@ -174,8 +172,6 @@ def refresh_frames(
     With ``replace_dates`` history lines on a re-sent date are dropped for every store
     before the union; otherwise old keys absent from the batch survive (plain upsert).
     When no sheet is accepted the result is empty and the history must stay as it was.
-    ``observe_union`` and ``observe_deduped`` may attach row-count observations to those
-    stages, so a single write also yields the merge audit.
     """
     batch, sheets = normalize_frames(files, cells, as_of, run_ts, sheets)
     old = previous.select(*HISTORY_COLUMNS)
@@ -184,11 +180,7 @@ def refresh_frames(
     union = history.with_tie_break_columns(kept).select(*cols).unionByName(
         history.with_tie_break_columns(batch).select(*cols)
     )
-    if observe_union:
-        union = observe_union(union)
     deduped = history.dedupe_keep_latest(union, HISTORY_KEY, "ingestion_ts", TIE_BREAK_COLUMNS)
-    if observe_deduped:
-        deduped = observe_deduped(deduped)
     windowed = cleaning.last_months_by_clock(deduped, as_of)
     any_accepted = sheets.per_file.filter(F.col("accepted")).exists()
     result = accuracy_metrics(windowed.filter(any_accepted)).select(*HISTORY_COLUMNS, *METRIC_COLUMNS)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,41 +43,22 @@ def run_refresh(
     switched in; it is published too when ``publish_root`` is given. When no sheet is
     valid, or the result would be empty, nothing is written.
 
-    The batch and history counts of the merge audit are observed while the snapshot is
-    written (``observe`` on the union, before any shuffle); the deduplicated count is a
-    distinct count of the keys. Observations after the keep-latest shuffle would be counted again
-    by the sampling job of the range-partitioned write, so none is placed there. The run
-    summary reads the written snapshot and the per-sheet table.
+    The date window reaches the scan of the history, so expired lines are neither read nor
+    shuffled for the snapshot. The merge audit counts them in a pass of its own over the key
+    columns. The run summary reads the written snapshot and the per-sheet table.
     """
     spark = files.sparkSession
     r = erp.refresh_frames(files, cells, previous, as_of, run_ts)
     if r.sheets.per_file.filter(F.col("accepted")).isEmpty():
         return RefreshRun(None, erp.run_summary_frame(r), erp.merge_audit_frame(r))
-    history_obs = Observation("history")
-    union_obs = Observation("union")
-    observed = erp.refresh_frames(
-        files,
-        cells,
-        previous.observe(history_obs, F.count(F.lit(1)).alias("rows")),
-        as_of,
-        run_ts,
-        observe_union=lambda df: df.observe(
-            union_obs,
-            F.count_if(F.col("source_file").isNotNull()).alias("batch_rows"),
-            F.count_if(F.col("source_file").isNull()).alias("history_kept"),
-            F.count(F.lit(1)).alias("rows"),
-        ),
-        sheets=r.sheets,
-    )
-    snap = sinks.write_table(observed.result, history_root, partition_by=["dt_inventario"], cluster_by=["loja", "item_id"])
+    snap = sinks.write_table(r.result, history_root, partition_by=["dt_inventario"], cluster_by=["loja", "item_id"])
     written = read_history(spark, history_root)
     final = written.count()
-    u = union_obs.get
-    # One surviving row per key: counting distinct keys (nulls equal) shuffles only the
-    # key columns instead of re-running the keep-latest aggregate over whole rows.
-    deduped = r.union.select(*erp.HISTORY_KEY).distinct().count()
+    from_batch = F.col("source_file").isNotNull()
+    keys = r.union.groupBy(*erp.HISTORY_KEY).agg(F.count_if(from_batch).alias("batch"), F.count_if(~from_batch).alias("kept"))
+    n = keys.agg(F.sum("batch").alias("batch"), F.sum("kept").alias("kept"), F.count("*").alias("keys")).first()
     audit = spark.createDataFrame(
-        [(u["batch_rows"], history_obs.get["rows"], u["history_kept"], u["rows"] - deduped, deduped - final, final)],
+        [(n["batch"], previous.count(), n["kept"], n["batch"] + n["kept"] - n["keys"], n["keys"] - final, final)],
         "batch_rows bigint, history_rows bigint, history_kept bigint, removed_dedup bigint, removed_window bigint, final_rows bigint",
     )
     per_file = r.sheets.per_file

@@ -199,7 +199,7 @@ def test_legacy_backfill_matches_brute_force(spark, mid_dir):
     assert_same_rows(rows_of_spark(legacy.legacy_counts_backfill(spark, mid_dir)), want)
 
 
-def test_observed_audit_equals_stage_counts(spark, small_dir):
+def test_written_audit_equals_stage_counts(spark, small_dir):
     root = tempfile.mkdtemp(prefix="hist-root-")
     files = spark.read.parquet(f"{small_dir}/landing_files.parquet")
     cells = spark.read.parquet(f"{small_dir}/sheet_cells.parquet")
