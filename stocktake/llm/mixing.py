@@ -3,46 +3,48 @@
 Each source is cut into blocks of equal text volume. With weight ``w``, block ``k`` of a source
 is released at slot ``floor(k / w)`` and due by ``ceil((k + 1) / w)``; each slot takes the
 released block that is due first. Up to any slot, no source with blocks left is a whole block
-away from its target. Weights are whole parts of a cycle, after which the schedule repeats, so
-the slots of one cycle place every block of the corpus.
+away from its target. Weights are exact fractions, so this holds however long the mixture is.
+The schedule has one entry for each block, not for each row, and is made on the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from fractions import Fraction
+from heapq import heapify, heappop, heappush
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _GROUPS = 4096
-
-_CYCLE = """
-aggregate(
-  sequence(0, cast(cycle as int) - 1),
-  named_struct('taken', transform(shares, s -> cast(0 as bigint)), 'order', cast(array() as array<int>)),
-  (done, slot) -> struct(
-    transform(done.taken, (n, i) -> n + if(i = {pick}, 1, 0)) as taken,
-    array_append(done.order, {pick}) as order
-  ),
-  done -> done.order
-)
-""".format(
-    pick="""element_at(array_sort(filter(
-        transform(shares, (s, i) -> struct(((done.taken[i] + 1) * cycle + s - 1) div s as due, i as source, done.taken[i] * cycle div s as release)),
-        x -> x.release <= slot)), 1).source"""
-)
+_TURNS = pa.schema([("stream", pa.string()), ("block", pa.int64()), ("release", pa.int64()), ("due", pa.int64()), ("slot", pa.int64())])
 
 
-def schedule(weights: DataFrame, parts: int = 200) -> DataFrame:
-    """The slots of one cycle for rows of ``source`` and positive ``weight``.
+def schedule(blocks: list[int], weights: list[float]) -> Iterator[tuple[int, int, int, int, int]]:
+    """Source, block, release, due and slot of every block, by slot.
 
-    Gives ``source``, ``share`` (its blocks in a cycle, at least 1), ``cycle`` (slots of all),
-    ``turn`` (which of its blocks) and ``slot``. ``parts`` is how finely weights are kept.
+    ``blocks`` says how many each source has, and ``weights``, all positive, what it should get.
     """
-    one = weights.agg(F.array_sort(F.collect_list(F.struct("source", "weight"))).alias("sources"), F.sum("weight").alias("total"))
-    one = one.withColumn("shares", F.expr(f"transform(sources, s -> cast(greatest(1, round(s.weight / total * {parts})) as bigint))"))
-    one = one.withColumn("cycle", F.expr("aggregate(shares, cast(0 as bigint), (n, s) -> n + s)")).where("cycle > 0")
-    slots = one.select("sources", "shares", "cycle", F.posexplode(F.expr(_CYCLE)).alias("slot", "i"))
-    slots = slots.selectExpr("sources[i].source as source", "shares[i] as share", "cycle", "slot")
-    return slots.withColumn("turn", F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1)
+    exact = [Fraction(w) for w in weights]
+    gaps = [(sum(exact) / w).as_integer_ratio() for w in exact]
+    waiting = [(0, source, 0) for source, n in enumerate(blocks) if n]
+    heapify(waiting)
+    released: list[tuple[int, int, int, int]] = []
+    slot = 0
+    while waiting or released:
+        if not released:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            release, source, block = heappop(waiting)
+            above, below = gaps[source]
+            heappush(released, (-(-(block + 1) * above // below), source, block, release))
+        due, source, block, release = heappop(released)
+        yield source, block, release, due, slot
+        slot += 1
+        if block + 1 < blocks[source]:
+            above, below = gaps[source]
+            heappush(waiting, ((block + 1) * above // below, source, block + 1))
 
 
 def tempered_weights(docs: DataFrame, source: str = "source", text: str = "text", power: float = 0.7) -> DataFrame:
@@ -50,7 +52,7 @@ def tempered_weights(docs: DataFrame, source: str = "source", text: str = "text"
     return docs.groupBy(F.col(source).alias("source")).agg(F.pow(F.sum(F.coalesce(F.length(text), F.lit(0))) + 1, F.lit(power)).alias("weight"))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, source: str = "source", text: str = "text", block_chars: int = 100_000, parts: int = 200) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame, source: str = "source", text: str = "text", block_chars: int = 100_000) -> DataFrame:
     """Each input row as the struct ``row``, with its ``block``, its block's ``release`` and ``due`` slot, and its ``slot``.
 
     Reading rows by ``slot`` gives the mixture. Every row appears once. Sources keep their
@@ -58,14 +60,18 @@ def mix_sources(docs: DataFrame, weights: DataFrame, source: str = "source", tex
     own weights. Within a source rows come in the order of their hash. A row belongs to the
     block in which its text starts. A null source is a source of its own, a null text is
     empty, repeated rows follow each other, and an empty table gives no rows. A source
-    without a weight gets the smallest share.
+    without a positive weight gets the smallest one of the others.
     """
-    names = docs.select(F.col(source).alias("source")).distinct()
-    weights = names.join(weights.select("source", "weight"), names["source"].eqNullSafe(weights["source"]), "left").select(names["source"], F.coalesce("weight", F.lit(0.0)).alias("weight"))
+    size = F.coalesce(F.length(docs[text]), F.lit(0)).cast("long")
+    totals = docs.groupBy(docs[source].alias("source")).agg(F.sum(size).alias("size"))
+    weights = weights.where("weight > 0 and weight < double('infinity')").select(F.col("source").alias("of"), F.col("weight").cast("double").alias("weight"))
     stream = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
-    turns = schedule(weights, parts).select(stream.alias("stream"), "share", "cycle", "turn", F.col("slot").alias("at"))
+    sources = totals.join(weights, F.col("source").eqNullSafe(F.col("of")), "left").select(stream.alias("stream"), "size", "weight").orderBy("stream").collect()
+    least = min((s["weight"] for s in sources if s["weight"]), default=1.0)
+    turns = [(sources[i]["stream"], *turn) for i, *turn in schedule([s["size"] // block_chars + 1 for s in sources], [s["weight"] or least for s in sources])]
+    turns = docs.sparkSession.createDataFrame(pa.table([list(c) for c in zip(*turns)] or [[]] * len(_TURNS), schema=_TURNS))
 
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs[source].alias("source"), F.coalesce(F.length(docs[text]), F.lit(0)).cast("long").alias("size"), F.xxhash64(*(docs[c] for c in docs.columns)).alias("hash"))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs[source].alias("source"), size.alias("size"), F.xxhash64(*(docs[c] for c in docs.columns)).alias("hash"))
     rows = rows.select("row", stream.alias("stream"), "size", "hash", F.pmod("hash", F.lit(_GROUPS)).alias("group"))
     # a source's text is summed in groups, then over them, so that no task holds a whole source
     ahead = Window.partitionBy("stream").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
@@ -73,12 +79,4 @@ def mix_sources(docs: DataFrame, weights: DataFrame, source: str = "source", tex
     within = Window.partitionBy("stream", "group").orderBy("hash").rowsBetween(Window.unboundedPreceding, 0)
     placed = rows.withColumn("start", F.sum("size").over(within) - F.col("size")).join(groups, ["stream", "group"])
     placed = placed.withColumn("block", F.expr(f"(before + start) div {block_chars}"))
-    # one row for each slot of a cycle: at most ``parts`` and one for each source
-    placed = placed.join(F.broadcast(turns.groupBy("stream").agg(F.min("share").alias("share"), F.min("cycle").alias("cycle"), F.array_sort(F.collect_list(F.struct("turn", "at"))).alias("turns"))), "stream")
-    return placed.select(
-        "row",
-        "block",
-        F.expr("block * cycle div share").alias("release"),
-        F.expr("((block + 1) * cycle + share - 1) div share").alias("due"),
-        F.expr("block div share * cycle + turns[cast(block % share as int)].at").alias("slot"),
-    )
+    return placed.join(F.broadcast(turns), ["stream", "block"]).select("row", "block", "release", "due", "slot")

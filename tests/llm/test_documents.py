@@ -10,7 +10,7 @@ import pytest
 from stocktake.llm.bpe import add_tokens
 from stocktake.llm.domain_scores import score_likeness
 from stocktake.llm.language import fit_dictionaries, language_classifier
-from stocktake.llm.mixing import mix_sources, tempered_weights
+from stocktake.llm.mixing import mix_sources, schedule, tempered_weights
 from stocktake.llm.near_duplicates import near_duplicates
 from stocktake.llm.personal_data import find_personal_data, mask_personal_data, seed_spans
 from stocktake.llm.quality import judge_quality
@@ -91,12 +91,24 @@ def test_context_discovers_identifiers(spark):
 
 def test_blocks_keep_their_deadlines(spark):
     docs = _table(spark, [None, *("abc " * (k % 40) for k in range(800))])
-    rows = mix_sources(docs, tempered_weights(docs), block_chars=500, parts=20).select("row.doc_id", "row.source", "block", "release", "due", "slot").collect()
+    rows = mix_sources(docs, tempered_weights(docs), block_chars=500).select("row.doc_id", "row.source", "block", "release", "due", "slot").collect()
     assert sorted(r["doc_id"] for r in rows) == list(range(801))
     assert all(r["release"] <= r["slot"] < r["due"] for r in rows)
     assert len({r["slot"] for r in rows}) == len({(r["source"], r["block"]) for r in rows})
 
 
+def test_long_mixtures_keep_their_weights():
+    weights = [0.6131, 0.3, 0.0469, 0.0393, 0.0007]
+    blocks = [round(20_000 * w) for w in weights]
+    taken = [0] * len(weights)
+    for source, block, _, _, slot in schedule(blocks, weights):
+        assert block == taken[source]
+        taken[source] += 1
+        targets = [w / sum(weights) * (slot + 1) for w in weights]
+        assert all(abs(n - t) < 1 + 1e-6 for n, t, all_of_it in zip(taken, targets, blocks) if n < all_of_it)
+    assert taken == blocks
+
+
 def test_tokens_equal_the_library(spark, texts):
     from tokenizers import Tokenizer
 
