@@ -3,8 +3,9 @@
 Regular expressions find the plain forms of e-mail addresses, IP addresses, card numbers and
 phone numbers. These are seeds: the words around them induce lexical patterns, such as
 ``call me at _``. Spark scores the graph of patterns and the identifiers that fill them in
-rounds. A pattern that almost only one kind of seed fills vouches for the unknown tokens in
-the same place, which become seeds of the next round.
+rounds. A pattern whose known identifiers are almost all of one kind vouches for the unknown
+ones in the same place, which become seeds of the next round. Unknown ones can have several
+words, like ``020 7946 0018`` or ``jane at example dot org``, and never speak against a pattern.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from stocktake.llm.storage import Scratch
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind string, start int, end int, seed boolean>>"
-_MENTIONS = "array<struct<kind string, start int, end int, surface string, patterns array<string>, text_key string>>"
+_MENTIONS = "array<struct<kind string, start int, end int, address boolean, surface string, patterns array<string>, text_key string>>"
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -29,8 +30,15 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
-#: A word that may be an identifier in another form: it holds an at sign or five digits.
-_UNKNOWN = re.compile(r"[^\s@]*+@\S*+|(?<!\S)(?=(?:[^\s0-9]*+[0-9]){5})\S++")
+#: Words that hold an at sign, and words that hold a digit.
+_SIGN = re.compile(r"(?<!\S)[^\s@]*+@\S*+")
+_NUMBER = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*+")
+#: An at sign in words with the domain after it; without brackets around it, the domain must have a dot.
+_DOT = r"(?:\.|\s*[(\[{<]\s*dot\s*[)\]}>]\s*|\s+dot\s+)"
+_AT = re.compile(rf"[(\[{{<]\s*at\s*[)\]}}>]\s*[\w-]++(?:{_DOT}[\w-]++)*|(?<=\s)at\s+[\w-]++(?:{_DOT}[\w-]++)+", re.IGNORECASE)
+_BETWEEN = re.compile(r"[\s./()-]*")
+#: Unknown numbers have at least five digits; the longest card number has 19.
+_LEAST, _MOST = 5, 19
 _EDGE = "\"'`.,;:!?()[]{}<>=*"
 
 
@@ -67,21 +75,75 @@ def _context(text: str, start: int, end: int) -> list[str]:
     """The lexical patterns of a place: two words before it, and one on either side."""
     before = ["", "", *text[max(0, start - 80) : start].lower().split()][-2:]
     after = [*text[end : end + 40].lower().split(), ""][0]
-    return [f"{before[0]} {before[1]} _", f"{before[1]} _ {after}"]
+    return [p for p in (f"{before[0]} {before[1]} _", f"{before[1]} _ {after}") if p.strip() != "_"]
+
+
+def _word_before(text: str, end: int, low: int) -> tuple[int, int]:
+    """Start and end of the last word between two places."""
+    while end > low and text[end - 1].isspace():
+        end -= 1
+    start = end
+    while start > low and not text[start - 1].isspace():
+        start -= 1
+    return start, end
+
+
+def _written_addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses whose at sign is a word: the word before it, more if ``dot`` joins them, and the domain."""
+    low = 0
+    for m in _AT.finditer(text):
+        start, (begin, end) = m.start(), _word_before(text, m.start(), low)
+        while begin < end:
+            start = begin
+            dot, end = _word_before(text, begin, low)
+            begin, end = _word_before(text, dot, low) if text[dot:end].lower() == "dot" else (0, 0)
+        if start < m.start():
+            yield start, m.end()
+        low = m.end()
+
+
+def _numbers(text: str, seeds: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
+    """Words with enough digits, and neighbouring words that have enough together."""
+    run: list[tuple[int, int, int]] = []
+
+    def joined() -> Iterator[tuple[int, int]]:
+        if len(run) > 1 and _LEAST <= sum(n for _, _, n in run) <= _MOST:
+            yield run[0][0], run[-1][1]
+
+    for m in _NUMBER.finditer(text):
+        if any(a < m.end() and m.start() < b for _, a, b in seeds):
+            continue
+        digits = len(_NOT_DIGIT.sub("", m[0]))
+        if digits >= _LEAST:
+            yield m.span()
+        if run and not _BETWEEN.fullmatch(text, run[-1][1], m.start()):
+            yield from joined()
+            run.clear()
+        run.append((*m.span(), digits))
+    yield from joined()
+
+
+def _unknown(text: str, seeds: list[tuple[str, int, int]]) -> Iterator[tuple[bool, int, int]]:
+    """What may be an identifier in a form that no expression knows: whether it is an address, start and end."""
+    addresses = {*_written_addresses(text), *(m.span() for m in _SIGN.finditer(text))}
+    numbers = [x for x in _numbers(text, seeds) if not any(a < x[1] and x[0] < b for a, b in addresses)]
+    for address, spans in ((True, addresses), (False, numbers)):
+        for a, b in spans:
+            word = text[a:b].strip(_EDGE)
+            start = a + text[a:b].find(word)
+            if ")" in word and "(" not in word and text[start - 1 : start] == "(":  # as in (020) 7946 0018
+                start, word = start - 1, "(" + word
+            if word and not any(x < start + len(word) and start < y for _, x, y in seeds):
+                yield address, start, start + len(word)
 
 
 def _mentions(texts: pd.Series) -> pd.Series:
     def of(text: str | None) -> list[dict]:
         seeds = seed_spans(text)
-        out = [{"kind": k, "start": a, "end": b, "surface": text[a:b], "patterns": _context(text, a, b), "text_key": None} for k, a, b in seeds]
-        key = None
-        for m in _UNKNOWN.finditer(text or ""):
-            word = m[0].strip(_EDGE)
-            start = m.start() + m[0].find(word)
-            end = start + len(word)
-            if 5 <= len(word) <= 100 and not any(a < end and start < b for _, a, b in seeds):
-                key = key or hashlib.md5(text.encode()).hexdigest()
-                out.append({"kind": None, "start": start, "end": end, "surface": word, "patterns": _context(text, start, end), "text_key": key})
+        out = [{"kind": k, "start": a, "end": b, "address": k == "email", "surface": text[a:b], "patterns": _context(text, a, b), "text_key": None} for k, a, b in seeds]
+        if text and (unknown := list(_unknown(text, seeds))):
+            key = hashlib.md5(text.encode()).hexdigest()
+            out += [{"kind": None, "start": a, "end": b, "address": x, "surface": text[a:b], "patterns": _context(text, a, b), "text_key": key} for x, a, b in unknown]
         return out
 
     return texts.map(of)
@@ -115,17 +177,17 @@ def _discover(docs: DataFrame, text: str, rounds: int, min_seeds: int, min_share
     """Identifiers that no regular expression finds: ``text_key`` and its ``more`` spans."""
     scratch = Scratch(docs, "personal-data")
     mentions = scratch.keep(docs.select(F.explode(F.pandas_udf(_mentions, _MENTIONS)(text)).alias("m")).select("m.*"))
-    edges = scratch.keep(mentions.select(F.explode("patterns").alias("pattern"), "surface", "kind").distinct())
+    edges = scratch.keep(mentions.select(F.explode("patterns").alias("pattern"), "surface", "kind", "address").distinct())
     known = edges.where("kind is not null").select("surface", "kind").distinct()
-    unknown = edges.where("kind is null").select("pattern", "surface")
+    unknown = edges.where("kind is null").select("pattern", "surface", "address")
     # only patterns that an unknown word fills can discover anything
     edges = scratch.keep(edges.join(unknown.select("pattern").distinct(), "pattern", "left_semi").select("pattern", "surface").distinct())
     for _ in range(rounds):
-        fills = edges.join(known, "surface", "left")
-        total = edges.groupBy("pattern").agg(F.count("*").alias("total"))
-        good = fills.where("kind is not null").groupBy("pattern", "kind").agg(F.count("*").alias("seeds")).join(total, "pattern")
+        fills = edges.join(known, "surface")
+        total = fills.groupBy("pattern").agg(F.countDistinct("surface").alias("total"))
+        good = fills.groupBy("pattern", "kind").agg(F.count("*").alias("seeds")).join(total, "pattern")
         good = good.where(f"seeds >= {min_seeds} and seeds >= {min_share} * total")
-        voted = unknown.join(good, "pattern").groupBy("surface").agg(F.max_by("kind", F.struct("seeds", "kind")).alias("kind"))
+        voted = unknown.join(good, "pattern").where("address = (kind = 'email')").groupBy("surface").agg(F.max_by("kind", F.struct("seeds", "kind")).alias("kind"))
         known = scratch.keep(known.union(voted.join(known, "surface", "left_anti")))
     found = mentions.where("kind is null").drop("kind").join(known, "surface").select("text_key", F.struct("kind", "start", "end").alias("span"))
     return scratch.keep(found.groupBy("text_key").agg(F.collect_set("span").alias("more")))
@@ -142,7 +204,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", rounds: int = 3, min
 
     ``spans`` is ordered by kind and place and marks what the regular expressions found as
     ``seed``. A context discovers further ones once ``min_seeds`` different seeds of a kind
-    fill it, which are at least ``min_share`` of all identifiers there. A null or empty text
+    fill it, which are at least ``min_share`` of all known identifiers there. An address is only found
+    where addresses stand, a number where numbers do. A null or empty text
     has no span, repeated rows get the same ones, and an empty table gives no rows.
     """
     found = _with_discovered(docs, text, rounds, min_seeds, min_share)

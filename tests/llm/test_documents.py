@@ -89,6 +89,24 @@ def test_context_discovers_identifiers(spark):
     assert found[13] == [] and masked[14] is None
 
 
+def test_context_discovers_several_words(spark):
+    # Invented addresses and numbers.
+    mails = [f"please write to user{k}@mail.example.org today" for k in range(6)]
+    phones = [f"you can call +44 20 7946 00{k} now" for k in range(10, 16)]
+    odd = {
+        "please write to jane(at)example.org today": "please write to <EMAIL> today",
+        "please write to jane dot doe at example dot org today": "please write to <EMAIL> today",
+        "please write to 12 345 people": "please write to 12 345 people",
+        "you can call 020 7946 0018 now": "you can call <PHONE> now",
+        "you can call (020) 7946-0019 now": "you can call <PHONE> now",
+        "look at example.org or 020 7946 0018x": "look at example.org or 020 7946 0018x",
+        **{f"you can call 0{k} 555 {k}{k} now": "you can call <PHONE> now" for k in range(20, 30)},
+    }
+    docs = _table(spark, [*mails, *phones, *odd])
+    masked = {r["row"]["text"]: r["masked"] for r in mask_personal_data(docs).collect()}
+    assert {t: masked[t] for t in odd} == odd
+
+
 def test_blocks_keep_their_deadlines(spark):
     docs = _table(spark, [None, *("abc " * (k % 40) for k in range(800))])
     rows = mix_sources(docs, tempered_weights(docs), block_chars=500).select("row.doc_id", "row.source", "block", "release", "due", "slot").collect()
