@@ -44,8 +44,13 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, little-endian unsigned 32-bit, and the text that they decode to."""
-    tokens = add_tokens(docs.select("doc_id", "lang", "source", "text"), "word_bpe_49k.json")
+    """Token ids of every document, little-endian unsigned 32-bit, and the text that they decode to.
+
+    Stored tables don't keep the order of their rows. ``slot`` is each document's place in the
+    mixture; rows are stored by it, and sorting by it restores the mixture.
+    """
+    mixture = mix_sources(docs, tempered_weights(docs)).orderBy("slot")
+    tokens = add_tokens(mixture.select("row.doc_id", "row.lang", "row.source", "row.text", "slot"), "word_bpe_49k.json")
     return tokens.withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
 
 

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import encode_tokens
 from stocktake.llm.bpe import add_tokens
 from stocktake.llm.domain_scores import score_likeness
 from stocktake.llm.language import fit_dictionaries, language_classifier
@@ -127,6 +128,14 @@ def test_long_mixtures_keep_their_weights():
     assert taken == blocks
 
 
+def test_tokens_are_stored_with_their_place_in_the_mixture(spark):
+    docs = _table(spark, [f"text {k} " * 3000 for k in range(60)])
+    want = {r["doc_id"]: r["slot"] for r in mix_sources(docs, tempered_weights(docs)).select("row.doc_id", "slot").collect()}
+    rows = encode_tokens(spark, docs.repartition(7), "").select("doc_id", "slot").collect()
+    assert {r["doc_id"]: r["slot"] for r in rows} == want
+    assert [r["slot"] for r in rows] == sorted(want.values()) and len(set(want.values())) > 5
+
+
 def test_tokens_equal_the_library(spark, texts):
     from tokenizers import Tokenizer
 
