@@ -131,7 +131,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Rows are linked when ``100 * intersection >= percent * union`` of their shingle sets.
     ``component_id`` is the smallest ``doc_id`` that links lead to, and ``kept`` marks the row
-    that has it. ``text_key``, the text's MD5, tells rows with equal ids apart. A null or wordless text has no shingle and is linked with nothing. Repeated
+    that has it; among rows whose ids are equal or all null, the one with the smallest
+    ``text_key``, the text's MD5. A null or wordless text has no shingle and is linked with nothing. Repeated
     rows are copies of each other. Other columns are not read. An empty table gives no rows.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("text_key"))
@@ -157,8 +158,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         likely = likely.withColumn("union", F.slice(F.array_sort(F.array_union("x", "y")), 1, _ESTIMATED))
         common = F.size(F.array_intersect("union", F.array_intersect("x", "y")))
         likely = scratch.keep(likely.where(common >= _UNLIKELY * F.size("union")).select("a", "b"))
-        needed = scratch.keep(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(distinct, "id").select("id", "doc_id", "same"))
-        sets = docs.join(needed.select("doc_id").distinct(), "doc_id", "left_semi").select("text").mapInArrow(_full_sets(shingle_words), "same binary, shingles array<long>")
+        needed = scratch.keep(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(distinct, "id").select("id", "doc_id", "text_key", "same"))
+        # ids can be null or repeat, and copies share their text: only both together name a row
+        row = needed.select(F.col("doc_id").alias("needed_id"), F.col("text_key").alias("needed_key")).distinct()
+        sets = docs.join(row, F.col("doc_id").eqNullSafe(F.col("needed_id")) & (F.col("text_key") == F.col("needed_key")), "left_semi").select("text").mapInArrow(_full_sets(shingle_words), "same binary, shingles array<long>")
         sets = scratch.keep(sets.join(needed.select("id", "same"), "same").select("id", "shingles").dropDuplicates(["id"]))
         both = likely.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
         both = both.select("a", "b", F.size("x").alias("m"), F.size("y").alias("n"), F.size(F.array_intersect("x", "y")).alias("common"))
@@ -177,8 +180,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     found = connected_components(first.union(links(rest)), scratch)
 
     same = distinct.select("id", "same").join(found, F.col("id") == F.col("node"), "left").select("same", F.coalesce("component", "id").alias("part"))
-    least = rows.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("least")).join(same, "same")
-    label = scratch.keep(least.join(least.groupBy("part").agg(F.min("least").alias("component_id")), "part").select("same", "component_id"))
+    first_row = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
+    least = rows.where("n > 0").groupBy("same").agg(first_row.alias("least")).join(same, "same")
+    label = least.join(least.groupBy("part").agg(F.min("least").alias("first")), "part")
+    label = scratch.keep(label.select("same", F.col("first.doc_id").alias("component_id"), F.col("first.text_key").alias("first_key")))
     out = rows.select("doc_id", "text_key", "n", F.when(F.col("n") > 0, F.col("same")).alias("same")).join(label, "same", "left")
-    out = out.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "text_key")
-    return out.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    out = out.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "text_key", F.coalesce("first_key", "text_key").alias("first_key"))
+    return out.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("first_key"))).drop("first_key")

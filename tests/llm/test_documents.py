@@ -62,6 +62,14 @@ def test_near_duplicates_lose_no_link(spark, texts):
     assert sorted(map(tuple, got.collect())) == _linked(texts, 3, 85)
 
 
+def test_near_duplicates_without_ids(spark):
+    words = [f"w{k}" for k in range(100)]
+    near = [" ".join([*words, f"end{k}"]) for k in range(4)]
+    for ids in ([None, 1, None, 2], [None] * 4, [3] * 4):
+        docs = spark.createDataFrame(list(zip(ids, near)), "doc_id long, text string")
+        assert near_duplicates(docs).where("kept").count() == 1
+
+
 def test_empty_tables(spark):
     docs = _table(spark, [])
     for result in (near_duplicates(docs), judge_quality(docs), find_personal_data(docs), mix_sources(docs, tempered_weights(docs)), score_likeness(docs, docs)):
