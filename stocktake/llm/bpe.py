@@ -1,10 +1,10 @@
 """Byte-pair encoding by an automaton over tokens.
 
-The merges are compiled once, in order. Each merge adds a gadget: its token gets the arcs of
-its two parts, limited to the time before the merge. From the arcs that meet at the border of
-two tokens follows whether a merge would have crossed it, so a state (the last token) and the
-next token have a transition or not. A word has exactly one path through these transitions,
-and the labels on its arcs are the encoding; writing the labels out decodes it.
+Each merge is recorded once, with its place in the order and its two parts. A table of the
+vocabulary finds the tokens that end at each place of a word. One token may follow another if no
+merge would have joined parts that meet at their border; this is tested when two tokens first
+meet, and remembered, so that memory doesn't grow with all possible pairs. A word has exactly one
+path through these transitions, and its labels are the encoding; writing them out decodes it.
 """
 
 from __future__ import annotations
