@@ -7,18 +7,24 @@ spans), so that two runs can be compared without moving texts.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.llm import language
 from stocktake.llm.bpe import add_tokens
+from stocktake.llm.chats import canonical_turns, format_chats, read_chats
 from stocktake.llm.domain_scores import score_likeness
 from stocktake.llm.embeddings import near_embeddings
+from stocktake.llm.fill_in_middle import fill_in_middle, restore_texts
 from stocktake.llm.mixing import mix_sources, tempered_weights
 from stocktake.llm.near_duplicates import near_duplicates
 from stocktake.llm.personal_data import KINDS, find_personal_data
 from stocktake.llm.quality import judge_quality
+from stocktake.llm.storage import Scratch
 from stocktake.llm.url_rules import JUNK_PATTERNS, Rule, filter_urls
+from stocktake.llm.vector_codes import compress_vectors
 from stocktake.llm.warc import read_archives, write_archives
 from stocktake.sources.tables import read_table
 from stocktake.sources.workspace import new_run_dir
@@ -105,3 +111,33 @@ def likeness_to_good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more, and the one to keep of each."""
     return near_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 16-byte code for every embedding, its error, the error of all embeddings with its label, and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    coded = compress_vectors(vectors)
+    codes = Scratch(vectors, "vector-codes").keep(coded.rows.select("row.vec_id", "row.label", "code", "error"))
+    totals = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    codebooks = hashlib.sha256(",".join(map(str, coded.codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select("vec_id", "code", "error", "label_error", F.lit(codebooks).alias("codebooks_sha256"))
+
+
+def middles_to_fill_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut and arranged for filling in the middle, with digests of the result and of the text restored from it."""
+    arranged = fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return restore_texts(arranged).select("row.doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """What reading back every formatted conversation gives: its turns, and the text that is learned."""
+    read = read_chats(format_chats(canonical_turns(conversations)))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(turns.cast("binary"), 256).alias("turns_sha256"),
+        F.char_length("learned").cast("long").alias("loss_chars"),
+        F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )
