@@ -121,7 +121,7 @@ def compress_vectors(
 
     def codable(length: Column | int) -> Column:
         bits = F.floor((F.lit(61) - F.ceil(F.log2(F.greatest(F.size("vector"), F.lit(1))))) / 2)
-        small = F.forall("vector", lambda v: F.abs(v) * scale < F.pow(F.lit(2.0), bits) - 1)
+        small = F.greatest(F.array_max("vector"), -F.array_min("vector")) * scale < F.pow(F.lit(2.0), bits) - 1
         return (F.size("vector") > 0) & (F.size("vector") % parts == 0) & (F.size("vector") == length) & small
 
     def first(length: Column | int) -> list[list[float]]:
