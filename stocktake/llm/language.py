@@ -7,18 +7,18 @@ bytes. When the runner-up is nearly as small the answer is unsure and the text i
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 RESULT = "lang string, score double, accepted boolean"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _LEVEL = 7
 
 

@@ -16,9 +16,11 @@ comparison for each member, yet no link between components is missed.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ from stocktake.llm.components import connected_components
 from stocktake.llm.storage import Scratch
 from stocktake.llm.words import Words, mixed, ngrams, slices, split_words
 
-_SLOTS = 1 << 20
+#: At most so many common shingles are known by their own hash; all others count as rare.
+_COMMON = 1 << 20
 #: Shingles that a task counts at a time.
 _COUNTED = 4 << 20
 #: Smallest hashes of a set that estimate its similarity to another one. Pairs of which the
@@ -63,8 +66,21 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, values)]), pa.int32()), np.concatenate(values))
 
 
-def _common_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """How common shingles are: for each of a fixed number of hash slots, the binary logarithm of its largest count."""
+class Common(NamedTuple):
+    """The most frequent shingles in ascending order, and the binary logarithm of each one's count."""
+
+    shingles: np.ndarray
+    classes: np.ndarray
+
+    def last(self, shingles: np.ndarray) -> np.ndarray:
+        """Ordering keys of shingles: rare ones first, by their hash."""
+        at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
+        known = np.where(self.shingles[at] == shingles, self.classes[at], np.uint8(0)).astype(np.uint64)
+        return (known << np.uint64(58)) | (shingles >> np.uint64(6))
+
+
+def _common_shingles(docs: DataFrame, size: int, scratch: Scratch) -> Common:
+    """The shingles with the largest counts, as many whole classes of counts as fit."""
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, filled = np.empty(_COUNTED, np.uint64), 0
@@ -87,26 +103,32 @@ def _common_shingles(docs: DataFrame, size: int) -> np.ndarray:
                         filled = 0
         yield counts()
 
-    rows = (
-        docs.select("text").mapInArrow(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-        .groupBy(F.expr(f"cast(shingle & {_SLOTS - 1} as int)").alias("slot")).agg(F.max(F.log2("n").cast("int")).alias("class")).toArrow()
-    )
-    classes = np.zeros(_SLOTS, np.uint64)
-    classes[rows["slot"].to_numpy()] = np.minimum(rows["class"].to_numpy(), 31).astype(np.uint64)
-    return classes
-
-
-def _sketcher(classes, size: int, percent: int) -> Callable:
+    found = docs.select("text").mapInArrow(repeated, "shingle long, n long").groupBy("shingle").agg(F.log2(F.sum("n")).cast("int").alias("class"))
+    found = scratch.keep(found)
+    sizes = {r["class"]: r["count"] for r in found.groupBy("class").count().collect()}  # a row for each power of two
+    least, total = 64, 0
+    for kind in sorted(sizes, reverse=True):
+        total += sizes[kind]
+        if total > _COMMON:
+            break
+        least = kind
+    rows = found.where(F.col("class") >= least).toArrow()
+    shingles = rows["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    # one entry that no count belongs to keeps the table from being empty
+    return Common(np.append(shingles[order], np.uint64(2**64 - 1)), np.append(np.minimum(rows["class"].to_numpy()[order], 63), 0).astype(np.uint8))
+
+
+def _sketcher(common: Broadcast[Common], size: int, percent: int) -> Callable:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column("text")):
                 rows, same, counts, kept, lowest = len(part.offsets) - 1, [], [], [], []
                 for s in _shingles(split_words(part, fold_case=True), rows, size):
                     k = len(s) - (percent * len(s) + 99) // 100 + 1 if len(s) else 0
-                    order = (classes.value[s & np.uint64(_SLOTS - 1)] << np.uint64(58)) | (s >> np.uint64(6))
                     same.append(_identity(s))
                     counts.append(len(s))
-                    kept.append(np.sort(order)[:k].view(np.int64))
+                    kept.append(np.sort(common.value.last(s))[:k].view(np.int64))
                     lowest.append((s[:_ESTIMATED] >> np.uint64(1)).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(part.first, rows), batch.column("text_key").slice(part.first, rows), pa.array(same, pa.binary()), pa.array(counts, pa.int64()), _lists(kept), _lists(lowest)],
@@ -137,8 +159,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("text_key"))
     scratch = Scratch(docs, "near-duplicates")
-    classes = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, shingle_words))
-    rows = scratch.keep(docs.mapInArrow(_sketcher(classes, shingle_words, percent), "doc_id long, text_key string, same binary, n long, kept array<long>, lowest array<long>"))
+    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, shingle_words, scratch))
+    rows = scratch.keep(docs.mapInArrow(_sketcher(common, shingle_words, percent), "doc_id long, text_key string, same binary, n long, kept array<long>, lowest array<long>"))
     distinct = scratch.keep(rows.where("n > 0").dropDuplicates(["same"]).withColumn("id", F.monotonically_increasing_id()))
 
     # the lists: documents behind each retained value that several have

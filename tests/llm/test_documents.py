@@ -179,6 +179,12 @@ def test_held_out_languages(spark, small_dir):
     assert [tuple(r) for r in odd] == [("und", 0.0, False)] * 3
 
 
+def test_signs_are_no_letters(spark):
+    signs = spark.createDataFrame([("\u00bd",), ("12 \u00b2",), ("_ \u2167",), ("",), (None,)], "text string")
+    classify = language_classifier({"en": b"some words", "de": b"einige Worte"})
+    assert [r[0]["lang"] for r in signs.select(classify(signs["text"])).collect()] == ["und"] * 5
+
+
 def test_likeness_prefers_wanted_texts(spark):
     rng = random.Random(2)
     good, bad = [f"g{k}" for k in range(30)], [f"b{k}" for k in range(30)]
