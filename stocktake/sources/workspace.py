@@ -94,16 +94,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 POINTERS = "_versions"
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(n) for n in list_names(spark, f"{root}/{POINTERS}") if n.isdigit())
 
 
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
     """Path of the snapshot a table root currently points to, or None for a new table."""
-    versions = _versions(spark, root)
-    if not versions:
+    numbers = versions(spark, root)
+    if not numbers:
         return None
-    name = read_text_file(spark, f"{root}/{POINTERS}/{versions[-1]:010d}").strip()
+    name = read_text_file(spark, f"{root}/{POINTERS}/{numbers[-1]:010d}").strip()
     return f"{root}/{name}"
 
 
@@ -111,19 +111,22 @@ def new_snapshot_path(spark: SparkSession, root: str) -> str:
     return f"{root}/snapshot-{uuid.uuid4().hex[:16]}"
 
 
-def switch_snapshot(spark: SparkSession, root: str, snapshot_path: str) -> None:
-    """Make a completely written snapshot current.
+def add_version(spark: SparkSession, root: str, number: int, text: str) -> None:
+    """Add a pointer file, which makes what it names current.
 
-    The pointer is written under a hidden name and renamed to the next version number;
-    where a rename is atomic and never replaces a file (HDFS, local disks), two concurrent
-    switches cannot both win. Object stores do not promise this: run one writer at a time there.
+    It is written under a hidden name and renamed to its number; where a rename is atomic and
+    never replaces a file (HDFS, local disks), two concurrent runs cannot both win. Object
+    stores do not promise this: run one writer at a time there.
     """
+    pending, final = f"{root}/{POINTERS}/.pending-{uuid.uuid4().hex[:8]}", f"{root}/{POINTERS}/{number:010d}"
+    write_text_file(spark, pending, text + "\n")
+    if path_exists(spark, final) or not rename(spark, pending, final):
+        raise OSError(f"could not add version {number} to {root}: another run switched first")
+
+
+def switch_snapshot(spark: SparkSession, root: str, snapshot_path: str) -> None:
+    """Make a completely written snapshot current."""
     name = snapshot_path.rstrip("/").rsplit("/", 1)[-1]
     if not path_exists(spark, f"{root}/{name}/_SUCCESS"):
         raise OSError(f"snapshot {name} is not completely written")
-    versions = _versions(spark, root)
-    nxt = (versions[-1] + 1) if versions else 1
-    tmp = f"{root}/{POINTERS}/.pending-{uuid.uuid4().hex[:8]}"
-    write_text_file(spark, tmp, name + "\n")
-    if path_exists(spark, f"{root}/{POINTERS}/{nxt:010d}") or not rename(spark, tmp, f"{root}/{POINTERS}/{nxt:010d}"):
-        raise OSError(f"could not switch {root} to {name}: another run switched first")
+    add_version(spark, root, max(versions(spark, root), default=0) + 1, name)
