@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import Column
@@ -64,6 +65,12 @@ def month_cutoff(day: Column | str | dt.date, months: int = 12) -> Column:
     return F.add_months(F.to_date(c), -months)
 
 
+def month_cutoff_date(day: dt.date, months: int = 12) -> dt.date:
+    """:func:`month_cutoff` of a known day, for filters that have to be literals."""
+    year, month = divmod(day.year * 12 + day.month - 1 - months, 12)
+    return dt.date(year, month + 1, min(day.day, calendar.monthrange(year, month + 1)[1]))
+
+
 def month_cutoff_ts(day: Column | str | dt.date, months: int = 12) -> Column:
     """:func:`month_cutoff` as a timestamp bound at 00:00:00."""
     return month_cutoff(day, months).cast("timestamp_ntz")

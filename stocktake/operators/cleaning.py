@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.functions.dates import month_cutoff, month_cutoff_ts, parse_timestamp_dayfirst
+from stocktake.functions.dates import month_cutoff, month_cutoff_date, month_cutoff_ts, parse_timestamp_dayfirst
 from stocktake.functions.numbers import parse_number_ptbr
 from stocktake.functions.text import strip_text
 
@@ -59,8 +59,10 @@ def last_months_by_clock(
     return df.filter(F.col(date_col) >= month_cutoff(as_of, months))
 
 
-def clean_counts(raw: DataFrame, key: tuple[str, str] = ("file_id", "line_no"), months: int = RETENTION_MONTHS) -> DataFrame:
-    """Type and window raw count rows.
+def clean_counts(
+    raw: DataFrame, key: tuple[str, str] = ("file_id", "line_no"), months: int = RETENTION_MONTHS, cutoff: dt.date | None = None
+) -> DataFrame:
+    """Type and window raw count rows. A known ``cutoff`` saves finding the latest time first.
 
     The count time is parsed day-first (raw text kept beside it) and rows without a valid
     time are dropped; the last ``months`` months anchored on the latest remaining time are
@@ -71,7 +73,10 @@ def clean_counts(raw: DataFrame, key: tuple[str, str] = ("file_id", "line_no"),
         raw = raw.withColumnRenamed("item", "item_id")
     # No separate not-null filter: the window bound rejects rows without a valid time.
     dated = raw.withColumns({f"{COUNT_TIME}_raw": F.col(COUNT_TIME), COUNT_TIME: parse_timestamp_dayfirst(COUNT_TIME)})
-    windowed = last_months_by_data(dated, COUNT_TIME, months)
+    if cutoff:
+        windowed = dated.filter(F.coalesce(F.col(COUNT_TIME) >= F.lit(cutoff).cast("timestamp_ntz"), F.lit(False)))
+    else:
+        windowed = last_months_by_data(dated, COUNT_TIME, months)
     typed = coerce_numeric_columns(windowed, COUNT_QUANTITIES)
     k1, k2 = key
     return typed.select(
@@ -109,6 +114,21 @@ def audit_funnel(raw: DataFrame, ts_col: str = COUNT_TIME, months: int = RETENTI
     )
 
 
+def audited_counts(raw: DataFrame, key: tuple[str, str] = ("file_id", "line_no"), months: int = RETENTION_MONTHS) -> tuple[DataFrame, DataFrame]:
+    """The cleaned count rows and their funnel (see :func:`audit_funnel`), in no more passes than cleaning takes.
+
+    The window starts at midnight, so the rows of each day tell both where it starts and how many
+    rows it removes. There are as many days as the calendar has.
+    """
+    days = {r["day"]: r["count"] for r in raw.groupBy(F.to_date(parse_timestamp_dayfirst(COUNT_TIME)).alias("day")).count().collect()}
+    total, bad = sum(days.values()), days.pop(None, 0)
+    cutoff = month_cutoff_date(max(days), months) if days else dt.date.max
+    kept = sum(count for day, count in days.items() if day >= cutoff)
+    names = ("linhas_iniciais", "apos_normalizacao", "removidas_data_invalida", "removidas_fora_janela", "linhas_finais")
+    audit = raw.sparkSession.createDataFrame([(total, total, bad, total - bad - kept, kept)], ", ".join(f"{n} bigint" for n in names))
+    return clean_counts(raw, key, months, cutoff), audit
+
+
 def quarantine_bad_dates(df: DataFrame, key: list[str], ts_col: str = COUNT_TIME) -> DataFrame:
     """Rows whose count time does not parse, with the raw text and 'missing' or 'invalid'."""
     raw = F.col(ts_col)

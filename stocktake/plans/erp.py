@@ -21,6 +21,7 @@ from stocktake.functions.dates import (
     filename_date_iso,
     filename_iso_error,
     filename_store,
+    month_cutoff,
 )
 from stocktake.functions.numbers import decimal_literal, parse_number_comma, parse_number_or_zero
 from stocktake.functions.text import strip_text
@@ -135,6 +136,19 @@ def normalize_frames(
     return normalize_rows(canonical_text_rows(sheets, only_accepted=True), as_of, run_ts), sheets
 
 
+def failed_sheets(sheets: ErpSheets) -> DataFrame:
+    """Sheets that are left out whole: ``file_id, status, error``, naming the missing quantity columns."""
+    error = F.when(F.col("has_header"), F.concat(F.lit("missing_columns: "), F.array_join("missing", ", "))).otherwise("no_header")
+    return sheets.per_file.where(~F.col("accepted")).select("file_id", F.lit("failed").alias("status"), error.alias("error"))
+
+
+def sheet_lines(sheets: ErpSheets, as_of: dt.date) -> DataFrame:
+    """Accepted sheets with data: ``file_id, dt_inventario, lines``. Stored, so the rows are counted once."""
+    accepted = sheets.per_file.where("accepted").select("file_id", filename_date_ddmmyy(F.col("file_name"), as_of).alias("dt_inventario"))
+    lines = sheets.rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
+    return materialize(accepted.join(lines, "file_id"))
+
+
 def erp_rejections(sheets: ErpSheets, cells_present: DataFrame) -> DataFrame:
     """Status of every ERP sheet with grid rows: 'failed' with the missing quantity columns."""
     listed = sheets.per_file.join(cells_present, "file_id", "left_semi")
@@ -156,6 +170,7 @@ class Refresh:
     windowed: DataFrame
     result: DataFrame
     sheets: ErpSheets
+    lines: DataFrame  # the batch's sheets with their date and number of lines
 
 
 def refresh_frames(
@@ -174,8 +189,9 @@ def refresh_frames(
     When no sheet is accepted the result is empty and the history must stay as it was.
     """
     batch, sheets = normalize_frames(files, cells, as_of, run_ts, sheets)
+    lines = sheet_lines(sheets, as_of)
     old = previous.select(*HISTORY_COLUMNS)
-    kept = history.anti_join_dates(old, batch) if replace_dates else old
+    kept = history.anti_join_dates(old, lines) if replace_dates else old
     cols = HISTORY_COLUMNS + TIE_BREAK_COLUMNS
     union = history.with_tie_break_columns(kept).select(*cols).unionByName(
         history.with_tie_break_columns(batch).select(*cols)
@@ -184,7 +200,7 @@ def refresh_frames(
     windowed = cleaning.last_months_by_clock(deduped, as_of)
     any_accepted = sheets.per_file.filter(F.col("accepted")).exists()
     result = accuracy_metrics(windowed.filter(any_accepted)).select(*HISTORY_COLUMNS, *METRIC_COLUMNS)
-    return Refresh(batch, old, kept, union, deduped, windowed, result, sheets)
+    return Refresh(batch, old, kept, union, deduped, windowed, result, sheets, lines)
 
 
 # ---------------------------------------------------------------------------------------
@@ -328,47 +344,62 @@ def refresh_history_frame(spark: SparkSession, data_dir: str, as_of: dt.date = R
     return refresh_frames(files, cells, _history(spark, data_dir), as_of, run_ts)
 
 
-def _count(df: DataFrame) -> Column:
-    return df.select(F.count(F.lit(1))).scalar()
-
+def merge_figures(r: Refresh, as_of: dt.date) -> DataFrame:
+    """Line counts of every merge stage and the dates of the result, as one row.
 
-def merge_audit_frame(r: Refresh) -> DataFrame:
-    """Row counts at each merge stage, as one row of scalar subqueries (no cross join)."""
-    spark = r.batch.sparkSession
-    final = _count(r.result)
-    return spark.range(1).select(
-        _count(r.batch).alias("batch_rows"),
-        _count(r.history).alias("history_rows"),
-        _count(r.kept).alias("history_kept"),
-        (_count(r.union) - _count(r.deduped)).alias("removed_dedup"),
-        (_count(r.deduped) - _count(r.windowed)).alias("removed_window"),
-        final.alias("final_rows"),
+    Each line's key is tagged with the stage that it comes from, and one aggregate over the keys
+    counts them all, so history and sheets are read once. When no sheet is accepted there is no
+    result.
+    """
+    dates = r.lines.select("dt_inventario").distinct().withColumn("resent", F.lit(True))
+    resent = F.coalesce("resent", F.lit(False))
+    old = r.history.select(*HISTORY_KEY).join(F.broadcast(dates), "dt_inventario", "left")
+    tagged = old.select(*HISTORY_KEY, F.when(resent, "replaced").otherwise("kept").alias("stage"))
+    tagged = tagged.unionByName(r.batch.select(*HISTORY_KEY, F.lit("batch").alias("stage")))
+    stages = [F.count_if(F.col("stage") == s).alias(s) for s in ("batch", "kept", "replaced")]
+    keys = tagged.groupBy(*HISTORY_KEY).agg(*stages)
+    merged = F.col("batch") + F.col("kept") > 0
+    recent = merged & F.coalesce(F.col("dt_inventario") >= F.lit(month_cutoff(as_of, cleaning.RETENTION_MONTHS)), F.lit(False))
+    sheets = r.sheets.per_file.agg(F.count(F.lit(1)).alias("found"), F.count_if("accepted").alias("accepted"))
+    counts = keys.agg(
+        *(F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in ("batch", "kept", "replaced")),
+        F.count_if(merged).alias("keys"),
+        F.count_if(recent).alias("recent"),
+        F.min(F.when(recent, F.col("dt_inventario"))).alias("first"),
+        F.max(F.when(recent, F.col("dt_inventario"))).alias("last"),
     )
+    return counts.select("*", sheets.select("found").scalar().alias("found"), sheets.select("accepted").scalar().alias("accepted"))
 
 
-def merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts at each stage of the history merge, without writing anything."""
-    return merge_audit_frame(refresh_history_frame(spark, data_dir))
+def merge_audit_frame(figures: DataFrame) -> DataFrame:
+    return figures.selectExpr(
+        "batch AS batch_rows",
+        "kept + replaced AS history_rows",
+        "kept AS history_kept",
+        "batch + kept - keys AS removed_dedup",
+        "keys - recent AS removed_window",
+        "if(accepted > 0, recent, 0L) AS final_rows",
+    )
 
 
-def run_summary_frame(r: Refresh) -> DataFrame:
-    spark = r.batch.sparkSession
-    per_file = r.sheets.per_file
-    stats = r.result.agg(
-        F.count(F.lit(1)).alias("n"), F.min("dt_inventario").alias("lo"), F.max("dt_inventario").alias("hi")
-    )
-    return spark.range(1).select(
-        _count(per_file).alias("arquivos_encontrados"),
-        _count(per_file.filter(F.col("accepted"))).alias("arquivos_processados"),
-        stats.select("n").scalar().alias("linhas_finais"),
-        stats.select("lo").scalar().alias("data_min"),
-        stats.select("hi").scalar().alias("data_max"),
+def run_summary_frame(figures: DataFrame) -> DataFrame:
+    return figures.selectExpr(
+        "found AS arquivos_encontrados",
+        "accepted AS arquivos_processados",
+        "if(accepted > 0, recent, 0L) AS linhas_finais",
+        "if(accepted > 0, first, null) AS data_min",
+        "if(accepted > 0, last, null) AS data_max",
     )
 
 
-def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_audit(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DAY) -> DataFrame:
+    """Row counts at each stage of the history merge, without writing anything."""
+    return merge_audit_frame(merge_figures(refresh_history_frame(spark, data_dir, as_of), as_of))
+
+
+def run_summary(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DAY) -> DataFrame:
     """Files found and processed, final rows and date range of a history refresh, without writing."""
-    return run_summary_frame(refresh_history_frame(spark, data_dir))
+    return run_summary_frame(merge_figures(refresh_history_frame(spark, data_dir, as_of), as_of))
 
 
 def file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,10 +425,24 @@ def file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # The older upsert job: pattern aliases, zero-defaulted quantities, inconsistency flag
 
 
-def reconcile_batch(files: DataFrame, cells: DataFrame, as_of: dt.date, run_ts: dt.datetime) -> DataFrame:
-    """Batch lines of the older job; sheets whose name has an impossible ISO date are left out."""
+def reconcile_sheets(files: DataFrame, cells: DataFrame) -> ErpSheets:
+    """ERP sheets by the older job's names. It needs a file date that exists, and ERP and WMS quantities."""
     sheets = read_erp_sheets(files, cells, by_pattern=True)
-    text = canonical_text_rows(sheets).filter(~filename_iso_error(F.col("file_name")))
+    missing = F.filter("missing", lambda c: c != "qtd_dif")
+    bad_date = filename_iso_error(F.col("file_name"))
+    per_file = sheets.per_file.withColumns({"missing": missing, "bad_date": bad_date, "accepted": F.col("has_header") & (F.size(missing) == 0) & ~bad_date})
+    return ErpSheets(per_file, sheets.rows)
+
+
+def failed_reconcile_sheets(sheets: ErpSheets) -> DataFrame:
+    """Sheets that the older job leaves out whole, with the reason."""
+    found = failed_sheets(sheets).join(sheets.per_file.select("file_id", "bad_date"), "file_id")
+    return found.select("file_id", "status", F.when(F.col("bad_date"), "invalid_file_date").otherwise(F.col("error")).alias("error"))
+
+
+def reconcile_batch(sheets: ErpSheets, as_of: dt.date, run_ts: dt.datetime) -> DataFrame:
+    """Batch lines of the older job."""
+    text = canonical_text_rows(sheets, only_accepted=True)
     erp_q = parse_number_or_zero("qtd_erp")
     wms_q = parse_number_or_zero("qtd_wms")
     computed = wms_q - erp_q
@@ -422,18 +467,9 @@ def reconcile_batch(files: DataFrame, cells: DataFrame, as_of: dt.date, run_ts:
     )
 
 
-def bad_date_sheets(files: DataFrame) -> DataFrame:
-    """ERP sheets the older job sets aside: the name holds an impossible ISO date."""
-    return erp_sheets(files).filter(filename_iso_error(F.col("file_name"))).select(
-        "file_id", F.lit("failed").alias("status"), F.lit("invalid_file_date").alias("error")
-    )
-
-
-def reconcile_frames(
-    files: DataFrame, cells: DataFrame, previous: DataFrame, as_of: dt.date, run_ts: dt.datetime
-) -> DataFrame:
+def reconcile_frames(sheets: ErpSheets, previous: DataFrame, as_of: dt.date, run_ts: dt.datetime) -> DataFrame:
     """Upsert by key (old keys survive), then the clock window and the accuracy metrics."""
-    batch = reconcile_batch(files, cells, as_of, run_ts)
+    batch = reconcile_batch(sheets, as_of, run_ts)
     cols = HISTORY_COLUMNS + ["flag_inconsistencia"] + TIE_BREAK_COLUMNS
     old = history.with_tie_break_columns(
         previous.select(*HISTORY_COLUMNS).withColumn("flag_inconsistencia", F.lit(None).cast("boolean"))
@@ -445,5 +481,4 @@ def reconcile_frames(
 
 
 def reconcile_upsert(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DAY, run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    files, cells = _inputs(spark, data_dir)
-    return reconcile_frames(files, cells, _history(spark, data_dir), as_of, run_ts)
+    return reconcile_frames(reconcile_sheets(*_inputs(spark, data_dir)), _history(spark, data_dir), as_of, run_ts)

@@ -484,7 +484,7 @@ v1_batch AS (
     {_decimal(_strip('valor_dif'))} AS valor_dif, motivo, {_store('file_name', False)} AS loja, {_TS} AS ingestion_ts,
     {_cents_differ(_decimal(_strip('qtd_dif')), _V1_COMPUTED)} AS flag_inconsistencia,
     modified_at, source_file, source_row
-  FROM erp_text WHERE NOT ({_iso_text('file_name')} <> '' AND {_iso('file_name')} IS NULL)
+  FROM erp_text WHERE has_erp AND has_wms AND NOT ({_iso_text('file_name')} <> '' AND {_iso('file_name')} IS NULL)
 ), merged AS (
   SELECT {_HIST_COLS}, NULL::BOOLEAN AS flag_inconsistencia, NULL::TIMESTAMP AS modified_at,
     NULL::VARCHAR AS source_file, NULL::BIGINT AS source_row

@@ -1,7 +1,8 @@
-"""Jobs that write: the history refresh with snapshot switching, CSV export, dashboard table.
+"""Jobs that write: the count table, the history refresh, and what is kept beside them.
 
-Each job writes a complete new snapshot and only then switches to it, so a stopped run
-leaves the previous output whole and re-running it gives the same result.
+Each run writes its tables, the files it had to leave out and its counts to one release and
+shows them together, so a stopped run leaves the previous release whole and running it again
+gives the same result.
 """
 
 from __future__ import annotations
@@ -13,90 +14,155 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stocktake.operators import cleaning, sinks
+from stocktake.functions.dates import month_cutoff_date
+from stocktake.operators import cleaning, history, sinks
+from stocktake.operators.reconcile import accuracy_metrics
 from stocktake.plans import counts, erp
 from stocktake.plans.params import RERUN_TS, RUN_DAY, RUN_TS
-from stocktake.sources.history import HISTORY_SCHEMA, read_history
-from stocktake.sources.tables import INVENTORY_HISTORY, LANDING_FILES, SHEET_CELLS, read_table
+from stocktake.sources.history import HISTORY, read_history
+from stocktake.sources.releases import EmptyOutputError, Release
+from stocktake.sources.tables import COUNT_LINES, INVENTORY_HISTORY, LANDING_FILES, SHEET_CELLS, read_table
 from stocktake.sources.workspace import new_run_dir
 
+FAILED_SHEETS, FAILED_FILES, DASHBOARD, AUDIT, SUMMARY = "failed_sheets", "failed_files", "dashboard", "audit", "summary"
+COUNTS, COUNTS_CSV = "counts", "counts_csv"
 
-@dataclass
-class RefreshRun:
-    snapshot: str | None  # None when no sheet was valid and nothing was written
-    summary: DataFrame
-    audit: DataFrame
 
+# ---------------------------------------------------------------------------------------
+# History refresh
 
-def run_refresh(
-    files: DataFrame,
-    cells: DataFrame,
-    previous: DataFrame,
-    history_root: str,
-    as_of: dt.date,
-    run_ts: dt.datetime,
-    publish_root: str | None = None,
-) -> RefreshRun:
-    """Refresh the history under ``history_root`` from ERP sheets.
 
-    The result is written as a new snapshot partitioned by ``dt_inventario`` and then
-    switched in; it is published too when ``publish_root`` is given. When no sheet is
-    valid, or the result would be empty, nothing is written.
+def write_refresh(release: Release, files: DataFrame, cells: DataFrame, previous: DataFrame, as_of: dt.date, run_ts: dt.datetime) -> bool:
+    """Refresh a release's history from ERP sheets; false if no sheet is valid, which leaves it as it is.
 
-    The date window reaches the scan of the history, so expired lines are neither read nor
-    shuffled for the snapshot. The merge audit counts them in a pass of its own over the key
-    columns. The run summary reads the written snapshot and the per-sheet table.
+    A re-sent date is replaced for every store, so a history that earlier refreshes wrote only
+    changes on the batch's dates: those are written, expired ones leave, and all others keep
+    their files unread. ``previous`` is merged line by line where there is no such history yet.
+    The release also gets the sheets left out, the run summary and the merge audit.
     """
+    sheets = erp.read_erp_sheets(files, cells)
+    release.write(FAILED_SHEETS, erp.failed_sheets(sheets))
+    found, valid = sheets.per_file.agg(F.count(F.lit(1)), F.count_if("accepted")).first()
+    if not valid:
+        return False
+    cutoff = month_cutoff_date(as_of, cleaning.RETENTION_MONTHS)
+    if HISTORY in release:
+        batch, _ = erp.normalize_frames(files, cells, as_of, run_ts, sheets)
+        resent = {str(r["dt_inventario"]): r["lines"] for r in erp.sheet_lines(sheets, as_of).groupBy("dt_inventario").agg(F.sum("lines").alias("lines")).collect()}
+        old = release.day_counts(HISTORY)
+        kept = {day: count for day, count in old.items() if day not in resent}
+        old_rows, kept_rows = sum(old.values()), sum(kept.values())
+        expired = sum(count for day, count in kept.items() if day < cutoff.isoformat())
+        if any(day < cutoff.isoformat() for day in resent):
+            expired += batch.where(F.col("dt_inventario") < F.lit(cutoff)).select(*erp.HISTORY_KEY).distinct().count()
+        merged = history.dedupe_keep_latest(batch, erp.HISTORY_KEY, "ingestion_ts", erp.TIE_BREAK_COLUMNS)
+        result = accuracy_metrics(cleaning.last_months_by_clock(merged, as_of)).select(*erp.HISTORY_COLUMNS, *erp.METRIC_COLUMNS)
+        batch_rows = sum(resent.values())
+    else:
+        r = erp.refresh_frames(files, cells, previous, as_of, run_ts, sheets=sheets)
+        old_rows, kept_rows = previous.count(), r.kept.count()
+        expired = r.union.where(F.col("dt_inventario") < F.lit(cutoff)).select(*erp.HISTORY_KEY).distinct().count()
+        batch_rows = r.lines.agg(F.coalesce(F.sum("lines"), F.lit(0))).first()[0]
+        result = r.result
+    release.write_days(HISTORY, result, "dt_inventario", ["loja", "item_id"], others=True, since=cutoff)
+    days = release.day_counts(HISTORY)
+    final = sum(days.values())
+    if not final:
+        raise EmptyOutputError(f"refusing to replace the history in {release.root} with an empty result")
+    first, last = (dt.date.fromisoformat(pick(days)) for pick in (min, max))
     spark = files.sparkSession
-    r = erp.refresh_frames(files, cells, previous, as_of, run_ts)
-    if r.sheets.per_file.filter(F.col("accepted")).isEmpty():
-        return RefreshRun(None, erp.run_summary_frame(r), erp.merge_audit_frame(r))
-    snap = sinks.write_table(r.result, history_root, partition_by=["dt_inventario"], cluster_by=["loja", "item_id"])
-    written = read_history(spark, history_root)
-    final = written.count()
-    from_batch = F.col("source_file").isNotNull()
-    keys = r.union.groupBy(*erp.HISTORY_KEY).agg(F.count_if(from_batch).alias("batch"), F.count_if(~from_batch).alias("kept"))
-    n = keys.agg(F.sum("batch").alias("batch"), F.sum("kept").alias("kept"), F.count("*").alias("keys")).first()
-    audit = spark.createDataFrame(
-        [(n["batch"], previous.count(), n["kept"], n["batch"] + n["kept"] - n["keys"], n["keys"] - final, final)],
-        "batch_rows bigint, history_rows bigint, history_kept bigint, removed_dedup bigint, removed_window bigint, final_rows bigint",
+    release.write(SUMMARY, spark.createDataFrame([(found, valid, final, first, last)], "arquivos_encontrados bigint, arquivos_processados bigint, linhas_finais bigint, data_min date, data_max date"))
+    release.write(
+        AUDIT,
+        spark.createDataFrame(
+            [(batch_rows, old_rows, kept_rows, batch_rows + kept_rows - expired - final, expired, final)],
+            "batch_rows bigint, history_rows bigint, history_kept bigint, removed_dedup bigint, removed_window bigint, final_rows bigint",
+        ),
     )
-    per_file = r.sheets.per_file
-    summary = spark.range(1).select(
-        per_file.select(F.count(F.lit(1))).scalar().alias("arquivos_encontrados"),
-        per_file.select(F.count_if(F.col("accepted"))).scalar().alias("arquivos_processados"),
-        F.lit(final).cast("bigint").alias("linhas_finais"),
-        written.select(F.min("dt_inventario")).scalar().alias("data_min"),
-        written.select(F.max("dt_inventario")).scalar().alias("data_max"),
-    )
-    if publish_root:
-        sinks.publish_table(written, publish_root, run_ts)
-    return RefreshRun(snap, summary, audit)
+    return True
+
 
+def run_refresh(files: DataFrame, cells: DataFrame, previous: DataFrame, root: str, as_of: dt.date, run_ts: dt.datetime) -> Release:
+    """Refresh the history under ``root`` (see :func:`write_refresh`) and publish it for dashboards."""
+    release = Release(files.sparkSession, root)
+    if write_refresh(release, files, cells, previous, as_of, run_ts):
+        release.write(DASHBOARD, sinks.stamped(release.read(HISTORY), run_ts))
+    release.commit()
+    return release
 
-def _refresh_once(spark: SparkSession, data_dir: str, root: str, previous: DataFrame, run_ts) -> DataFrame:
-    files = read_table(spark, data_dir, LANDING_FILES)
-    cells = read_table(spark, data_dir, SHEET_CELLS)
-    run_refresh(files, cells, previous, root, RUN_DAY, run_ts)
+
+def _refresh_once(spark: SparkSession, data_dir: str, root: str, run_ts: dt.datetime) -> DataFrame:
+    tables = (read_table(spark, data_dir, name) for name in (LANDING_FILES, SHEET_CELLS, INVENTORY_HISTORY))
+    run_refresh(*tables, root, RUN_DAY, run_ts)
     return read_history(spark, root)
 
 
 def refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the kept history from the ERP sheets and return the new current history."""
-    root = new_run_dir(spark, "history")
-    return _refresh_once(spark, data_dir, root, read_table(spark, data_dir, INVENTORY_HISTORY), RUN_TS)
+    return _refresh_once(spark, data_dir, new_run_dir(spark, "history"), RUN_TS)
 
 
 def write_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The refreshed history as read back from its partitioned snapshot."""
+    """The refreshed history as read back from its folders by date."""
     return refresh_history(spark, data_dir)
 
 
 def rerun_refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A second refresh over the first one's output: only the batch's load times change."""
     root = new_run_dir(spark, "history")
-    first = _refresh_once(spark, data_dir, root, read_table(spark, data_dir, INVENTORY_HISTORY), RUN_TS)
-    return _refresh_once(spark, data_dir, root, first, RERUN_TS)
+    _refresh_once(spark, data_dir, root, RUN_TS)
+    return _refresh_once(spark, data_dir, root, RERUN_TS)
+
+
+def run_replace_dates(batch: DataFrame, previous: DataFrame, root: str) -> DataFrame:
+    """Save a history in which the batch's dates hold exactly the batch's lines. Other dates keep their files.
+
+    ``previous`` is the history to start from if ``root`` has none yet.
+    """
+    release = Release(batch.sparkSession, root)
+    lines = batch.select(*erp.HISTORY_COLUMNS) if HISTORY in release else history.replace_history_dates(previous, batch)
+    release.write_days(HISTORY, lines, "dt_inventario", ["loja", "item_id"], others=True)
+    if not release.day_counts(HISTORY):
+        raise EmptyOutputError(f"refusing to replace the history in {root} with an empty result")
+    release.commit()
+    return release.read(HISTORY)
+
+
+def replace_history_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the history without re-sent dates, plus the whole ERP batch, and return it."""
+    return run_replace_dates(erp.normalize_erp(spark, data_dir), read_table(spark, data_dir, INVENTORY_HISTORY), new_run_dir(spark, "replaced"))
+
+
+def normalize_erp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical lines of every accepted ERP sheet. Rejected ones are stored with the columns they lack."""
+    files, cells = read_table(spark, data_dir, LANDING_FILES), read_table(spark, data_dir, SHEET_CELLS)
+    batch, sheets = erp.normalize_frames(files, cells, RUN_DAY, RUN_TS)
+    release = Release(spark, new_run_dir(spark, "erp-lines"))
+    release.write(FAILED_SHEETS, erp.failed_sheets(sheets))
+    release.commit()
+    return batch.select(*erp.NORMALIZED_COLUMNS)
+
+
+def run_reconcile(files: DataFrame, cells: DataFrame, previous: DataFrame, root: str, as_of: dt.date, run_ts: dt.datetime) -> Release:
+    """The older upsert job: its result becomes the next history, with the sheets that it left out beside it."""
+    sheets = erp.reconcile_sheets(files, cells)
+    release = Release(files.sparkSession, root)
+    release.write(FAILED_SHEETS, erp.failed_reconcile_sheets(sheets))
+    release.write_days(HISTORY, erp.reconcile_frames(sheets, previous, as_of, run_ts), "dt_inventario", ["loja", "item_id"])
+    if not release.day_counts(HISTORY):
+        raise EmptyOutputError(f"refusing to replace the history in {root} with an empty result")
+    release.commit()
+    return release
+
+
+def reconcile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the ERP sheets into the history the older way and return the saved history."""
+    tables = (read_table(spark, data_dir, name) for name in (LANDING_FILES, SHEET_CELLS, INVENTORY_HISTORY))
+    return run_reconcile(*tables, new_run_dir(spark, "reconciled"), RUN_DAY, RUN_TS).read(HISTORY)
+
+
+# ---------------------------------------------------------------------------------------
+# Count table
 
 
 CONSOLIDATED_SCHEMA = T.StructType(
@@ -142,79 +208,57 @@ def publish_table(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_
     return sinks.read_table_root(spark, root, schema)
 
 
+def write_counts(release: Release, raw: DataFrame, failed: DataFrame) -> DataFrame:
+    """Clean raw count rows into a release, with the funnel of row counts and the files left out."""
+    release.write(FAILED_FILES, failed)
+    table, funnel = cleaning.audited_counts(raw, key=("source_file", "source_row"))
+    release.write(AUDIT, funnel)
+    return release.write(COUNTS, table, filled=True)
 
-RECONCILED_SCHEMA = T.StructType(
-    [f for f in HISTORY_SCHEMA.fields if f.name not in ("dif_abs", "acuracia")]
-    + [T.StructField("flag_inconsistencia", T.BooleanType())]
-    + [f for f in HISTORY_SCHEMA.fields if f.name in ("dif_abs", "acuracia")]
-)
 
+def run_counts(raw: DataFrame, failed: DataFrame, root: str, run_ts: dt.datetime) -> Release:
+    """The count run: clean, write the table as Parquet and CSV, and publish it with its run time."""
+    release = Release(raw.sparkSession, root)
+    table = write_counts(release, raw, failed)
+    first = table.columns[0]
+    release.write(COUNTS_CSV, table.withColumnRenamed(first, sinks.BOM + first), csv=(sinks.CSV_WRITE_OPTIONS, sinks.CSV_READ_OPTIONS))
+    release.write(DASHBOARD, sinks.stamped(table, run_ts))
+    release.commit()
+    return release
 
-@dataclass
-class ReconcileRun:
-    snapshot: str
-    quarantined: DataFrame  # sheets left out because their file name has an impossible date
 
+def run_consolidate_counts(files: DataFrame, lines: DataFrame, cells: DataFrame, root: str, run_ts: dt.datetime, on_error: str = "skip") -> Release:
+    """The count run over every usable count file.
 
-def run_reconcile(
-    files: DataFrame,
-    cells: DataFrame,
-    previous: DataFrame,
-    history_root: str,
-    as_of: dt.date,
-    run_ts: dt.datetime,
-) -> ReconcileRun:
-    """The older upsert job: write its result as the next history snapshot, by date."""
-    result = erp.reconcile_frames(files, cells, previous, as_of, run_ts)
-    snap = sinks.write_table(result, history_root, partition_by=["dt_inventario"], cluster_by=["loja", "item_id"])
-    return ReconcileRun(snap, erp.bad_date_sheets(files))
+    Workbooks whose header is not found are set aside and named (``on_error='skip'``) or
+    stop the run before anything is written (``'fail'``).
+    """
+    if on_error not in ("skip", "fail"):
+        raise ValueError("on_error must be 'skip' or 'fail'")
+    failed = counts.header_failures(counts.workbook_grid(files, cells))
+    if on_error == "fail":
+        counts.refuse_failures(failed)
+    return run_counts(counts.consolidate_frames(files, lines, cells), failed, root, run_ts)
 
 
-def reconcile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the ERP sheets into the history the older way and read the new snapshot back."""
-    root = new_run_dir(spark, "reconciled")
-    run_reconcile(
-        read_table(spark, data_dir, LANDING_FILES),
-        read_table(spark, data_dir, SHEET_CELLS),
-        read_table(spark, data_dir, INVENTORY_HISTORY),
-        root,
-        RUN_DAY,
-        RUN_TS,
-    )
-    return sinks.read_table_root(spark, root, RECONCILED_SCHEMA)
+def consolidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard count table of every usable count file, as its run has stored it."""
+    tables = (read_table(spark, data_dir, name) for name in (LANDING_FILES, COUNT_LINES, SHEET_CELLS))
+    return run_consolidate_counts(*tables, new_run_dir(spark, "counts"), RUN_TS).read(COUNTS)
 
 
-@dataclass
-class CountRun:
-    csv_snapshot: str
-    table_snapshot: str
-    quarantined: DataFrame  # workbooks set aside: file_id, status, error
-    audit: DataFrame  # one row of the count-cleaning funnel
+def clean_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count lines typed and windowed, with the funnel of row counts stored beside."""
+    table, funnel = cleaning.audited_counts(read_table(spark, data_dir, COUNT_LINES))
+    release = Release(spark, new_run_dir(spark, "count-audit"))
+    release.write(AUDIT, funnel)
+    release.commit()
+    return table
 
 
-def run_consolidate_counts(
-    files: DataFrame,
-    lines: DataFrame,
-    cells: DataFrame,
-    csv_root: str,
-    table_root: str,
-    run_ts: dt.datetime,
-    on_error: str = "skip",
-) -> CountRun:
-    """The count run: consolidate every usable count file, clean it, write CSV and publish.
-
-    Workbooks whose header is not found are set aside and named (``on_error='skip'``) or
-    stop the run before anything is written (``'fail'``). The cleaned table is written
-    as a CSV snapshot and published with its run time; an empty result replaces nothing.
-    """
-    if on_error not in ("skip", "fail"):
-        raise ValueError("on_error must be 'skip' or 'fail'")
-    quarantined = counts.header_failures(counts.workbook_grid(files, cells))
-    if on_error == "fail":
-        counts.refuse_failures(quarantined)
-    raw = counts.consolidate_frames(files, lines, cells)
-    table = cleaning.clean_counts(raw, key=("source_file", "source_row"))
-    csv_snap = sinks.write_csv(table, csv_root)
-    typed_back = sinks.read_csv_table(files.sparkSession, csv_root, CONSOLIDATED_SCHEMA)
-    table_snap = sinks.publish_table(typed_back, table_root, run_ts)
-    return CountRun(csv_snap, table_snap, quarantined, cleaning.audit_funnel(raw))
+def quarantine_bad_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count lines whose count time does not parse, stored in a table of their own for correction."""
+    release = Release(spark, new_run_dir(spark, "bad-dates"))
+    bad = release.write("bad_dates", counts.quarantine_bad_dates(spark, data_dir))
+    release.commit()
+    return bad

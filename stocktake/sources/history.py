@@ -1,7 +1,7 @@
 """Reading the previous run's history.
 
-The kept history is a table root of Parquet snapshots partitioned by inventory date
-(see :func:`stocktake.operators.sinks.write_table`). Older runs exported it as CSV;
+The kept history is the table ``history`` of a release, with a folder for each inventory date
+(see :mod:`stocktake.sources.releases`). Older runs exported it as CSV;
 :func:`read_history_csv` imports such an export. A missing history is an empty one; a
 history that exists but cannot be read is an error, never silently empty.
 """
@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from stocktake.sources.workspace import current_snapshot, path_exists
+from stocktake.sources.releases import read_released
+from stocktake.sources.workspace import path_exists
+
+HISTORY = "history"
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -53,11 +56,9 @@ def empty_history(spark: SparkSession) -> DataFrame:
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
-    """The current history snapshot under ``root``; empty when none was ever written."""
-    snap = current_snapshot(spark, root)
-    if snap is None:
-        return empty_history(spark)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(snap).select(*HISTORY_SCHEMA.fieldNames())
+    """The history in the current release under ``root``; empty when none was ever written."""
+    found = read_released(spark, root, HISTORY)
+    return empty_history(spark) if found is None else found
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -40,16 +40,18 @@ class Release:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}/release={self._id}"
 
-    def write(self, table: str, rows: DataFrame, filled: bool = False, csv_options: dict[str, str] | None = None) -> DataFrame:
-        """Replace a whole table. ``filled`` refuses one without rows. Returns it as written."""
+    def write(self, table: str, rows: DataFrame, filled: bool = False, csv: tuple[dict[str, str], dict[str, str]] | None = None) -> DataFrame:
+        """Replace a whole table and return it as written.
+
+        ``filled`` refuses one without rows. ``csv`` makes it a table of CSV files, with these
+        options for writing and for reading.
+        """
         path = self.path(table)
-        (rows.write.options(**csv_options).csv if csv_options else rows.write.parquet)(path)
-        entry = {"columns": rows.schema.jsonValue(), "folders": {"": [path[len(self.root) + 1 :], None]}, "csv": csv_options}
+        (rows.write.options(**csv[0]).csv if csv else rows.write.parquet)(path)
+        entry = {"columns": rows.schema.jsonValue(), "folders": {"": [path[len(self.root) + 1 :], None]}, "csv": csv and csv[1]}
         written = _read(self._spark, self.root, table, entry)
-        count = written.count() if filled or not csv_options else None
-        if filled and not count:
+        if filled and written.isEmpty():
             raise EmptyOutputError(f"refusing to replace {table} in {self.root} with an empty result")
-        entry["folders"][""][1] = count
         self._tables[table] = entry
         return written
 
@@ -72,6 +74,9 @@ class Release:
         self._tables[table] = {"columns": rows.schema.jsonValue(), "folders": folders, "csv": None}
         return self.read(table)
 
+    def __contains__(self, table: str) -> bool:
+        return table in self._tables
+
     def read(self, table: str) -> DataFrame:
         """A table as this release will show it."""
         return _read(self._spark, self.root, table, self._tables[table])

@@ -4,6 +4,7 @@ Sheet cells stream in and are kept in a store. A sheet may arrive in parts, and
 have sheets of several stores, so each micro-batch rebuilds every date that it touches from
 all cells that have arrived for it, as one history refresh. The result is a new snapshot. A
 batch that runs again after a restart stores its cells twice; repeated cells count once.
+Sheets whose cells arrive before the file is listed wait, and join the first batch after that.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stocktake.functions.dates import filename_date_ddmmyy
 from stocktake.plans.publish import run_refresh
-from stocktake.sources.history import read_history
+from stocktake.sources.workspace import path_exists
 
 
 def start_erp_refresh(
@@ -44,15 +45,20 @@ def start_erp_refresh(
 
     arrived = f"{checkpoint.rstrip('/')}-cells"
 
+    def waiting(batch_id: int) -> str:
+        return f"{arrived}-unlisted/{batch_id}"
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = read_history(spark, history_root)
-        previous = initial_history if current.isEmpty() else current
         batch.write.mode("append").parquet(arrived)
         cells = spark.read.schema(schema).parquet(arrived).dropDuplicates(["file_id", "row_no"])
         dated = files().withColumn("_date", filename_date_ddmmyy(F.col("file_name"), as_of))
-        touched = dated.join(batch.select("file_id").distinct(), "file_id", "left_semi").select("_date").distinct()
+        changed = batch.select("file_id").distinct()
+        if batch_id and path_exists(spark, waiting(batch_id - 1)):
+            changed = changed.union(spark.read.schema(changed.schema).parquet(waiting(batch_id - 1))).distinct()
+        changed.join(dated, "file_id", "left_anti").write.mode("append").parquet(waiting(batch_id))
+        touched = dated.join(changed, "file_id", "left_semi").select("_date").distinct()
         sheets = dated.join(touched, "_date", "left_semi").drop("_date")
-        run_refresh(sheets, cells.join(sheets.select("file_id"), "file_id", "left_semi"), previous, history_root, as_of, run_ts)
+        run_refresh(sheets, cells.join(sheets.select("file_id"), "file_id", "left_semi"), initial_history, history_root, as_of, run_ts)
 
     return (
         reader.parquet(cells_dir)

@@ -33,6 +33,22 @@ def test_refresh_stream_equals_one_refresh(spark, small_dir, tmp_path):
     assert_same_rows(rows_of_spark(read_history(spark, str(tmp_path / "history"))), rows_of_spark(publish.refresh_history(spark, small_dir)))
 
 
+def test_stream_keeps_cells_of_unlisted_files(spark, small_dir, tmp_path):
+    cells = spark.read.parquet(f"{small_dir}/sheet_cells.parquet")
+    files = spark.read.parquet(f"{small_dir}/landing_files.parquet")
+    history = spark.read.parquet(f"{small_dir}/inventory_history.parquet")
+    late = files.where("folder = 'erp'").agg({"file_id": "min"}).first()[0]
+    source = tmp_path / "source"
+    source.mkdir()
+    for i, part in enumerate((cells.where(f"file_id = '{late}'"), cells.where(f"file_id != '{late}'"))):
+        part.coalesce(1).write.parquet(str(tmp_path / f"part-{i}"))
+        os.rename(glob.glob(f"{tmp_path}/part-{i}/part-*.parquet")[0], source / f"{i}.parquet")
+        # the first batch brings the cells of a file that is listed before the second one
+        listed = files if i else files.where(f"file_id != '{late}'")
+        start_erp_refresh(spark, lambda: listed, str(source), str(tmp_path / "history"), history, str(tmp_path / "ckpt"), RUN_DAY, RUN_TS).awaitTermination()
+    assert_same_rows(rows_of_spark(read_history(spark, str(tmp_path / "history"))), rows_of_spark(publish.refresh_history(spark, small_dir)))
+
+
 def test_line_numbers_hold_on_another_cluster(spark, tmp_path):
     for k in range(12):
         (tmp_path / f"f{k}.csv").write_text("a\n" + "".join(f"{n}\n" for n in range(1, 40 + k)))

@@ -8,10 +8,11 @@ import xml.etree.ElementTree as ET
 import pytest
 from pyspark.sql import functions as F
 
-from stocktake.operators import sinks
-from stocktake.plans import counts, erp, legacy, publish, expected_sql as R, streams
+from stocktake.operators import cleaning, sinks
+from stocktake.plans import counts, erp, headers, legacy, publish, expected_sql as R, streams
 from stocktake.plans.params import RERUN_TS, RUN_DAY, RUN_TS
 from stocktake.sources.history import read_history
+from stocktake.sources.releases import read_released
 from stocktake.sources.spreadsheetml import spreadsheetml_grid, spreadsheetml_status
 from stocktake.sources.workspace import current_snapshot
 from stocktake.streaming.count_ingest import read_counts, start_count_ingest
@@ -59,8 +60,8 @@ def test_history_snapshot_is_partitioned_by_date(spark, small_dir):
     cells = spark.read.parquet(f"{small_dir}/sheet_cells.parquet")
     prev = spark.read.parquet(f"{small_dir}/inventory_history.parquet")
     run = publish.run_refresh(files, cells, prev, root, RUN_DAY, RUN_TS)
-    assert run.snapshot and glob.glob(f"{run.snapshot}/dt_inventario=*")
-    audit = run.audit.first()
+    assert glob.glob(f"{run.path('history')}/dt_inventario=*")
+    audit = run.read("audit").first()
     assert audit.final_rows == audit.batch_rows + audit.history_kept - audit.removed_dedup - audit.removed_window
     assert audit.final_rows == read_history(spark, root).count()
 
@@ -71,8 +72,8 @@ def test_refresh_without_valid_sheet_leaves_history(spark, small_dir):
     cells = spark.read.parquet(f"{small_dir}/sheet_cells.parquet")
     prev = spark.read.parquet(f"{small_dir}/inventory_history.parquet")
     run = publish.run_refresh(files, cells, prev, root, RUN_DAY, RUN_TS)
-    assert run.snapshot is None and current_snapshot(spark, root) is None
-    s = run.summary.first()
+    assert "history" not in run and read_history(spark, root).count() == 0
+    s = erp.run_summary_frame(erp.merge_figures(erp.refresh_frames(files, cells, prev, RUN_DAY, RUN_TS), RUN_DAY)).first()
     assert s.arquivos_processados == 0 and s.linhas_finais == 0 and s.data_min is None
 
 
@@ -205,10 +206,18 @@ def test_written_audit_equals_stage_counts(spark, small_dir):
     cells = spark.read.parquet(f"{small_dir}/sheet_cells.parquet")
     prev = spark.read.parquet(f"{small_dir}/inventory_history.parquet")
     run = publish.run_refresh(files, cells, prev, root, RUN_DAY, RUN_TS)
-    lazy = erp.merge_audit_frame(erp.refresh_frames(files, cells, prev, RUN_DAY, RUN_TS))
-    assert run.audit.first().asDict() == lazy.first().asDict()
-    s = run.summary.first()
-    assert s.linhas_finais == read_history(spark, root).count() and s.arquivos_processados > 0
+    for _ in range(2):  # the second run only changes the batch's dates
+        figures = erp.merge_figures(erp.refresh_frames(files, cells, prev, RUN_DAY, RUN_TS), RUN_DAY)
+        assert run.read("audit").first() == erp.merge_audit_frame(figures).first()
+        assert run.read("summary").first() == erp.run_summary_frame(figures).first()
+        assert run.read("summary").first().linhas_finais == read_history(spark, root).count() > 0
+        prev = read_history(spark, root)
+        before = {f for f in prev.inputFiles()}
+        run = publish.run_refresh(files, cells, prev, root, RUN_DAY, RERUN_TS)
+    assert before & set(read_history(spark, root).inputFiles())
+    assert run.read("dashboard").count() == read_history(spark, root).count()
+    failed = {r.file_id: r.error for r in run.read("failed_sheets").collect()}
+    assert all(e.startswith("missing_columns: qtd_") or e == "no_header" for e in failed.values())
 
 
 def test_read_folder_manifest_lists_one_folder(spark):
@@ -245,19 +254,50 @@ def test_history_csv_missing_is_empty_and_garbage_fails(spark):
 
 
 def test_count_run_writes_csv_and_table_and_names_skipped(spark, mid_dir):
-    files = spark.read.parquet(f"{mid_dir}/landing_files.parquet")
-    lines = spark.read.parquet(f"{mid_dir}/count_lines.parquet")
-    cells = spark.read.parquet(f"{mid_dir}/sheet_cells.parquet")
-    csv_root, table_root = tempfile.mkdtemp(prefix="csv-"), tempfile.mkdtemp(prefix="dash-")
-    run = publish.run_consolidate_counts(files, lines, cells, csv_root, table_root, RUN_TS)
-    want = counts.consolidate_counts(spark, mid_dir).count()
-    assert spark.read.parquet(current_snapshot(spark, table_root)).count() == want
-    assert sinks.read_csv_table(spark, csv_root, publish.CONSOLIDATED_SCHEMA).count() == want
-    skipped = {r.file_id for r in run.quarantined.collect()}
-    headers = {r.file_id: r.header_row for r in __import__("stocktake.plans.headers", fromlist=["x"]).detect_header(spark, mid_dir).collect()}
-    assert skipped == {f for f, h in headers.items() if h is None}
-    a = run.audit.first()
-    assert a.linhas_finais == want
+    tables = [spark.read.parquet(f"{mid_dir}/{name}.parquet") for name in ("landing_files", "count_lines", "sheet_cells")]
+    root = tempfile.mkdtemp(prefix="counts-")
+    run = publish.run_consolidate_counts(*tables, root, RUN_TS)
+    want = rows_of_spark(counts.consolidate_counts(spark, mid_dir))
+    assert_same_rows(rows_of_spark(read_released(spark, root, "counts")), want)
+    assert_same_rows(rows_of_spark(read_released(spark, root, "counts_csv")), want)
+    assert {r[0] for r in run.read("dashboard").select("_last_pipeline_update").distinct().collect()} == {str(RUN_TS)}
+    skipped = {r.file_id for r in run.read("failed_files").collect()}
+    assert skipped == {r.file_id for r in headers.detect_header(spark, mid_dir).collect() if r.header_row is None}
+    raw = counts.consolidate(spark, mid_dir)
+    assert run.read("audit").first() == cleaning.audit_funnel(raw).first()
+    assert run.read("audit").first().linhas_finais == len(want)
     if skipped:
         with pytest.raises(counts.UnreadableFilesError):
-            publish.run_consolidate_counts(files, lines, cells, csv_root, table_root, RUN_TS, on_error="fail")
+            publish.run_consolidate_counts(*tables, root, RUN_TS, on_error="fail")
+
+
+def test_count_run_without_rows_replaces_nothing(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="counts-")
+    raw = counts.consolidate(spark, small_dir)
+    failed = spark.createDataFrame([], "file_id string, status string, error string")
+    publish.run_counts(raw.limit(50), failed, root, RUN_TS)
+    rows = read_released(spark, root, "counts").count()
+    with pytest.raises(sinks.EmptyOutputError):
+        publish.run_counts(raw.limit(0), failed, root, RUN_TS)
+    assert read_released(spark, root, "counts").count() == rows > 0
+
+
+def test_older_upsert_names_the_sheets_it_leaves_out(spark, mid_dir):
+    tables = [spark.read.parquet(f"{mid_dir}/{name}.parquet") for name in ("landing_files", "sheet_cells", "inventory_history")]
+    run = publish.run_reconcile(*tables, tempfile.mkdtemp(prefix="reconciled-"), RUN_DAY, RUN_TS)
+    failed = {r.file_id: r.error for r in run.read("failed_sheets").collect()}
+    names = {r.file_id: r.file_name for r in tables[0].collect()}
+    for file_id, error in failed.items():
+        assert error in ("no_header", "invalid_file_date", *(f"missing_columns: {c}" for c in ("qtd_erp", "qtd_wms", "qtd_erp, qtd_wms"))), names[file_id]
+
+
+def test_replaced_dates_are_saved_and_others_keep_their_files(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="replaced-")
+    history, batch = spark.read.parquet(f"{small_dir}/inventory_history.parquet"), erp.normalize_erp(spark, small_dir)
+    assert_same_rows(rows_of_spark(publish.run_replace_dates(batch, history, root)), rows_of_spark(erp.replace_history_dates(spark, small_dir)))
+    before = read_history(spark, root)
+    day = batch.agg(F.min("dt_inventario")).first()[0]
+    again = publish.run_replace_dates(batch.where(F.col("dt_inventario") == day).limit(1), history, root)
+    assert again.where(F.col("dt_inventario") == day).count() == 1
+    assert_same_rows(rows_of_spark(again.where(F.col("dt_inventario") != day)), rows_of_spark(before.where(F.col("dt_inventario") != day)))
+    assert len(set(before.inputFiles()) - set(again.inputFiles())) <= 8
