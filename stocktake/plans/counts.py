@@ -63,15 +63,15 @@ def workbook_grid(files: DataFrame, cells: DataFrame) -> DataFrame:
     return join_per_file(cells, books, how="left_semi", checkpoint=False)
 
 
-def grid_count_rows(grid_rows: DataFrame) -> DataFrame:
-    """Count rows of grid files (workbooks or converted legacy exports).
+def grid_count_rows(grid_rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Count rows of grid files (workbooks or converted legacy exports), by known ``headers`` if given.
 
     Per file: the header is found in the top rows; names are slugs with the alias table;
     blank-named columns and columns empty throughout that file are dropped; among equal
     names the leftmost remaining column is read; rows with no non-null cell are dropped.
     Files without a header give no rows (see :func:`header_failures`).
     """
-    headers = materialize(grid.detect_header(grid_rows, include_missing=False))
+    headers = materialize(grid.detect_header(grid_rows, include_missing=False) if headers is None else headers)
     rows = grid.data_rows(grid_rows, headers)
     names = grid.filled_duplicates(grid.header_names(headers), rows, grid.COUNT_LAYOUT)
     positions = materialize(grid.layout_positions(names, grid.COUNT_LAYOUT))

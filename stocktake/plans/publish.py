@@ -24,7 +24,8 @@ from stocktake.sources.releases import EmptyOutputError, Release
 from stocktake.sources.tables import COUNT_LINES, INVENTORY_HISTORY, LANDING_FILES, SHEET_CELLS, read_table
 from stocktake.sources.workspace import new_run_dir
 
-FAILED_SHEETS, FAILED_FILES, DASHBOARD, AUDIT, SUMMARY = "failed_sheets", "failed_files", "dashboard", "audit", "summary"
+FAILED_SHEETS, FAILED_FILES, DASHBOARD = "failed_sheets", "failed_files", "dashboard"
+COUNT_AUDIT, MERGE_AUDIT, RUN_SUMMARY = "count_audit", "merge_audit", "run_summary"
 COUNTS, COUNTS_CSV = "counts", "counts_csv"
 
 
@@ -71,9 +72,9 @@ def write_refresh(release: Release, files: DataFrame, cells: DataFrame, previous
         raise EmptyOutputError(f"refusing to replace the history in {release.root} with an empty result")
     first, last = (dt.date.fromisoformat(pick(days)) for pick in (min, max))
     spark = files.sparkSession
-    release.write(SUMMARY, spark.createDataFrame([(found, valid, final, first, last)], "arquivos_encontrados bigint, arquivos_processados bigint, linhas_finais bigint, data_min date, data_max date"))
+    release.write(RUN_SUMMARY, spark.createDataFrame([(found, valid, final, first, last)], "arquivos_encontrados bigint, arquivos_processados bigint, linhas_finais bigint, data_min date, data_max date"))
     release.write(
-        AUDIT,
+        MERGE_AUDIT,
         spark.createDataFrame(
             [(batch_rows, old_rows, kept_rows, batch_rows + kept_rows - expired - final, expired, final)],
             "batch_rows bigint, history_rows bigint, history_kept bigint, removed_dedup bigint, removed_window bigint, final_rows bigint",
@@ -212,13 +213,16 @@ def write_counts(release: Release, raw: DataFrame, failed: DataFrame) -> DataFra
     """Clean raw count rows into a release, with the funnel of row counts and the files left out."""
     release.write(FAILED_FILES, failed)
     table, funnel = cleaning.audited_counts(raw, key=("source_file", "source_row"))
-    release.write(AUDIT, funnel)
+    release.write(COUNT_AUDIT, funnel)
     return release.write(COUNTS, table, filled=True)
 
 
-def run_counts(raw: DataFrame, failed: DataFrame, root: str, run_ts: dt.datetime) -> Release:
-    """The count run: clean, write the table as Parquet and CSV, and publish it with its run time."""
-    release = Release(raw.sparkSession, root)
+def run_counts(raw: DataFrame, failed: DataFrame, root: str, run_ts: dt.datetime, release: Release | None = None) -> Release:
+    """The count run: clean, write the table as Parquet and CSV, and publish it with its run time.
+
+    ``release`` is one under ``root`` that already holds other tables of the run.
+    """
+    release = release or Release(raw.sparkSession, root)
     table = write_counts(release, raw, failed)
     first = table.columns[0]
     release.write(COUNTS_CSV, table.withColumnRenamed(first, sinks.BOM + first), csv=(sinks.CSV_WRITE_OPTIONS, sinks.CSV_READ_OPTIONS))
@@ -251,7 +255,7 @@ def clean_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count lines typed and windowed, with the funnel of row counts stored beside."""
     table, funnel = cleaning.audited_counts(read_table(spark, data_dir, COUNT_LINES))
     release = Release(spark, new_run_dir(spark, "count-audit"))
-    release.write(AUDIT, funnel)
+    release.write(COUNT_AUDIT, funnel)
     release.commit()
     return table
 
@@ -262,3 +266,35 @@ def quarantine_bad_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     bad = release.write("bad_dates", counts.quarantine_bad_dates(spark, data_dir))
     release.commit()
     return bad
+
+
+# ---------------------------------------------------------------------------------------
+# Both at once
+
+
+def run_nightly(files: DataFrame, lines: DataFrame, cells: DataFrame, previous: DataFrame, root: str, as_of: dt.date, run_ts: dt.datetime) -> Release:
+    """The count table and the refreshed history as one release, with every file that failed.
+
+    Readers see the tables of one night, never a mix of two. Without a valid sheet the history stays
+    as it was.
+    """
+    spark = files.sparkSession
+    release = Release(spark, root)
+    if not write_refresh(release, files, cells, previous, as_of, run_ts) and HISTORY not in release:
+        release.write_days(HISTORY, previous, "dt_inventario", ["loja", "item_id"])
+    failed = counts.header_failures(counts.workbook_grid(files, cells))
+    write_counts(release, counts.consolidate_frames(files, lines, cells), failed.unionByName(release.read(FAILED_SHEETS)))
+    release.commit()
+    return release
+
+
+def nightly_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the nightly release and describe its tables as read back: lines, first and last day."""
+    tables = (read_table(spark, data_dir, name) for name in (LANDING_FILES, COUNT_LINES, SHEET_CELLS, INVENTORY_HISTORY))
+    release = run_nightly(*tables, new_run_dir(spark, "nightly"), RUN_DAY, RUN_TS)
+
+    def described(table: str, day: str | None) -> DataFrame:
+        days = F.to_date(day) if day else F.lit(None).cast("date")
+        return release.read(table).agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("lines"), F.min(days).alias("first_date"), F.max(days).alias("last_date"))
+
+    return described(COUNTS, "data_contagem").unionByName(described(HISTORY, "dt_inventario")).unionByName(described(FAILED_FILES, None))

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.functions.dates import month_cutoff
+from stocktake.functions.text import strip_text
 from stocktake.operators import reports
-from stocktake.plans import erp
-from stocktake.plans.params import PREVIEW_ROWS, TOP_ITEMS
-from stocktake.sources.tables import INVENTORY_HISTORY, read_table
+from stocktake.operators.history import HISTORY_KEY
+from stocktake.plans import counts, erp
+from stocktake.plans.params import PREVIEW_ROWS, RUN_DAY, TOP_ITEMS
+from stocktake.sources.tables import INVENTORY_HISTORY, LANDING_FILES, read_table
 
 
 def order_by_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +135,46 @@ def recount_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_number_ptbr("_prev_qtd").alias("first_qtd_fisico"),
         parse_number_ptbr("qtd_fisico").alias("final_qtd_fisico"),
     )
+
+
+BIN = ["almox", "endereco", "item_id", "lote"]
+
+
+def latest_bin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent count of every bin, item and lot in the count table, however padded their texts are.
+
+    Counts at the same time go by the file modified later, then by file id and row, so that a recount
+    right below the first count wins.
+    """
+    table = counts.consolidate_counts(spark, data_dir)
+    files = read_table(spark, data_dir, LANDING_FILES).select(F.col("file_id").alias("source_file"), "modified_at")
+    trimmed = table.join(files, "source_file").withColumns({c: F.nullif(strip_text(c), F.lit("")) for c in BIN})
+    # the largest struct of each bin: tasks send one candidate for it, not its rows
+    order = ["data_contagem", "modified_at", "source_file", "source_row"]
+    last = trimmed.groupBy(*BIN).agg(F.max(F.struct(*order, "descricao", "qtd_fisico", "situacao")).alias("last"))
+    return last.select(*BIN, *(f"last.{c}" for c in ("descricao", "qtd_fisico", "situacao", "data_contagem", "source_file", "source_row")))
+
+
+def refresh_impact(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DAY) -> DataFrame:
+    """History lines before and after a refresh, per store and inventory date, and why they changed.
+
+    Shows stores whose whole day is gone because another store sent that date again. One aggregate
+    over the keys compares both sides, nulls being equal.
+    """
+    r = erp.refresh_history_frame(spark, data_dir, as_of)
+    key = [F.col(c) for c in HISTORY_KEY]
+    valid = not r.sheets.per_file.where("accepted").isEmpty()
+    before = r.history.select(*key, F.lit(True).alias("before"), F.lit(not valid).alias("after"))
+    after = r.result.select(*key, F.lit(False).alias("before"), F.lit(True).alias("after"))
+    lines = before.unionByName(after).groupBy(*key).agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    days = lines.groupBy("loja", "dt_inventario").agg(
+        F.count_if("before").alias("lines_before"),
+        F.count_if("after").alias("lines_after"),
+        F.count_if(F.col("after") & ~F.col("before")).alias("added"),
+        F.count_if(F.col("before") & ~F.col("after")).alias("removed"),
+    )
+    resent = r.lines.select("dt_inventario").distinct().withColumn("resent", F.lit(True))
+    reason = F.when(F.lit(valid) & (F.col("dt_inventario") < month_cutoff(as_of)), "expired").when(F.col("resent"), "resent")
+    days = days.join(F.broadcast(resent), "dt_inventario", "left").withColumn("reason", reason)
+    lost = F.coalesce(F.col("reason") == "resent", F.lit(False)) & (F.col("lines_before") > 0) & (F.col("lines_after") == 0)
+    return days.select("loja", "dt_inventario", "lines_before", "lines_after", "added", "removed", "reason", lost.alias("store_lost"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +62,24 @@ def limit_files(files: DataFrame, folder: str, n: int | None = None) -> DataFram
     return ordered.limit(n)
 
 
+def list_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Every file of a Hadoop folder: ``file_name, size_bytes, modified_at`` (UTC). Not recursive.
+
+    Spark's file sources pass over zero-byte files and names that start with ``_`` or ``.``; here
+    they are listed too, so that each upload can be accounted for.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatusIterator(folder)
+    rows = []
+    while found.hasNext():
+        status = found.next()
+        if status.isFile():
+            modified = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=status.getModificationTime())
+            rows.append((status.getPath().getName(), status.getLen(), modified))
+    return spark.createDataFrame(rows, "file_name string, size_bytes bigint, modified_at timestamp_ntz")
+
+
 def read_folder_manifest(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Manifest of a real Hadoop folder (not recursive) from the binary-file source.
 

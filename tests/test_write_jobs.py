@@ -61,7 +61,7 @@ def test_history_snapshot_is_partitioned_by_date(spark, small_dir):
     prev = spark.read.parquet(f"{small_dir}/inventory_history.parquet")
     run = publish.run_refresh(files, cells, prev, root, RUN_DAY, RUN_TS)
     assert glob.glob(f"{run.path('history')}/dt_inventario=*")
-    audit = run.read("audit").first()
+    audit = run.read("merge_audit").first()
     assert audit.final_rows == audit.batch_rows + audit.history_kept - audit.removed_dedup - audit.removed_window
     assert audit.final_rows == read_history(spark, root).count()
 
@@ -208,9 +208,9 @@ def test_written_audit_equals_stage_counts(spark, small_dir):
     run = publish.run_refresh(files, cells, prev, root, RUN_DAY, RUN_TS)
     for _ in range(2):  # the second run only changes the batch's dates
         figures = erp.merge_figures(erp.refresh_frames(files, cells, prev, RUN_DAY, RUN_TS), RUN_DAY)
-        assert run.read("audit").first() == erp.merge_audit_frame(figures).first()
-        assert run.read("summary").first() == erp.run_summary_frame(figures).first()
-        assert run.read("summary").first().linhas_finais == read_history(spark, root).count() > 0
+        assert run.read("merge_audit").first() == erp.merge_audit_frame(figures).first()
+        assert run.read("run_summary").first() == erp.run_summary_frame(figures).first()
+        assert run.read("run_summary").first().linhas_finais == read_history(spark, root).count() > 0
         prev = read_history(spark, root)
         before = {f for f in prev.inputFiles()}
         run = publish.run_refresh(files, cells, prev, root, RUN_DAY, RERUN_TS)
@@ -264,8 +264,8 @@ def test_count_run_writes_csv_and_table_and_names_skipped(spark, mid_dir):
     skipped = {r.file_id for r in run.read("failed_files").collect()}
     assert skipped == {r.file_id for r in headers.detect_header(spark, mid_dir).collect() if r.header_row is None}
     raw = counts.consolidate(spark, mid_dir)
-    assert run.read("audit").first() == cleaning.audit_funnel(raw).first()
-    assert run.read("audit").first().linhas_finais == len(want)
+    assert run.read("count_audit").first() == cleaning.audit_funnel(raw).first()
+    assert run.read("count_audit").first().linhas_finais == len(want)
     if skipped:
         with pytest.raises(counts.UnreadableFilesError):
             publish.run_consolidate_counts(*tables, root, RUN_TS, on_error="fail")
