@@ -36,6 +36,9 @@ _COUNTED = 4 << 20
 #: union sketch has so small a share in common cannot be similar: at a true similarity of 0.8
 #: the odds are below one in a million.
 _ESTIMATED, _UNLIKELY = 24, 0.35
+#: Each of these hashes also sets one of 128 bits. Pairs with fewer bits in common cannot pass the
+#: union sketch, and are dropped before anything moves for them.
+_COMMON_BITS = 8
 
 
 def _shingles(words: Words, rows: int, size: int) -> Iterator[np.ndarray]:
@@ -62,6 +65,14 @@ def _identity(shingles: np.ndarray) -> bytes:
     return np.array([shingles.sum(), mixed(shingles).sum()], np.uint64).tobytes()
 
 
+def _bits(hashes: np.ndarray) -> tuple[int, int]:
+    """One of 128 bits for each hash, as two signed integers."""
+    place = hashes & np.uint64(127)
+    bits = np.uint64(1) << (place & np.uint64(63))
+    low, high = (int(np.bitwise_or.reduce(bits[half], initial=np.uint64(0)).view(np.int64)) for half in (place < 64, place >= 64))
+    return low, high
+
+
 def _lists(values: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, values)]), pa.int32()), np.concatenate(values))
 
@@ -123,16 +134,17 @@ def _sketcher(common: Broadcast[Common], size: int, percent: int) -> Callable:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column("text")):
-                rows, same, counts, kept, lowest = len(part.offsets) - 1, [], [], [], []
+                rows, same, counts, kept, lowest, bits = len(part.offsets) - 1, [], [], [], [], []
                 for s in _shingles(split_words(part, fold_case=True), rows, size):
                     k = len(s) - (percent * len(s) + 99) // 100 + 1 if len(s) else 0
                     same.append(_identity(s))
                     counts.append(len(s))
                     kept.append(np.sort(common.value.last(s))[:k].view(np.int64))
                     lowest.append((s[:_ESTIMATED] >> np.uint64(1)).view(np.int64))
+                    bits.append(_bits(s[:_ESTIMATED]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(part.first, rows), batch.column("text_key").slice(part.first, rows), pa.array(same, pa.binary()), pa.array(counts, pa.int64()), _lists(kept), _lists(lowest)],
-                    ["doc_id", "text_key", "same", "n", "kept", "lowest"],
+                    [batch.column("doc_id").slice(part.first, rows), batch.column("text_key").slice(part.first, rows), pa.array(same, pa.binary()), pa.array(counts, pa.int64()), _lists(kept), _lists(lowest), *(pa.array(half, pa.int64()) for half in zip(*bits))],
+                    ["doc_id", "text_key", "same", "n", "kept", "lowest", "low_bits", "high_bits"],
                 )
 
     return sketch
@@ -160,18 +172,23 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("text_key"))
     scratch = Scratch(docs, "near-duplicates")
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, shingle_words, scratch))
-    rows = scratch.keep(docs.mapInArrow(_sketcher(common, shingle_words, percent), "doc_id long, text_key string, same binary, n long, kept array<long>, lowest array<long>"))
+    rows = scratch.keep(docs.mapInArrow(_sketcher(common, shingle_words, percent), "doc_id long, text_key string, same binary, n long, kept array<long>, lowest array<long>, low_bits long, high_bits long"))
     distinct = scratch.keep(rows.where("n > 0").dropDuplicates(["same"]).withColumn("id", F.monotonically_increasing_id()))
 
     # the lists: documents behind each retained value that several have
     entries = distinct.select("id", "n", F.posexplode("kept").alias("pos", "value"))
     entries = entries.select("value", "id", F.expr("n << 31 | pos").alias("place"))
     shared = entries.groupBy("value").agg(F.count("*").alias("members")).where("members > 1").select("value")
-    lists = scratch.keep(entries.join(shared, "value").selectExpr("value", "id", "place >> 31 as n", f"place & {(1 << 31) - 1} as pos"))
+    lists = entries.join(shared, "value").selectExpr("value", "id", "place >> 31 as n", f"place & {(1 << 31) - 1} as pos")
+    lists = scratch.keep(lists.join(distinct.select("id", "low_bits", "high_bits"), "id").select("value", "id", "n", "pos", "low_bits", "high_bits"))
 
     def possible(x: str, y: str) -> str:
-        """Whether two members can be similar if they share nothing before their places in this list."""
-        return f"(100 + {percent}) * (1 + least({x}.n - {x}.pos, {y}.n - {y}.pos) - 1) >= {percent} * ({x}.n + {y}.n)"
+        """Whether two members can be similar if they share nothing before their places in this list.
+
+        Their bits have to agree, too, where both sets are large enough to have set them all.
+        """
+        bits = f"bit_count({x}.low_bits & {y}.low_bits) + bit_count({x}.high_bits & {y}.high_bits) >= {_COMMON_BITS}"
+        return f"(least({x}.n, {y}.n) < {_ESTIMATED} or {bits}) and (100 + {percent}) * (1 + least({x}.n - {x}.pos, {y}.n - {y}.pos) - 1) >= {percent} * ({x}.n + {y}.n)"
 
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs that are similar: first by the union of two sketches, then by the full sets."""
@@ -189,10 +206,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         both = both.select("a", "b", F.size("x").alias("m"), F.size("y").alias("n"), F.size(F.array_intersect("x", "y")).alias("common"))
         return scratch.keep(both.where(f"100 * common >= {percent} * (m + n - common)").select("a", "b"))
 
-    heads = lists.groupBy("value").agg(*(F.min_by(c, F.struct((F.col("pos") / F.col("n")), "id")).alias(c) for c in ("id", "n", "pos")))
+    heads = lists.groupBy("value").agg(*(F.min_by(c, F.struct((F.col("pos") / F.col("n")), "id")).alias(c) for c in ("id", "n", "pos", "low_bits", "high_bits")))
     first = links(lists.alias("x").join(heads.alias("y"), "value").where("x.id != y.id").where(possible("x", "y")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
     found = connected_components(first, scratch)
-    grouped = scratch.keep(lists.join(found, F.col("id") == F.col("node"), "left").select("value", "id", "n", "pos", F.coalesce("component", "id").alias("part")))
+    grouped = scratch.keep(lists.join(found, F.col("id") == F.col("node"), "left").select("value", "id", "n", "pos", "low_bits", "high_bits", F.coalesce("component", "id").alias("part")))
     main = grouped.groupBy("value").agg(F.min_by("part", F.struct(F.col("pos") / F.col("n"), "id")).alias("main"), F.min("part").alias("low"), F.max("part").alias("high"))
     apart = grouped.join(main.where("low < high").select("value", "main"), "value").where("part != main")
     rest = (
