@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.llm.components import connected_components
@@ -160,6 +160,23 @@ def _full_sets(size: int) -> Callable:
     return sets
 
 
+def _possibly_among(docs: DataFrame, row: DataFrame) -> DataFrame:
+    """Documents that may be among the wanted rows, so that a join with those need not move all texts.
+
+    The text keys of the wanted rows set bits in maps of 4 KB. There are at most 2,048 maps (8 MB),
+    however many rows are wanted.
+    """
+
+    def bit(key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(1 << 26))
+
+    maps = row.select(bit("needed_key").alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("map")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    place = F.bitmap_bit_position(bit("text_key"))
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.join(F.broadcast(maps), F.bitmap_bucket_number(bit("text_key")) == F.col("map"))
+    return found.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*docs.columns)
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """For each row its ``doc_id``, ``n_shingles``, ``component_id``, ``text_key`` and ``kept``.
 
@@ -200,7 +217,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         needed = scratch.keep(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(distinct, "id").select("id", "doc_id", "text_key", "same"))
         # ids can be null or repeat, and copies share their text: only both together name a row
         row = needed.select(F.col("doc_id").alias("needed_id"), F.col("text_key").alias("needed_key")).distinct()
-        sets = docs.join(row, F.col("doc_id").eqNullSafe(F.col("needed_id")) & (F.col("text_key") == F.col("needed_key")), "left_semi").select("text").mapInArrow(_full_sets(shingle_words), "same binary, shingles array<long>")
+        sets = _possibly_among(docs, row).join(row, F.col("doc_id").eqNullSafe(F.col("needed_id")) & (F.col("text_key") == F.col("needed_key")), "left_semi").select("text").mapInArrow(_full_sets(shingle_words), "same binary, shingles array<long>")
         sets = scratch.keep(sets.join(needed.select("id", "same"), "same").select("id", "shingles").dropDuplicates(["id"]))
         both = likely.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
         both = both.select("a", "b", F.size("x").alias("m"), F.size("y").alias("n"), F.size(F.array_intersect("x", "y")).alias("common"))
