@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 from stocktake.functions.dates import month_cutoff_date
 from stocktake.operators import cleaning, history, sinks
+from stocktake.operators.changes import apply_changes, line_changes
+from stocktake.operators.history import HISTORY_KEY
 from stocktake.operators.reconcile import accuracy_metrics
 from stocktake.plans import counts, erp
 from stocktake.plans.params import RERUN_TS, RUN_DAY, RUN_TS
@@ -27,6 +29,9 @@ from stocktake.sources.workspace import new_run_dir
 FAILED_SHEETS, FAILED_FILES, DASHBOARD = "failed_sheets", "failed_files", "dashboard"
 COUNT_AUDIT, MERGE_AUDIT, RUN_SUMMARY = "count_audit", "merge_audit", "run_summary"
 COUNTS, COUNTS_CSV = "counts", "counts_csv"
+LINES, CHANGES = "published_lines", "changes"
+#: What a published line says beside its key; load times and derived metrics are no news.
+LINE_VALUES = ["descricao", "status", "qtd_erp", "qtd_wms", "qtd_dif", "valor_dif", "motivo"]
 
 
 # ---------------------------------------------------------------------------------------
@@ -115,6 +120,44 @@ def rerun_refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refresh_once(spark, data_dir, root, RERUN_TS)
 
 
+def publish_changes(changes: DataFrame, root: str) -> DataFrame:
+    """Bring the published lines under ``root`` up to date from ``changes`` alone, and store both in one release.
+
+    Only the days with a change are read and written again. Publishing the same changes twice leaves
+    the lines as after once.
+    """
+    release = Release(changes.sparkSession, root)
+    stored = release.write(CHANGES, changes)
+    days = stored.select("dt_inventario").distinct()
+    touched = release.read(LINES).join(F.broadcast(days), "dt_inventario", "left_semi").select(*HISTORY_KEY, *LINE_VALUES)
+    # a row for each day
+    emptied = [r[0].isoformat() for r in days.collect()]
+    release.write_days(LINES, apply_changes(touched, stored, HISTORY_KEY), "dt_inventario", ["loja", "item_id"], others=True, emptied=emptied)
+    release.commit()
+    return stored
+
+
+def run_history_changes(files: DataFrame, cells: DataFrame, previous: DataFrame, root: str, as_of: dt.date, run_ts: dt.datetime) -> DataFrame:
+    """The lines that a refresh of ``previous`` inserts, updates or deletes, published under ``root``.
+
+    A root without published lines starts with those of ``previous``. Without a valid sheet nothing changes.
+    """
+    release = Release(files.sparkSession, root)
+    if LINES not in release:
+        lines = history.dedupe_keep_latest(previous.select(*erp.HISTORY_COLUMNS)).select(*HISTORY_KEY, *LINE_VALUES)
+        release.write_days(LINES, lines, "dt_inventario", ["loja", "item_id"])
+        release.commit()
+    r = erp.refresh_frames(files, cells, previous, as_of, run_ts)
+    changes = line_changes(previous, r.result, HISTORY_KEY, LINE_VALUES, "ingestion_ts")
+    return publish_changes(changes.where(r.sheets.per_file.where("accepted").exists()), root)
+
+
+def history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a refresh inserts, updates and deletes in the history, applied to its published lines."""
+    tables = (read_table(spark, data_dir, name) for name in (LANDING_FILES, SHEET_CELLS, INVENTORY_HISTORY))
+    return run_history_changes(*tables, new_run_dir(spark, "changes"), RUN_DAY, RUN_TS)
+
+
 def run_replace_dates(batch: DataFrame, previous: DataFrame, root: str) -> DataFrame:
     """Save a history in which the batch's dates hold exactly the batch's lines. Other dates keep their files.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,19 +141,24 @@ def recount_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 BIN = ["almox", "endereco", "item_id", "lote"]
 
 
-def latest_bin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most recent count of every bin, item and lot in the count table, however padded their texts are.
+def last_counts(table: DataFrame, files: DataFrame, values: list[str], per: Sequence[str] = ()) -> DataFrame:
+    """The most recent count of every bin, item and lot, however padded their texts are; with ``per``, for each of its values.
 
     Counts at the same time go by the file modified later, then by file id and row, so that a recount
     right below the first count wins.
     """
-    table = counts.consolidate_counts(spark, data_dir)
-    files = read_table(spark, data_dir, LANDING_FILES).select(F.col("file_id").alias("source_file"), "modified_at")
+    files = files.select(F.col("file_id").alias("source_file"), "modified_at")
     trimmed = table.join(files, "source_file").withColumns({c: F.nullif(strip_text(c), F.lit("")) for c in BIN})
     # the largest struct of each bin: tasks send one candidate for it, not its rows
     order = ["data_contagem", "modified_at", "source_file", "source_row"]
-    last = trimmed.groupBy(*BIN).agg(F.max(F.struct(*order, "descricao", "qtd_fisico", "situacao")).alias("last"))
-    return last.select(*BIN, *(f"last.{c}" for c in ("descricao", "qtd_fisico", "situacao", "data_contagem", "source_file", "source_row")))
+    last = trimmed.groupBy(*BIN, *per).agg(F.max(F.struct(*order, *values)).alias("last"))
+    return last.select(*BIN, *per, *(f"last.{c}" for c in (*values, "data_contagem", "source_file", "source_row")))
+
+
+def latest_bin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock as last counted, from the count table (see :func:`last_counts`)."""
+    table = counts.consolidate_counts(spark, data_dir)
+    return last_counts(table, read_table(spark, data_dir, LANDING_FILES), ["descricao", "qtd_fisico", "situacao"])
 
 
 def refresh_impact(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DAY) -> DataFrame:

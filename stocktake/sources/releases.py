@@ -55,16 +55,19 @@ class Release:
         self._tables[table] = entry
         return written
 
-    def write_days(self, table: str, rows: DataFrame, day: str, cluster: Sequence[str] = (), others: bool = False, since: dt.date | None = None) -> DataFrame:
+    def write_days(self, table: str, rows: DataFrame, day: str, cluster: Sequence[str] = (), others: bool = False, since: dt.date | None = None, emptied: Sequence[str] = ()) -> DataFrame:
         """Replace a table kept by the date column ``day``; with ``others``, only the days in ``rows``.
 
         Rows are ranged by day and ``cluster``: a day has few files, yet a very large one is written
-        by several tasks. Days before ``since`` leave the table. Returns the table as it will be.
+        by several tasks. Days before ``since`` leave the table, and so do those of ``emptied`` that
+        ``rows`` doesn't hold. Returns the table as it will be.
         """
         path = self.path(table)
         rows.repartitionByRange(day, *cluster).write.partitionBy(day).parquet(path)
         written = self._spark.read.schema(rows.schema).parquet(path)
         folders = dict(self._tables[table]["folders"]) if others and table in self._tables else {}
+        for name in emptied:
+            folders.pop(name, None)
         # a row for each day
         for r in written.groupBy(F.col(day).cast("string").alias("day")).count().collect():
             name = r["day"] or "__HIVE_DEFAULT_PARTITION__"
