@@ -27,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group that shares 80% of its five-word shingles."""
     kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
-    same_row = docs["doc_id"].eqNullSafe(F.col("kept_id")) & (F.md5(F.coalesce(docs["text"], F.lit("")).cast("binary")) == F.col("kept_key"))
+    same_row = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.md5(F.coalesce(docs["text"], F.lit("")).cast("binary")) == kept["kept_key"])
     return docs.join(kept, same_row, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
