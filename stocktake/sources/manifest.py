@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.sources.workspace import new_run_dir
+
 # MIME types the listing reports.
 GSHEET_MIME = "application/vnd.google-apps.spreadsheet"
 LEGACY_MIME = "application/vnd.ms-excel"
@@ -80,6 +82,30 @@ def list_folder(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rows, "file_name string, size_bytes bigint, modified_at timestamp_ntz")
 
 
+def read_folder(spark: SparkSession, path: str, listed: DataFrame, suffix: str) -> DataFrame:
+    """``path`` (the file's name) and ``content`` of the ``listed`` files whose names end in ``suffix``, in any case.
+
+    Spark's readers pass over names that start with ``_`` or ``.``. Such files, few in a folder of
+    uploads, are first copied as streams to the shared folder, under names with a letter in front.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    wanted = listed.where(F.lower("file_name").endswith(suffix.lower()))
+    hidden = [r.file_name for r in wanted.where(F.col("file_name").rlike("^[_.]")).select("file_name").toLocalIterator()]
+    name = F.element_at(F.split("path", "/"), -1)
+    glob = "*" + "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in suffix)
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", glob)
+    files = reader.load(path).where("length > 0").select(name.alias("path"), "content")
+    if not hidden:
+        return files
+    copies = jvm.org.apache.hadoop.fs.Path(new_run_dir(spark, "hidden-names"))
+    source, target = jvm.org.apache.hadoop.fs.Path(path), copies.getFileSystem(conf)
+    for file_name in hidden:
+        jvm.org.apache.hadoop.fs.FileUtil.copy(
+            source.getFileSystem(conf), jvm.org.apache.hadoop.fs.Path(source, file_name), target, jvm.org.apache.hadoop.fs.Path(copies, f"x{file_name}"), False, conf
+        )
+    return files.unionByName(reader.load(copies.toString()).select(F.substr(name, F.lit(2)).alias("path"), "content"))
+
+
 def read_folder_manifest(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Manifest of a real Hadoop folder (not recursive) from the binary-file source.
 
