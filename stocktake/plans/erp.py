@@ -11,6 +11,7 @@ is the keep-latest aggregate, which combines map-side.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,11 +38,11 @@ ERP_QUANTITIES = ["qtd_erp", "qtd_wms", "qtd_dif"]
 NORMALIZED_COLUMNS = ["source_file", "source_row"] + HISTORY_COLUMNS
 
 
-def erp_sheets(files: DataFrame) -> DataFrame:
+def erp_sheets(files: DataFrame, columns: Sequence[str] = ("file_id", "file_name", "modified_at")) -> DataFrame:
     """Native ERP sheets of the landing listing."""
     return files.filter(
         (F.col("folder") == manifest.ERP_FOLDER) & (F.col("mime_type") == manifest.GSHEET_MIME)
-    ).select("file_id", "file_name", "modified_at")
+    ).select(*columns)
 
 
 def erp_grid(files: DataFrame, cells: DataFrame) -> DataFrame:
