@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktake.plans.params import RUN_DAY, RUN_TS
 from stocktake.sources.history import read_history
-from stocktake.sources.tables import COUNT_LINES, INVENTORY_HISTORY, LANDING_FILES, SHEET_CELLS, read_table
+from stocktake.sources.tables import COUNT_LINES, INVENTORY_HISTORY, LANDING_FILES, SHEET_CELLS, read_table, table_files
 from stocktake.sources.workspace import new_run_dir
 from stocktake.streaming.count_ingest import read_counts, start_count_ingest
 from stocktake.streaming.erp_refresh import start_erp_refresh
@@ -15,9 +15,8 @@ from stocktake.streaming.erp_refresh import start_erp_refresh
 def stream_count_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every count-line file into a sink, then read the windowed count table."""
     run = new_run_dir(spark, "count-stream")
-    query = start_count_ingest(
-        spark, data_dir, f"{run}/sink", f"{run}/checkpoint", glob=f"{COUNT_LINES}.parquet"
-    )
+    folder, pattern = table_files(spark, data_dir, COUNT_LINES)
+    query = start_count_ingest(spark, folder, f"{run}/sink", f"{run}/checkpoint", glob=pattern)
     query.awaitTermination()
     return read_counts(spark, f"{run}/sink")
 

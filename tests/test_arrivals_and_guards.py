@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from stocktake.operators import sinks
-from stocktake.plans import counts, publish
+from stocktake.plans import counts, publish, streams
 from stocktake.plans.params import RUN_DAY, RUN_TS
 from stocktake.sources.history import read_history
 from stocktake.sources.sheet_csv import read_sheet_csvs
+from stocktake.sources.tables import COUNT_LINE_FIELDS
 from stocktake.streaming.erp_refresh import start_erp_refresh
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -49,6 +50,16 @@ def test_stream_keeps_cells_of_unlisted_files(spark, small_dir, tmp_path):
     assert_same_rows(rows_of_spark(read_history(spark, str(tmp_path / "history"))), rows_of_spark(publish.refresh_history(spark, small_dir)))
 
 
+def test_count_stream_reads_a_table_of_part_files(spark, tmp_path):
+    # count lines made up for the test
+    lines = [("f", n, "A1", "R1", f"i{n}", "x", "1", "2", "1", "", "", "ana", f"{n:02d}/03/2024 10:00:00") for n in range(1, 13)]
+    names = "file_id string, line_no long, " + ", ".join(f"{c} string" for c in COUNT_LINE_FIELDS)
+    spark.createDataFrame(lines, names).repartition(3, "line_no").write.parquet(f"{tmp_path}/count_lines.parquet")
+    got = rows_of_spark(streams.stream_count_ingest(spark, str(tmp_path)))
+    assert len(got) == 12
+    assert_same_rows(got, rows_of_spark(counts.clean_inventory(spark, str(tmp_path))))
+
+
 def test_line_numbers_hold_on_another_cluster(spark, tmp_path):
     for k in range(12):
         (tmp_path / f"f{k}.csv").write_text("a\n" + "".join(f"{n}\n" for n in range(1, 40 + k)))
