@@ -24,16 +24,17 @@ def stream_count_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_erp_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ERP sheet cells into the kept history and read the current history."""
     run = new_run_dir(spark, "erp-stream")
+    folder, pattern = table_files(spark, data_dir, SHEET_CELLS)
     query = start_erp_refresh(
         spark,
         lambda: read_table(spark, data_dir, LANDING_FILES),
-        data_dir,
+        folder,
         f"{run}/history",
         read_table(spark, data_dir, INVENTORY_HISTORY),
         f"{run}/checkpoint",
         RUN_DAY,
         RUN_TS,
-        glob=f"{SHEET_CELLS}.parquet",
+        glob=pattern,
     )
     query.awaitTermination()
     return read_history(spark, f"{run}/history")

@@ -1,5 +1,6 @@
 """Sheets that arrive in parts, refused empty outputs, and results that no cluster size changes."""
 
+import datetime as dt
 import glob
 import os
 
@@ -9,7 +10,8 @@ from pyspark.errors import PySparkException
 from stocktake.operators import sinks
 from stocktake.plans import counts, publish, streams
 from stocktake.plans.params import RUN_DAY, RUN_TS
-from stocktake.sources.history import read_history
+from stocktake.sources.history import HISTORY_SCHEMA, read_history
+from stocktake.sources.manifest import ERP_FOLDER, GSHEET_MIME
 from stocktake.sources.sheet_csv import read_sheet_csvs
 from stocktake.sources.tables import COUNT_LINE_FIELDS
 from stocktake.streaming.erp_refresh import start_erp_refresh
@@ -60,6 +62,21 @@ def test_count_stream_reads_a_table_of_part_files(spark, tmp_path):
     assert_same_rows(got, rows_of_spark(counts.clean_inventory(spark, str(tmp_path))))
 
 
+def test_refresh_stream_reads_tables_of_part_files(spark, tmp_path):
+    # two sheets made up for the test
+    day = dt.datetime(2025, 7, 2)
+    files = [(f"f{k}", ERP_FOLDER, f"loja-ab 0{k}0725", GSHEET_MIME, 1, day) for k in (1, 2)]
+    head = ["id", "item", "qtd_erp", "qtd_wms", "qtd_dif"]
+    cells = [(f"f{k}", row, [["title"], head, ["1", "10", "3", "2", "-1"], ["2", "11", "1", "1", "0"]][row]) for k in (1, 2) for row in range(4)]
+    listing = spark.createDataFrame(files, "file_id string, folder string, file_name string, mime_type string, size_bytes long, modified_at timestamp_ntz")
+    grid = spark.createDataFrame(cells, "file_id string, row_no long, cells array<string>")
+    for name, table in (("landing_files", listing), ("sheet_cells", grid), ("inventory_history", spark.createDataFrame([], HISTORY_SCHEMA))):
+        table.repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = rows_of_spark(streams.stream_erp_refresh(spark, str(tmp_path)))
+    assert len(got) == 4
+    assert_same_rows(got, rows_of_spark(publish.refresh_history(spark, str(tmp_path))))
+
+
 def test_line_numbers_hold_on_another_cluster(spark, tmp_path):
     for k in range(12):
         (tmp_path / f"f{k}.csv").write_text("a\n" + "".join(f"{n}\n" for n in range(1, 40 + k)))
