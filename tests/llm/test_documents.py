@@ -1,9 +1,11 @@
 """Document operators against brute force, on rows made up for the tests, odd ones included."""
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -170,6 +172,46 @@ def test_quality_counts(spark, texts):
         assert not (row["base_failed"] and row["kept"])
 
 
+def _brute_losses(texts, order=6):
+    """For each text, the sum of the losses of its n-grams, by a modified Kneser-Ney model in plain Python."""
+    grams = [[t[i : i + order] for i in range(len(t) - order + 1)] for t in (t.encode() for t in texts)]
+    levels = [{g: n - 1 for g, n in Counter(g for own in grams for g in set(own)).items()}]
+    for _ in range(order - 1):
+        shorter = Counter(g[1:] for g, n in levels[-1].items() if n)
+        levels.append({g[1:]: shorter[g[1:]] for g in levels[-1]})
+    chances = {b"": 1 / 256}
+    for level in reversed(levels):
+        n = [max(1, sum(x == k for x in level.values())) for k in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        taken = [0, *(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0), 0.9 * k) for k in (1, 2, 3))]
+        total, rest = Counter(), Counter()
+        for g, x in level.items():
+            total[g[:-1]] += x
+            rest[g[:-1]] += taken[min(x, 3)]
+        chances = {g: (x - taken[min(x, 3)] + rest[g[:-1]] * chances[g[1:]]) / total[g[:-1]] if total[g[:-1]] else chances[g[1:]] for g, x in level.items()}
+    return [(sum(-math.log(chances[g]) for g in own), len(own)) for own in grams]
+
+
+def test_perplexity_equals_plain_model(spark):
+    rng = random.Random(4)
+    words = ["stock", "count", "\u0441\u043a\u043b\u0430\u0434", "\u5e93\u5b58\u76d8\u70b9", "bin", "42"]
+    texts = [" ".join(rng.choices(words, k=30)) for _ in range(30)] + ["short", ""]
+    want = [math.exp(loss / n) if n else None for loss, n in _brute_losses(texts)]
+    for held in (0, 100, 1 << 20):  # none, some or all of the model in memory
+        got = {r["doc_id"]: r["perplexity"] for r in judge_quality(_table(spark, texts), held=held).collect()}
+        assert [got[k] for k in range(len(texts))] == pytest.approx(want)
+
+
+def test_scrambled_cyrillic_is_rejected(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("\u0430\u0431\u0432\u0433\u0434\u0435\u0436\u0437\u0438\u043a\u043b\u043c\u043d\u043e\u043f\u0440\u0441\u0442", k=6)) for _ in range(60)]
+    texts = [" ".join(rng.choices(words, k=80)) for _ in range(100)]
+    # made-up garbled texts: the same letters in any order
+    texts += ["".join(rng.sample(t, len(t))) for t in texts[:5]]
+    kept = {r["doc_id"]: r["kept"] for r in judge_quality(_table(spark, texts)).collect()}
+    assert kept == {k: k < 100 for k in range(105)}
+
+
 def test_held_out_languages(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("text is not null and lang is not null and length(text) > 200")
     classify = language_classifier(fit_dictionaries(docs.where("doc_id % 2 = 0")))
