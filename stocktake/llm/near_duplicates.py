@@ -7,10 +7,14 @@ two similar sets to share one, so the lists of documents behind each retained va
 every link. Lists give candidates, the union of two sketches rules out most, and the full
 sets decide.
 
-Copies are one class. Each list is first compared with the member that has the fewest rare
-shingles, typically the original; only members that this leaves in different components are
-compared with the rest of the list. So a large group of near copies costs about one
-comparison for each member, yet no link between components is missed.
+Copies are one class. Each member of a list is first compared with the one that has the fewest
+rare shingles, typically the original, and with its neighbours in that order, which covers short
+lists whole. In longer ones, only members that this leaves in different components are compared
+with the rest of the list. So a large group of near copies costs a few comparisons for each
+member, yet no link between components is missed.
+
+The lists move once, each entry with all that rules pairs out. Texts and full sets move only for
+documents that are left in a pair.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.llm.components import connected_components
@@ -39,6 +43,10 @@ _ESTIMATED, _UNLIKELY = 24, 0.35
 #: Each of these hashes also sets one of 128 bits. Pairs with fewer bits in common cannot pass the
 #: union sketch, and are dropped before anything moves for them.
 _COMMON_BITS = 8
+#: Neighbours that each member of a list is compared with, beside the first member.
+_NEIGHBOURS = 3
+#: Sets that a task remembers, so that it sends each one's entries once.
+_REMEMBERED = 1 << 20
 
 
 def _shingles(words: Words, rows: int, size: int) -> Iterator[np.ndarray]:
@@ -60,9 +68,9 @@ def _shingles(words: Words, rows: int, size: int) -> Iterator[np.ndarray]:
         begin = ends[row]
 
 
-def _identity(shingles: np.ndarray) -> bytes:
-    """128 bits that equal sets share."""
-    return np.array([shingles.sum(), mixed(shingles).sum()], np.uint64).tobytes()
+def _identity(shingles: np.ndarray) -> int | None:
+    """64 bits that equal sets share; none for an empty set."""
+    return int(mixed(mixed(shingles.sum(keepdims=True)) + mixed(shingles).sum()).view(np.int64)[0]) if len(shingles) else None
 
 
 def _bits(hashes: np.ndarray) -> tuple[int, int]:
@@ -132,19 +140,25 @@ def _common_shingles(docs: DataFrame, size: int, scratch: Scratch) -> Common:
 
 def _sketcher(common: Broadcast[Common], size: int, percent: int) -> Callable:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int | None] = set()
         for batch in batches:
             for part in slices(batch.column("text")):
-                rows, same, counts, kept, lowest, bits = len(part.offsets) - 1, [], [], [], [], []
+                rows, ids, counts, kept, lowest, bits = len(part.offsets) - 1, [], [], [], [], []
                 for s in _shingles(split_words(part, fold_case=True), rows, size):
-                    k = len(s) - (percent * len(s) + 99) // 100 + 1 if len(s) else 0
-                    same.append(_identity(s))
+                    ids.append(_identity(s))
                     counts.append(len(s))
+                    if ids[-1] in seen:
+                        s = s[:0]
+                    seen.add(ids[-1])
+                    k = len(s) - (percent * len(s) + 99) // 100 + 1 if len(s) else 0
                     kept.append(np.sort(common.value.last(s))[:k].view(np.int64))
                     lowest.append((s[:_ESTIMATED] >> np.uint64(1)).view(np.int64))
                     bits.append(_bits(s[:_ESTIMATED]))
+                if len(seen) > _REMEMBERED:
+                    seen.clear()
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(part.first, rows), batch.column("text_key").slice(part.first, rows), pa.array(same, pa.binary()), pa.array(counts, pa.int64()), _lists(kept), _lists(lowest), *(pa.array(half, pa.int64()) for half in zip(*bits))],
-                    ["doc_id", "text_key", "same", "n", "kept", "lowest", "low_bits", "high_bits"],
+                    [batch.column("doc_id").slice(part.first, rows), batch.column("text_key").slice(part.first, rows), pa.array(ids, pa.int64()), pa.array(counts, pa.int64()), _lists(kept), _lists(lowest), *(pa.array(half, pa.int64()) for half in zip(*bits))],
+                    ["doc_id", "text_key", "id", "n", "kept", "lowest", "low_bits", "high_bits"],
                 )
 
     return sketch
@@ -155,26 +169,24 @@ def _full_sets(size: int) -> Callable:
         for batch in batches:
             for part in slices(batch.column("text")):
                 found = list(_shingles(split_words(part, fold_case=True), len(part.offsets) - 1, size))
-                yield pa.RecordBatch.from_arrays([pa.array(map(_identity, found), pa.binary()), _lists([f.view(np.int64) for f in found])], ["same", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array(map(_identity, found), pa.int64()), _lists([f.view(np.int64) for f in found])], ["id", "shingles"])
 
     return sets
 
 
-def _possibly_among(docs: DataFrame, row: DataFrame) -> DataFrame:
-    """Documents that may be among the wanted rows, so that a join with those need not move all texts.
+def mark_possible(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Documents with ``possible``: whether they may be among the wanted rows. It is true for all that are.
 
-    The text keys of the wanted rows set bits in maps of 4 KB. There are at most 2,048 maps (8 MB),
-    however many rows are wanted.
+    So a job can leave most texts where they are and move only the possible ones. Both tables name
+    a row by ``doc_id`` and ``text_key``, since ids can be null or repeat. Wanted rows set bits in
+    maps of 4 KB. There are at most 2,048 maps (8 MB), however many rows are wanted.
     """
-
-    def bit(key: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(1 << 26))
-
-    maps = row.select(bit("needed_key").alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("map")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    place = F.bitmap_bit_position(bit("text_key"))
+    bit = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(1 << 26))
+    place = F.bitmap_bit_position(bit)
+    maps = wanted.groupBy(F.bitmap_bucket_number(bit).alias("map")).agg(F.bitmap_construct_agg(place).alias("bits"))
     byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = docs.join(F.broadcast(maps), F.bitmap_bucket_number(bit("text_key")) == F.col("map"))
-    return found.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*docs.columns)
+    found = docs.join(F.broadcast(maps), F.bitmap_bucket_number(bit) == F.col("map"), "left")
+    return found.select(*docs.columns, F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False)).alias("possible"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -189,15 +201,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("text_key"))
     scratch = Scratch(docs, "near-duplicates")
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, shingle_words, scratch))
-    rows = scratch.keep(docs.mapInArrow(_sketcher(common, shingle_words, percent), "doc_id long, text_key string, same binary, n long, kept array<long>, lowest array<long>, low_bits long, high_bits long"))
-    distinct = scratch.keep(rows.where("n > 0").dropDuplicates(["same"]).withColumn("id", F.monotonically_increasing_id()))
-
-    # the lists: documents behind each retained value that several have
-    entries = distinct.select("id", "n", F.posexplode("kept").alias("pos", "value"))
-    entries = entries.select("value", "id", F.expr("n << 31 | pos").alias("place"))
-    shared = entries.groupBy("value").agg(F.count("*").alias("members")).where("members > 1").select("value")
-    lists = entries.join(shared, "value").selectExpr("value", "id", "place >> 31 as n", f"place & {(1 << 31) - 1} as pos")
-    lists = scratch.keep(lists.join(distinct.select("id", "low_bits", "high_bits"), "id").select("value", "id", "n", "pos", "low_bits", "high_bits"))
+    rows = scratch.keep(docs.mapInArrow(_sketcher(common, shingle_words, percent), "doc_id long, text_key string, id long, n long, kept array<long>, lowest array<long>, low_bits long, high_bits long"))
+    distinct = scratch.keep(rows.where("size(lowest) > 0").select("id", "doc_id", "text_key", "lowest").dropDuplicates(["id"]))
 
     def possible(x: str, y: str) -> str:
         """Whether two members can be similar if they share nothing before their places in this list.
@@ -207,39 +212,46 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         bits = f"bit_count({x}.low_bits & {y}.low_bits) + bit_count({x}.high_bits & {y}.high_bits) >= {_COMMON_BITS}"
         return f"(least({x}.n, {y}.n) < {_ESTIMATED} or {bits}) and (100 + {percent}) * (1 + least({x}.n - {x}.pos, {y}.n - {y}.pos) - 1) >= {percent} * ({x}.n + {y}.n)"
 
+    # the lists: documents behind each retained value that several have
+    entries = rows.select("id", "n", "low_bits", "high_bits", F.posexplode("kept").alias("pos", "value")).repartition("value").dropDuplicates(["value", "id"])
+    lists = entries.withColumn("members", F.count("*").over(Window.partitionBy("value"))).where("members > 1")
+    member = F.struct("id", "n", "pos", "low_bits", "high_bits")
+    by_rarity = Window.partitionBy("value").orderBy(F.col("pos") / F.col("n"), "id")
+    others = [F.first(member).over(by_rarity), *(F.lag(member, k).over(by_rarity) for k in range(1, _NEIGHBOURS + 1))]
+    lists = lists.select(F.when(F.col("members") > _NEIGHBOURS + 2, F.col("value")).alias("long_list"), member.alias("x"), F.array(*others).alias("others"))
+    lists = lists.select("long_list", "x.*", F.expr(f"transform(filter(others, y -> y.id != x.id and {possible('x', 'y')}), y -> y.id)").alias("near"))
+    lists = scratch.keep(lists.where("long_list is not null or size(near) > 0"))
+
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs that are similar: first by the union of two sketches, then by the full sets."""
         lowest = distinct.select("id", "lowest")
-        likely = pairs.distinct().join(lowest.toDF("a", "x"), "a").join(lowest.toDF("b", "y"), "b")
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        likely = pairs.join(lowest.toDF("a", "x"), "a").join(lowest.toDF("b", "y"), "b")
         likely = likely.withColumn("union", F.slice(F.array_sort(F.array_union("x", "y")), 1, _ESTIMATED))
         common = F.size(F.array_intersect("union", F.array_intersect("x", "y")))
         likely = scratch.keep(likely.where(common >= _UNLIKELY * F.size("union")).select("a", "b"))
-        needed = scratch.keep(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(distinct, "id").select("id", "doc_id", "text_key", "same"))
-        # ids can be null or repeat, and copies share their text: only both together name a row
-        row = needed.select(F.col("doc_id").alias("needed_id"), F.col("text_key").alias("needed_key")).distinct()
-        sets = _possibly_among(docs, row).join(row, F.col("doc_id").eqNullSafe(F.col("needed_id")) & (F.col("text_key") == F.col("needed_key")), "left_semi").select("text").mapInArrow(_full_sets(shingle_words), "same binary, shingles array<long>")
-        sets = scratch.keep(sets.join(needed.select("id", "same"), "same").select("id", "shingles").dropDuplicates(["id"]))
+        needed = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(distinct, "id").select("doc_id", "text_key")
+        sets = mark_possible(docs, needed).where("possible").select("text").mapInArrow(_full_sets(shingle_words), "id long, shingles array<long>").dropDuplicates(["id"])
         both = likely.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
         both = both.select("a", "b", F.size("x").alias("m"), F.size("y").alias("n"), F.size(F.array_intersect("x", "y")).alias("common"))
         return scratch.keep(both.where(f"100 * common >= {percent} * (m + n - common)").select("a", "b"))
 
-    heads = lists.groupBy("value").agg(*(F.min_by(c, F.struct((F.col("pos") / F.col("n")), "id")).alias(c) for c in ("id", "n", "pos", "low_bits", "high_bits")))
-    first = links(lists.alias("x").join(heads.alias("y"), "value").where("x.id != y.id").where(possible("x", "y")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
+    first = links(lists.select(F.col("id").alias("a"), F.explode("near").alias("b")))
     found = connected_components(first, scratch)
-    grouped = scratch.keep(lists.join(found, F.col("id") == F.col("node"), "left").select("value", "id", "n", "pos", "low_bits", "high_bits", F.coalesce("component", "id").alias("part")))
+    grouped = lists.where("long_list is not null").join(found, F.col("id") == F.col("node"), "left")
+    grouped = scratch.keep(grouped.select(F.col("long_list").alias("value"), "id", "n", "pos", "low_bits", "high_bits", F.coalesce("component", "id").alias("part")))
     main = grouped.groupBy("value").agg(F.min_by("part", F.struct(F.col("pos") / F.col("n"), "id")).alias("main"), F.min("part").alias("low"), F.max("part").alias("high"))
     apart = grouped.join(main.where("low < high").select("value", "main"), "value").where("part != main")
     rest = (
         apart.alias("x").join(grouped.alias("y"), (F.col("x.value") == F.col("y.value")) & F.expr("x.part != y.part and (y.part = x.main or x.id < y.id)") & F.expr(possible("x", "y")))
-        .select(F.expr("least(x.id, y.id)").alias("a"), F.expr("greatest(x.id, y.id)").alias("b"))
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     )
     found = connected_components(first.union(links(rest)), scratch)
 
-    same = distinct.select("id", "same").join(found, F.col("id") == F.col("node"), "left").select("same", F.coalesce("component", "id").alias("part"))
     first_row = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
-    least = rows.where("n > 0").groupBy("same").agg(first_row.alias("least")).join(same, "same")
+    least = rows.where("n > 0").groupBy("id").agg(first_row.alias("least")).join(found, F.col("id") == F.col("node"), "left").select("id", "least", F.coalesce("component", "id").alias("part"))
     label = least.join(least.groupBy("part").agg(F.min("least").alias("first")), "part")
-    label = scratch.keep(label.select("same", F.col("first.doc_id").alias("component_id"), F.col("first.text_key").alias("first_key")))
-    out = rows.select("doc_id", "text_key", "n", F.when(F.col("n") > 0, F.col("same")).alias("same")).join(label, "same", "left")
+    label = scratch.keep(label.select("id", F.col("first.doc_id").alias("component_id"), F.col("first.text_key").alias("first_key")))
+    out = rows.select("doc_id", "text_key", "n", "id").join(label, "id", "left")
     out = out.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "text_key", F.coalesce("first_key", "text_key").alias("first_key"))
     return out.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("first_key"))).drop("first_key")

@@ -17,6 +17,7 @@ from stocktake.llm.mixing import mix_sources, schedule, tempered_weights
 from stocktake.llm.near_duplicates import near_duplicates
 from stocktake.llm.personal_data import find_personal_data, mask_personal_data, seed_spans
 from stocktake.llm.quality import judge_quality
+from stocktake.llm.storage import Scratch
 
 SCHEMA = "doc_id long, text string, lang string, source string, score int, row string"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -72,6 +73,36 @@ def test_near_duplicates_without_ids(spark):
         assert near_duplicates(docs).where("kept").count() == 1
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_near_duplicates_shuffle_no_text(spark, monkeypatch, tmp_path, no_broadcast):
+    plans, keep = [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda self, df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(self, df))
+    _table(spark, ["one two three four", "one two three five", "six"]).write.parquet(f"{tmp_path}/docs")
+    near_duplicates(spark.read.parquet(f"{tmp_path}/docs"), shingle_words=3, percent=85)
+    assert len(plans) > 5
+    assert not [p for p in plans if re.search(r"Exchange hashpartitioning.*\n.*Project \[[^\n]*\btext#\d+, ", p)]
+
+
+def test_long_lists_lose_no_link(spark):
+    """Twenty texts share one rare passage; links join some of them that are no neighbours in its list."""
+    rng = random.Random(3)
+    words = [f"w{k}" for k in range(400)]
+    passage = " ".join(f"rare{k}" for k in range(8))
+    texts = []
+    for size in range(60, 100, 4):
+        base = [*rng.choices(words, k=size), passage]
+        texts += [" ".join(base), " ".join([*base, "end"])]
+    rng.shuffle(texts)
+    got = near_duplicates(_table(spark, texts), shingle_words=3, percent=85).select("doc_id", "n_shingles", "component_id", "kept")
+    assert sorted(map(tuple, got.collect())) == _linked(texts, 3, 85)
+
+
 def test_empty_tables(spark):
     docs = _table(spark, [])
     for result in (near_duplicates(docs), judge_quality(docs), find_personal_data(docs), mix_sources(docs, tempered_weights(docs)), score_likeness(docs, docs)):
