@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stocktake.llm.bpe import add_tokens
 from stocktake.llm.language import fit_dictionaries, language_classifier
 from stocktake.llm.mixing import mix_sources, tempered_weights
-from stocktake.llm.near_duplicates import near_duplicates
+from stocktake.llm.near_duplicates import mark_possible, near_duplicates
 from stocktake.llm.personal_data import mask_personal_data
 from stocktake.llm.storage import Scratch
 from stocktake.sources.tables import read_table
@@ -26,9 +26,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group that shares 80% of its five-word shingles."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
-    same_row = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.md5(F.coalesce(docs["text"], F.lit("")).cast("binary")) == kept["kept_key"])
-    return docs.join(kept, same_row, "left_semi").dropDuplicates(["doc_id", "text"])
+    found = Scratch(docs, "kept-documents").keep(near_duplicates(docs).groupBy("doc_id", "text_key").agg(F.max("kept").alias("kept"), F.count("*").alias("n")))
+    # only texts that may have to go are joined with what was found; most stay where they are
+    text_key = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
+    named = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), text_key.alias("text_key"))
+    marked = mark_possible(named, found.where("not kept or n > 1"))
+    dropped = found.where("not kept").select(F.col("doc_id").alias("dropped_id"), F.col("text_key").alias("dropped_key"))
+    same_row = F.col("doc_id").eqNullSafe(F.col("dropped_id")) & (F.col("text_key") == F.col("dropped_key"))
+    # no anti join: Spark would run it before the filter, over all texts
+    unsure = marked.where("possible").join(dropped, same_row, "left").where("dropped_key is null").select("row.*").dropDuplicates(["doc_id", "text"])
+    return marked.where("not possible").select("row.*").unionAll(unsure)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Document operators against brute force, on rows made up for the tests, odd ones included."""
 
+import glob
 import hashlib
 import math
 import os
@@ -9,7 +10,7 @@ from collections import Counter
 
 import pytest
 
-from corpus_pipeline import encode_tokens
+from corpus_pipeline import drop_near_duplicates, encode_tokens
 from stocktake.llm.bpe import add_tokens
 from stocktake.llm.domain_scores import score_likeness
 from stocktake.llm.language import fit_dictionaries, language_classifier
@@ -73,6 +74,11 @@ def test_near_duplicates_without_ids(spark):
         assert near_duplicates(docs).where("kept").count() == 1
 
 
+def _shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return {path: os.path.getsize(path) for folder in folders for path in glob.glob(f"{folder}/*/shuffle_*.data")}
+
+
 @pytest.fixture
 def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -89,6 +95,16 @@ def test_near_duplicates_shuffle_no_text(spark, monkeypatch, tmp_path, no_broadc
     assert not [p for p in plans if re.search(r"Exchange hashpartitioning.*\n.*Project \[[^\n]*\btext#\d+, ", p)]
 
 
+def test_kept_documents_stay_in_place(spark, tmp_path, no_broadcast):
+    rng = random.Random(7)
+    texts = [" ".join(f"{rng.getrandbits(96):x}" for _ in range(200)) for _ in range(1000)]  # made-up words
+    _table(spark, texts + [t + " more" for t in texts[:50]]).write.parquet(f"{tmp_path}/docs")
+    before = _shuffle_files(spark)
+    kept = drop_near_duplicates(spark, spark.read.parquet(f"{tmp_path}/docs"), "")
+    assert sorted(r["doc_id"] for r in kept.select("doc_id", "text").collect()) == list(range(1000))
+    assert sum(size for path, size in _shuffle_files(spark).items() if path not in before) < sum(map(len, texts))
+
+
 def test_long_lists_lose_no_link(spark):
     """Twenty texts share one rare passage; links join some of them that are no neighbours in its list."""
     rng = random.Random(3)
