@@ -25,8 +25,9 @@ from stocktake.llm.words import slices
 
 END = "</w>"
 _NEVER = 1 << 60
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_ARCS = 1_000_000
+#: A task remembers the encodings of at most twice so many words, and so many pairs of tokens.
+_REMEMBERED_WORDS = 1 << 16
+_REMEMBERED_ARCS = 1 << 18
 
 
 def _byte_symbols() -> dict[int, str]:
@@ -45,15 +46,18 @@ def _symbols(text: str) -> list[str]:
 
 
 class _Remembered(dict):
-    """Results of a function by its argument; when there are too many, it begins anew."""
+    """Results of a function by its argument; when there are too many, those not used lately go."""
 
     def __init__(self, function: Callable[[str], bytes]) -> None:
         self._function = function
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, key: str) -> bytes:
         if len(self) >= _REMEMBERED_WORDS:
+            self._older = dict(self)
             self.clear()
-        self[key] = value = self._function(key)
+        value = self._older.get(key)
+        self[key] = value = self._function(key) if value is None else value
         return value
 
 

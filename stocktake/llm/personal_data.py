@@ -12,13 +12,16 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from stocktake.llm.storage import Scratch
+from stocktake.llm.words import slices
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind string, start int, end int, seed boolean>>"
@@ -137,46 +140,51 @@ def _unknown(text: str, seeds: list[tuple[str, int, int]]) -> Iterator[tuple[boo
                 yield address, start, start + len(word)
 
 
-def _mentions(texts: pd.Series) -> pd.Series:
-    def of(text: str | None) -> list[dict]:
-        seeds = seed_spans(text)
-        out = [{"kind": k, "start": a, "end": b, "address": k == "email", "surface": text[a:b], "patterns": _context(text, a, b), "text_key": None} for k, a, b in seeds]
-        if text and (unknown := list(_unknown(text, seeds))):
-            key = hashlib.md5(text.encode()).hexdigest()
-            out += [{"kind": None, "start": a, "end": b, "address": x, "surface": text[a:b], "patterns": _context(text, a, b), "text_key": key} for x, a, b in unknown]
-        return out
+def _column(function: Callable, kind: str) -> Callable:
+    """A function of columns, text first, whose rows become Python objects about a megabyte of text at a time."""
+    arrow = to_arrow_type(DataType.fromDDL(kind))
 
-    return texts.map(of)
+    @F.arrow_udf(kind)
+    def apply(*columns: pa.Array) -> pa.Array:
+        parts = [pa.array([], arrow)]
+        for part in slices(columns[0]):
+            rows = zip(*(c.slice(part.first, len(part.offsets) - 1) for c in columns))
+            parts.append(pa.array([function(*(v.as_py() for v in row)) for row in rows], arrow))
+        return pa.concat_arrays(parts)
 
+    return apply
 
-def _spans(text: str | None, discovered: list | None) -> list[dict]:
+
+def _mentions(text: str | None) -> list[dict]:
+    seeds = seed_spans(text)
+    out = [{"kind": k, "start": a, "end": b, "address": k == "email", "surface": text[a:b], "patterns": _context(text, a, b), "text_key": None} for k, a, b in seeds]
+    if text and (unknown := list(_unknown(text, seeds))):
+        key = hashlib.md5(text.encode()).hexdigest()
+        out += [{"kind": None, "start": a, "end": b, "address": x, "surface": text[a:b], "patterns": _context(text, a, b), "text_key": key} for x, a, b in unknown]
+    return out
+
+
+def _spans(text: str | None, discovered: list[dict] | None) -> list[dict]:
     out = [{"kind": k, "start": a, "end": b, "seed": True} for k, a, b in seed_spans(text)]
-    if discovered is not None and len(discovered):
+    if discovered:
         out += [{"kind": x["kind"], "start": x["start"], "end": x["end"], "seed": False} for x in discovered]
         out.sort(key=lambda x: (KINDS.index(x["kind"]), x["start"], x["end"]))
     return out
 
 
-def _all_spans(texts: pd.Series, discovered: pd.Series) -> pd.Series:
-    return pd.Series([_spans(t, d) for t, d in zip(texts, discovered)], dtype=object)
-
-
-def _masked(texts: pd.Series, discovered: pd.Series) -> pd.Series:
-    def of(text: str | None, more: list | None) -> str | None:
-        out, at = [], 0
-        for x in sorted(_spans(text, more), key=lambda x: (x["start"], -x["end"])):
-            if x["start"] >= at:
-                out += [text[at : x["start"]], f"<{x['kind'].upper()}>"]
-            at = max(at, x["end"])
-        return "".join([*out, text[at:]]) if out else text
-
-    return pd.Series([of(t, d) for t, d in zip(texts, discovered)], dtype=object)
+def _masked(text: str | None, discovered: list[dict] | None) -> str | None:
+    out, at = [], 0
+    for x in sorted(_spans(text, discovered), key=lambda x: (x["start"], -x["end"])):
+        if x["start"] >= at:
+            out += [text[at : x["start"]], f"<{x['kind'].upper()}>"]
+        at = max(at, x["end"])
+    return "".join([*out, text[at:]]) if out else text
 
 
 def _discover(docs: DataFrame, text: str, rounds: int, min_seeds: int, min_share: float) -> DataFrame:
     """Identifiers that no regular expression finds: ``text_key`` and its ``more`` spans."""
     scratch = Scratch(docs, "personal-data")
-    mentions = scratch.keep(docs.select(F.explode(F.pandas_udf(_mentions, _MENTIONS)(text)).alias("m")).select("m.*"))
+    mentions = scratch.keep(docs.select(F.explode(_column(_mentions, _MENTIONS)(text)).alias("m")).select("m.*"))
     edges = scratch.keep(mentions.select(F.explode("patterns").alias("pattern"), "surface", "kind", "address").distinct())
     known = edges.where("kind is not null").select("surface", "kind").distinct()
     unknown = edges.where("kind is null").select("pattern", "surface", "address")
@@ -209,7 +217,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", rounds: int = 3, min
     has no span, repeated rows get the same ones, and an empty table gives no rows.
     """
     found = _with_discovered(docs, text, rounds, min_seeds, min_share)
-    return found.select("row", F.pandas_udf(_all_spans, SPANS)("text", "more").alias("spans"))
+    return found.select("row", _column(_spans, SPANS)("text", "more").alias("spans"))
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text", rounds: int = 3, min_seeds: int = 5, min_share: float = 0.9) -> DataFrame:
@@ -218,4 +226,4 @@ def mask_personal_data(docs: DataFrame, text: str = "text", rounds: int = 3, min
     The spans are those of :func:`find_personal_data`; overlapping ones become one. A null text stays null.
     """
     found = _with_discovered(docs, text, rounds, min_seeds, min_share)
-    return found.select("row", F.pandas_udf(_masked, "string")("text", "more").alias("masked"))
+    return found.select("row", _column(_masked, "string")("text", "more").alias("masked"))

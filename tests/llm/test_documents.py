@@ -6,12 +6,13 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import pytest
 
 from corpus_pipeline import drop_near_duplicates, encode_tokens
-from stocktake.llm.bpe import add_tokens
+from stocktake.llm.bpe import _Remembered, add_tokens
 from stocktake.llm.domain_scores import score_likeness
 from stocktake.llm.language import fit_dictionaries, language_classifier
 from stocktake.llm.mixing import mix_sources, schedule, tempered_weights
@@ -205,6 +206,24 @@ def test_tokens_equal_the_library(spark, texts):
         assert row["decoded"] == library.decode(want, skip_special_tokens=False)
 
 
+def test_remembered_words_take_little_memory():
+    asked = Counter()
+
+    def encode(word):
+        asked[word == "the"] += 1
+        return word.encode()
+
+    known = _Remembered(encode)
+    tracemalloc.start()
+    for k in range(350_000):
+        assert known[f"w{k}"] == b"w%d" % k
+        assert known["the"] == b"the"
+    taken = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert taken < 32 << 20
+    assert asked == {True: 1, False: 350_000}
+
+
 def test_quality_counts(spark, texts):
     texts = [*texts, "a b\na b\n\n#x a b", "one two three four five six seven eight " * 9]
     for row in judge_quality(_table(spark, texts, ("en", None))).collect():
