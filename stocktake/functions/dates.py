@@ -35,7 +35,7 @@ def _bind(value: Column, body) -> Column:
 def parse_timestamp_dayfirst(c: Column | str) -> Column:
     """Parse 'd/M/yyyy[ H:m[:s]]' or 'yyyy-MM-dd[ H:m[:s]]' into a zone-less timestamp.
 
-    Impossible dates ('31/02/2025'), times outside 00:00:00-23:59:59, junk and blanks give
+    Impossible dates ('31/02/2025', any in year 0), times outside 00:00:00-23:59:59, junk and blanks give
     null. The fields come from one split on a single separator and are assembled with
     ``try_make_timestamp_ntz``, which neither throws under ANSI mode nor applies a zone.
     """
@@ -49,7 +49,7 @@ def parse_timestamp_dayfirst(c: Column | str) -> Column:
             year = F.when(iso, field(0)).otherwise(field(2))
             day = F.when(iso, field(2)).otherwise(field(0))
             hour, minute, second = (F.coalesce(field(k), F.lit(0)) for k in (3, 4, 5))
-            in_range = (hour < 24) & (minute < 60) & (second < 60)
+            in_range = (year > 0) & (hour < 24) & (minute < 60) & (second < 60)
             return F.when(in_range, F.try_make_timestamp_ntz(year, field(1), day, hour, minute, second))
 
         # One separator, so the split takes Java's single-character fast path (no regex).

@@ -44,7 +44,7 @@ def _dayfirst(x: str) -> str:
     s = _strip(x)
     forms = "(?:[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2})(?: [0-9]{1,2}:[0-9]{1,2}(?::[0-9]{1,2})?)?"
     fmts = "['%d/%m/%Y %H:%M:%S', '%d/%m/%Y %H:%M', '%d/%m/%Y', '%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%d']"
-    return f"(CASE WHEN regexp_full_match({s}, '{forms}') THEN try_strptime({s}, {fmts}) END)"
+    return f"(CASE WHEN regexp_full_match({s}, '{forms}') AND NOT regexp_matches({s}, '(^|/)0000') THEN try_strptime({s}, {fmts}) END)"
 
 
 def _cutoff(day: str, months: int = 12) -> str:

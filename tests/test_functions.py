@@ -72,6 +72,8 @@ def test_parse_timestamp_dayfirst(spark):
         ("  29/02/2024 00:00:00 ", dt.datetime(2024, 2, 29)),
         ("31/02/2025 10:00:00", None),
         ("00/00/0000 00:00:00", None),
+        ("1/1/0000", None),
+        ("0000-01-01 10:00", None),
         ("2025-13-01", None),
         ("01/01/2025 24:00:00", None),
         ("01/01/2025 10:60", None),
